@@ -156,3 +156,155 @@ def monthly_status_mix(spark: SparkSession, folder: str) -> DataFrame:
 def promotion_code_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and revenue per promotion code."""
     return S.promotion_code_counts(load(spark, folder).staging)
+
+
+# -- audits of a load -------------------------------------------------------------
+
+from ordermill.operators import quality as Q
+from ordermill.operators import versions as V
+from ordermill.operators import merge as M
+from ordermill.operators import approx as A
+from ordermill.operators.enrich import valid_orders
+from ordermill.sources.feed import first_lines, read_table
+
+
+def load_funnel_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every landed file at each stage of the load."""
+    fl = load(spark, folder)
+    return Q.load_funnel_by_file(fl.stages, fl.lines, fl.files)
+
+
+def reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined lines per file and reason."""
+    return Q.reject_reasons(load(spark, folder).rejects)
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row balance of a full load."""
+    fl = load(spark, folder)
+    return Q.load_reconciliation(fl.stages, fl.summary)
+
+
+def order_date_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted date formats used by the typed lines of every file."""
+    return Q.order_date_formats(load(spark, folder).typed)
+
+
+def field_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Absent, empty, filled and invalid counts per positional field."""
+    return Q.field_quality_profile(load(spark, folder).data)
+
+
+def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Data-line texts occurring more than once."""
+    return Q.duplicate_lines(load(spark, folder).data)
+
+
+def resent_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files repeating an earlier file line for line."""
+    fl = load(spark, folder)
+    return Q.resent_files(fl.lines, fl.files)
+
+
+def order_id_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Detail order ids differing only in leading zeros or case."""
+    return Q.order_id_variants(load(spark, folder).staging)
+
+
+def header_mismatch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files whose first line is not the expected header."""
+    fl = load(spark, folder)
+    return Q.header_mismatch_files(first_lines(fl.lines, fl.files))
+
+
+def hourly_arrival_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Data lines, rejects and valid lines per UTC landing hour."""
+    return Q.hourly_arrival_counts(load(spark, folder).parsed)
+
+
+def file_landing_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Days between each file's order dates and its landing."""
+    fl = load(spark, folder)
+    return Q.file_landing_lag(valid_orders(fl.typed, keep_date=True))
+
+
+# -- order versions ---------------------------------------------------------------
+
+def order_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid version of each order, numbered in arrival order."""
+    return V.order_version_history(load(spark, folder).valid)
+
+
+def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves between statuses across consecutive versions."""
+    return V.status_transitions(V.order_version_history(load(spark, folder).valid))
+
+
+def superseded_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid versions replaced by a later one."""
+    return V.superseded_versions(load(spark, folder).valid)
+
+
+def late_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid lines behind the watermark of earlier-arriving files."""
+    return V.late_order_lines(load(spark, folder).valid)
+
+
+# -- the existing detail table and merges ---------------------------------------------
+
+def _merge_source(fl: FeedLoad) -> DataFrame:
+    from ordermill.operators.dedup import latest_per_key
+    from ordermill.plans.load import to_detail
+
+    win = latest_per_key(fl.valid)
+    return to_detail(win, fl.ingestion_ts).join(
+        win.select("order_id", "landed_at"), "order_id"
+    )
+
+
+def summary_of_staging_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly category summary of the stored detail table."""
+    from ordermill.schemas import SUMMARY_COLUMNS
+
+    return S.summarize(read_table(spark, folder, "staging_orders")).select(*SUMMARY_COLUMNS)
+
+
+def merge_into_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored detail table after upserting the feed's latest versions."""
+    target = read_table(spark, folder, "staging_orders")
+    return M.merge_detail(target, _merge_source(load(spark, folder)))
+
+
+def refresh_summary_after_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary of the detail table after the merge."""
+    from ordermill.schemas import SUMMARY_COLUMNS
+
+    return S.summarize(merge_into_staging(spark, folder)).select(*SUMMARY_COLUMNS)
+
+
+def staging_change_set(spark: SparkSession, folder: str) -> DataFrame:
+    """What merging the feed would do to each order id."""
+    target = read_table(spark, folder, "staging_orders")
+    return M.change_set(target, _merge_source(load(spark, folder)))
+
+
+def staging_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored detail rows whose derived columns disagree with their sources."""
+    return M.consistency_check(read_table(spark, folder, "staging_orders"))
+
+
+# -- approximate reports --------------------------------------------------------------
+
+def approx_distinct_orders_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct orders per order month among valid lines."""
+    return A.approx_distinct_orders_monthly(load(spark, folder).valid)
+
+
+def approx_revenue_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate revenue percentiles per category of the detail table."""
+    return A.approx_revenue_percentiles(load(spark, folder).staging)
+
+
+def heavy_order_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids on at least about 1% of the typed lines."""
+    return A.heavy_order_ids(load(spark, folder).typed)

@@ -50,14 +50,13 @@ def cast_measures(df: DataFrame) -> DataFrame:
     return df.withColumns({"qty": parse_qty(F.col("f5")), "amount": parse_amount(F.col("f6"))})
 
 
-def parse_lines(data: DataFrame) -> DataFrame:
-    """Split, strip and type every data line in one pass.
+def type_fields(fields: DataFrame) -> DataFrame:
+    """Type records given as n_fields and f1..f9 (raw field texts).
 
-    Keeps the line's identity and arrival columns and adds the typed record
-    columns, ``is_typed`` (at least six fields, qty and amount both numbers)
-    and the reject ``reason``.
+    Adds the stripped text columns, qty and amount, ``is_typed`` (at least
+    six fields, qty and amount both numbers) and the reject ``reason``.
     """
-    fields = cast_measures(split_fields(data))
+    out = cast_measures(fields)
     typed_cols = {}
     for i, name in enumerate(FIELD_NAMES):
         if name in ("qty", "amount"):
@@ -67,7 +66,7 @@ def parse_lines(data: DataFrame) -> DataFrame:
             raw = F.coalesce(raw, F.lit(OPTIONAL_DEFAULTS[name]))
         typed_cols[name] = raw
     typed_ok = F.col("qty").isNotNull() & F.col("amount").isNotNull() & (F.col("n_fields") >= REQUIRED_FIELDS)
-    return fields.withColumns(typed_cols).withColumns(
+    return out.withColumns(typed_cols).withColumns(
         {
             "is_typed": typed_ok,
             "reason": F.when(typed_ok, F.lit(None).cast("string"))
@@ -77,6 +76,22 @@ def parse_lines(data: DataFrame) -> DataFrame:
     )
 
 
+def fence(df: DataFrame) -> DataFrame:
+    """Stop the optimizer from copying expensive column expressions downstream.
+
+    Filters on parsed columns would otherwise be pushed below the parsing
+    projection and re-run the field split once per reference. Rows pass
+    through a one-element ``inline`` generator, which predicates and
+    projections are not pushed through.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def parse_lines(data: DataFrame) -> DataFrame:
+    """Split, strip and type every data line in one pass (see ``type_fields``)."""
+    return fence(type_fields(split_fields(data)))
+
+
 def typed_records(parsed: DataFrame) -> DataFrame:
     """Lines that parse into an order record (raw text of status, category, is_b2b)."""
     return parsed.where("is_typed")
@@ -87,3 +102,14 @@ def rejects(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("is_typed")).select(
         "line_id", "file_id", "line_no", "reason", F.substring("text", 1, 80).alias("line_prefix")
     )
+
+
+# A whole record of such fields; a line that does not match has an unclosed
+# quote or text after a closing quote, and its fields are not trusted.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
+RECORD_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+
+
+def is_well_formed(text: Column) -> Column:
+    """True when the text is a well-formed CSV record (quotes closed, nothing after them)."""
+    return text.rlike(RECORD_PATTERN)

@@ -29,6 +29,19 @@ def strip_cr(c: Column) -> Column:
     return F.regexp_replace(c, "\r\\z", "")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over the cluster's cores when a scan gives fewer splits.
+
+    Parsing is CPU-bound; a feed stored in one or two large row groups would
+    otherwise be parsed by one or two tasks. Large inputs already have more
+    splits than cores and are left untouched (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Every line of a listed file except its first, with the file's landing time.
 
@@ -38,7 +51,7 @@ def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     otherwise.
     """
     return (
-        lines.where(F.col("line_no") != 1)
+        spread(lines.where(F.col("line_no") != 1))
         .join(files.select("file_id", "landed_at"), "file_id")
         .select("line_id", "file_id", "line_no", "landed_at", strip_cr(F.col("line")).alias("text"))
     )
