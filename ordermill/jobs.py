@@ -308,3 +308,58 @@ def approx_revenue_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 def heavy_order_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Order ids on at least about 1% of the typed lines."""
     return A.heavy_order_ids(load(spark, folder).typed)
+
+
+# -- outputs and whole refreshes ----------------------------------------------------------
+
+from ordermill.plans import refresh as R
+from ordermill.plans import sinks as K
+from ordermill.plans.workspace import run_folder
+from ordermill.schemas import DETAIL_SCHEMA, SUMMARY_COLUMNS
+
+
+def jsonl_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Detail and summary written as JSON Lines folders; the detail read back."""
+    fl = FeedLoad(*read_feed(spark, folder), ingestion_ts=R.run_stamp())
+    out = run_folder(spark, "jsonl_roundtrip")
+    K.write_jsonl(fl.staging, f"{out}/orders_staging")
+    K.write_jsonl(fl.summary, f"{out}/orders_summary")
+    return K.read_jsonl(spark, f"{out}/orders_staging", DETAIL_SCHEMA)
+
+
+def table_overwrite_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog tables orders_staging and orders_summary replaced; the summary read back."""
+    fl = FeedLoad(*read_feed(spark, folder), ingestion_ts=R.run_stamp())
+    K.replace_table(fl.staging, "orders_staging")
+    K.replace_table(summarize_table(spark, "orders_staging"), "orders_summary")
+    return spark.table("orders_summary")
+
+
+def summarize_table(spark: SparkSession, name: str) -> DataFrame:
+    return S.summarize(spark.table(name)).select(*SUMMARY_COLUMNS)
+
+
+def orders_etl_jsonl(spark: SparkSession, folder: str) -> DataFrame:
+    """Full local refresh into JSON Lines folders; the detail folder read back."""
+    lines, files = read_feed(spark, folder)
+    settings = R.EtlSettings(mode="local", output=run_folder(spark, "orders_etl_jsonl"))
+    paths = R.run(spark, lines, files, settings)
+    return R.read_outputs_jsonl(spark, paths)["orders_staging"]
+
+
+def staging_by_period_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """Detail written into one folder per order year and month; all read back."""
+    fl = FeedLoad(*read_feed(spark, folder), ingestion_ts=R.run_stamp())
+    out = run_folder(spark, "staging_by_period")
+    K.write_period_folders(fl.staging, out)
+    return K.read_period_folders(spark, out, DETAIL_SCHEMA)
+
+
+def etl_entry_point(spark: SparkSession, folder: str) -> DataFrame:
+    """The command-line refresh in local mode; the summary it wrote, read back."""
+    from ordermill.plans.cli import main
+    from ordermill.schemas import SUMMARY_SCHEMA
+
+    out = run_folder(spark, "etl_entry_point")
+    paths = main(["--input", folder, "--mode", "local", "--output", out], spark=spark)
+    return K.read_jsonl(spark, paths["orders_summary"], SUMMARY_SCHEMA)
