@@ -363,3 +363,10 @@ def etl_entry_point(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "etl_entry_point")
     paths = main(["--input", folder, "--mode", "local", "--output", out], spark=spark)
     return K.read_jsonl(spark, paths["orders_summary"], SUMMARY_SCHEMA)
+
+
+def category_label_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw category spellings grouped into clusters of probable duplicates."""
+    from ordermill.operators.clusters import label_clusters
+
+    return label_clusters(load(spark, folder).typed.select(F.col("category").alias("label")))
