@@ -370,3 +370,15 @@ def category_label_clusters(spark: SparkSession, folder: str) -> DataFrame:
     from ordermill.operators.clusters import label_clusters
 
     return label_clusters(load(spark, folder).typed.select(F.col("category").alias("label")))
+
+
+def daily_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-by-day load, stopped after half the days and restarted; the final detail."""
+    from ordermill.plans.incremental import load_by_day, read_state
+
+    lines, files = read_feed(spark, folder)
+    out = run_folder(spark, "daily_incremental")
+    n_days = files.select(Q.utc_date(F.col("landed_at"))).distinct().count()
+    load_by_day(spark, lines, files, out, max_days=n_days // 2)
+    load_by_day(spark, lines, files, out)
+    return read_state(spark, out)["orders_staging"]

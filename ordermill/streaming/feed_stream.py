@@ -24,6 +24,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from ordermill.operators.dedup import latest_per_key
 from ordermill.operators.summary import summarize
+from ordermill.plans.incremental import merge_by_arrival
 from ordermill.plans.load import FeedLoad
 from ordermill.schemas import DETAIL_COLUMNS, SUMMARY_COLUMNS
 
@@ -69,19 +70,8 @@ def process_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     new = latest_per_key(fl.valid).withColumn("ingestion_ts", F.current_timestamp())
     new = new.select(*DETAIL_COLUMNS, *ARRIVAL_KEY)
     base_v = _last_commit(spark, out, before=batch_id)
-    if base_v is None:
-        merged = new
-    else:
-        base = spark.read.parquet(f"{out}/detail/v={base_v}")
-        cols = [*DETAIL_COLUMNS, *ARRIVAL_KEY]
-        joined = base.select("order_id", F.struct(*cols).alias("o")).join(
-            new.select("order_id", F.struct(*cols).alias("n")), "order_id", "full"
-        )
-        newer = F.col("o").isNull() | (
-            F.col("n").isNotNull()
-            & (F.struct(*[F.col(f"n.{k}") for k in ARRIVAL_KEY]) > F.struct(*[F.col(f"o.{k}") for k in ARRIVAL_KEY]))
-        )
-        merged = joined.select(F.when(newer, F.col("n")).otherwise(F.col("o")).alias("r")).select("r.*")
+    base = None if base_v is None else spark.read.parquet(f"{out}/detail/v={base_v}")
+    merged = merge_by_arrival(base, new)
     merged.write.mode("overwrite").parquet(f"{out}/detail/v={batch_id}")
     detail = spark.read.parquet(f"{out}/detail/v={batch_id}")
     summarize(detail).select(*SUMMARY_COLUMNS).write.mode("overwrite").parquet(f"{out}/summary/v={batch_id}")
