@@ -382,3 +382,21 @@ def daily_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     load_by_day(spark, lines, files, out, max_days=n_days // 2)
     load_by_day(spark, lines, files, out)
     return read_state(spark, out)["orders_staging"]
+
+
+# -- models ---------------------------------------------------------------------------------
+
+def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next three months' revenue per category from the monthly summary's trend."""
+    from ordermill.operators.models import monthly_revenue_forecast as forecast
+
+    return forecast(load(spark, folder).summary)
+
+
+def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Open orders scored by the risk of ending cancelled, learnt from finished orders."""
+    from ordermill.operators.models import cancellation_risk
+
+    fl = load(spark, folder)
+    scores, _ = cancellation_risk(fl.valid, V.order_version_history(fl.valid))
+    return scores
