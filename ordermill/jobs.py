@@ -9,13 +9,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ordermill.functions import order_date_parts, round_half_even_2, strip_text, title_case
+from ordermill.functions import order_date_parts, title_case
 from ordermill.functions import has_promotion, is_b2b, is_express
 from ordermill.operators import summary as S
 from ordermill.operators.parse import cast_measures, split_fields
 from ordermill.operators.sequence import running_index
-from ordermill.plans.load import FeedLoad, TYPED_COLUMNS
+from ordermill.plans.load import FeedLoad
 from ordermill.sources.feed import ARRIVAL_ORDER, read_feed
+from ordermill.operators import quality as Q
+from ordermill.operators import versions as V
+from ordermill.operators import merge as M
+from ordermill.operators import approx as A
+from ordermill.operators.enrich import valid_orders
+from ordermill.sources.feed import first_lines, read_table
+from ordermill.plans import refresh as R
+from ordermill.plans import sinks as K
+from ordermill.plans.workspace import run_folder
+from ordermill.schemas import DETAIL_SCHEMA, SUMMARY_COLUMNS
 
 
 def load(spark: SparkSession, folder: str) -> FeedLoad:
@@ -160,13 +170,6 @@ def promotion_code_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- audits of a load -------------------------------------------------------------
 
-from ordermill.operators import quality as Q
-from ordermill.operators import versions as V
-from ordermill.operators import merge as M
-from ordermill.operators import approx as A
-from ordermill.operators.enrich import valid_orders
-from ordermill.sources.feed import first_lines, read_table
-
 
 def load_funnel_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every landed file at each stage of the load."""
@@ -312,11 +315,6 @@ def heavy_order_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- outputs and whole refreshes ----------------------------------------------------------
 
-from ordermill.plans import refresh as R
-from ordermill.plans import sinks as K
-from ordermill.plans.workspace import run_folder
-from ordermill.schemas import DETAIL_SCHEMA, SUMMARY_COLUMNS
-
 
 def jsonl_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Detail and summary written as JSON Lines folders; the detail read back."""
