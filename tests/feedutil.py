@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 
 
-def feed_from_files(spark: SparkSession, files: list[str], newline: str = "\n"):
-    """One landed file per text; files land one hour apart in list order."""
+def feed_from_files(spark: SparkSession, files: list[str], days_apart: bool = False):
+    """One landed file per text; files land one hour (or one day) apart in list order."""
     line_rows, file_rows = [], []
     line_id = 1
     for fid, content in enumerate(files, start=1):
-        landed = datetime(2024, 1, 1, fid, 0, tzinfo=timezone.utc)
+        step = timedelta(days=fid) if days_apart else timedelta(hours=fid)
+        landed = datetime(2024, 1, 1, tzinfo=timezone.utc) + step
         file_rows.append((fid, f"s3://bucket/landing/file{fid}.csv", landed, "test"))
         if content == "":
             continue
