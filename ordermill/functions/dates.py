@@ -6,16 +6,13 @@ from pyspark.sql import Column, functions as F
 # one leading space instead of a zero.
 _M = r"(1[0-2]|0?[1-9])"
 _D = r"(3[01]|[12][0-9]|[0 ]?[1-9])"
-# The accepted formats, tried in this order: M-D-YY, YYYY-M-D, D/M/YYYY.
-MDY2_PATTERN = rf"^{_M}-{_D}-([0-9]{{2}})\z"
-YMD_PATTERN = rf"^([0-9]{{4}})-{_M}-{_D}\z"
-DMY_PATTERN = rf"^{_D}/{_M}/([0-9]{{4}})\z"
+# The accepted formats are M-D-YY, YYYY-M-D and D/M/YYYY; no text fits two.
 # Two-digit years from 69 on are 19xx, below 69 they are 20xx.
 TWO_DIGIT_YEAR_PIVOT = 69
 
 
 def _int(c: Column) -> Column:
-    return F.trim(c).cast("int")
+    return F.trim(c).try_cast("int")
 
 
 def _days_in_month(y: Column, m: Column) -> Column:
@@ -27,32 +24,34 @@ def _days_in_month(y: Column, m: Column) -> Column:
     )
 
 
+# The three formats as one full-match pattern; once a text matches, its
+# separator and the length of its first part tell the formats apart.
+ANY_DATE_PATTERN = (
+    rf"^(?:{_M}-{_D}-[0-9]{{2}}|[0-9]{{4}}-{_M}-{_D}|{_D}/{_M}/[0-9]{{4}})\z"
+)
+
+
 def order_date_parts(c: Column) -> Column:
     """Struct (format, year, month, day) of a stripped order-date text.
 
     format is 'mdy2', 'ymd', 'dmy' or 'none'; year, month and day are null when
     no format fits or the date does not exist (29 February outside leap
-    years, year 0000, day 31 of a 30-day month).
+    years, year 0000, day 31 of a 30-day month). One pattern match and one
+    split per value.
     """
-    is_mdy = c.rlike(MDY2_PATTERN)
-    is_ymd = c.rlike(YMD_PATTERN)
-    is_dmy = c.rlike(DMY_PATTERN)
-    yy = _int(F.regexp_extract(c, MDY2_PATTERN, 3))
+    matched = c.rlike(ANY_DATE_PATTERN)
+    parts = F.split(c, "[-/]")
+    p0, p1, p2 = (_int(parts.getItem(i)) for i in range(3))
+    is_dmy = matched & c.contains("/")
+    is_ymd = matched & ~c.contains("/") & (F.length(parts.getItem(0)) == 4)
+    is_mdy = matched & ~c.contains("/") & (F.length(parts.getItem(0)) <= 2)
     year = (
-        F.when(is_mdy, F.when(yy >= TWO_DIGIT_YEAR_PIVOT, yy + 1900).otherwise(yy + 2000))
-        .when(is_ymd, _int(F.regexp_extract(c, YMD_PATTERN, 1)))
-        .when(is_dmy, _int(F.regexp_extract(c, DMY_PATTERN, 3)))
-    )
-    month = (
-        F.when(is_mdy, _int(F.regexp_extract(c, MDY2_PATTERN, 1)))
-        .when(is_ymd, _int(F.regexp_extract(c, YMD_PATTERN, 2)))
-        .when(is_dmy, _int(F.regexp_extract(c, DMY_PATTERN, 2)))
-    )
-    day = (
-        F.when(is_mdy, _int(F.regexp_extract(c, MDY2_PATTERN, 2)))
-        .when(is_ymd, _int(F.regexp_extract(c, YMD_PATTERN, 3)))
-        .when(is_dmy, _int(F.regexp_extract(c, DMY_PATTERN, 1)))
+        F.when(is_mdy, F.when(p2 >= TWO_DIGIT_YEAR_PIVOT, p2 + 1900).otherwise(p2 + 2000))
+        .when(is_ymd, p0)
+        .when(is_dmy, p2)
     )
+    month = F.when(is_mdy, p0).when(is_ymd | is_dmy, p1)
+    day = F.when(is_mdy, p1).when(is_ymd, p2).when(is_dmy, p0)
     ok = (year >= 1) & (day <= _days_in_month(year, month))
     fmt = (
         F.when(ok & is_mdy, F.lit("mdy2"))
