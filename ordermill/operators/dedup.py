@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ordermill.sources.feed import ARRIVAL_ORDER
 
@@ -12,15 +12,17 @@ from ordermill.sources.feed import ARRIVAL_ORDER
 def latest_per_key(
     df: DataFrame, key: Sequence[str] = ("order_id",), order: Sequence[str] = ARRIVAL_ORDER
 ) -> DataFrame:
-    """The row with the greatest ``order`` for every ``key`` (ties impossible
-    when ``order`` is unique).
+    """The row with the greatest ``order`` for every ``key``.
 
-    Planned as a top-1 window: Spark keeps only each key's best row per input
-    partition before the shuffle (a partial group limit), so a key that holds
-    a large share of the rows costs one row per partition in the exchange.
+    ``order`` must be unique within a key. The row is the maximum of a struct
+    that starts with the ordering columns, so the rest of the row never
+    decides. The aggregate runs partially before the shuffle: a key holding a
+    large share of the rows sends one row per input partition, not all of them.
+    Columns come back as key, order columns, then the rest.
     """
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in order])
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    rest = [c for c in df.columns if c not in key and c not in order]
+    best = df.groupBy(*key).agg(F.max(F.struct(*order, *rest)).alias("_best"))
+    return best.select(*key, *[F.col(f"_best.{c}").alias(c) for c in (*order, *rest)])
 
 
 def winners_report(valid: DataFrame) -> DataFrame:
