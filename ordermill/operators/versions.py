@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
-from ordermill.operators.dedup import latest_per_key, mark_winners
+from ordermill.operators.dedup import mark_winners
 from ordermill.operators.sequence import running_index, running_max_before
 from ordermill.sources.feed import ARRIVAL_ORDER
 
@@ -16,7 +17,12 @@ VERSION_FIELDS = (
 
 
 def order_version_history(valid: DataFrame) -> DataFrame:
-    """Number each valid version per order in arrival order, with the status before it."""
+    """Number each valid version per order in arrival order, with the status before it.
+
+    The current version is the one with the highest number; it is found from
+    the numbered rows themselves (a max per order, joined back on the unique
+    line id), so the feed is parsed once.
+    """
     numbered = running_index(
         valid.select("line_id", "order_id", "status", *ARRIVAL_ORDER),
         ARRIVAL_ORDER,
@@ -24,7 +30,7 @@ def order_version_history(valid: DataFrame) -> DataFrame:
         index_col="version",
         lag_cols=("status",),
     )
-    current = latest_per_key(valid.select("line_id", "order_id", *ARRIVAL_ORDER)).select(
+    current = numbered.groupBy("order_id").agg(F.max_by("line_id", "version").alias("line_id")).select(
         "line_id", F.lit(True).alias("is_current")
     )
     return numbered.join(current, "line_id", "left").select(
@@ -47,9 +53,13 @@ def superseded_versions(valid: DataFrame) -> DataFrame:
     """Valid versions that lost to a later one, the winning line and whether anything changed.
 
     The join to the winner is on order_id; a hot order is split by adaptive
-    skew-join handling since the winner side holds one row per order.
+    skew-join handling since the winner side holds one row per order. A
+    narrow projection of the valid rows is cached so the feed is parsed once.
     """
-    marked = mark_winners(valid)
+    narrow = valid.select("line_id", "order_id", *ARRIVAL_ORDER, *VERSION_FIELDS).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    marked = mark_winners(narrow)
     winners = marked.where("is_winner").select(
         "order_id", F.col("line_id").alias("winner_line_id"),
         *[F.col(c).alias(f"w_{c}") for c in VERSION_FIELDS],

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ordermill.operators.dedup import latest_per_key, mark_winners, winners_report
@@ -68,8 +69,15 @@ class FeedLoad:
 
     @cached_property
     def stages(self) -> DataFrame:
-        """Every data line with its stage: rejected, filtered, superseded or kept."""
-        p = self.parsed
+        """Every data line with its stage: rejected, filtered, superseded or kept.
+
+        The stage needs the parse twice (once to find winners, once for every
+        line), so a narrow projection of the parsed lines (no raw text) is
+        kept with MEMORY_AND_DISK and both branches read it.
+        """
+        p = self.parsed.select(
+            "line_id", "file_id", "line_no", "landed_at", "order_id", "qty", "amount", "is_typed", "reason"
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         valid = p.where(F.col("is_typed") & is_valid())
         marked = mark_winners(valid.select("line_id", "order_id", "file_id", "line_no", "landed_at"))
         flags = marked.select("line_id", "is_winner")
