@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window, functions as F
 
 
@@ -42,34 +43,26 @@ def running_index(
     seg = [segment_col] if segment_col else []
     keys = seg + list(order_cols)
     n = _partitions(df, num_partitions)
-    ranged = (
-        df.repartitionByRange(n, *keys)
-        .withColumn("_pid", F.spark_partition_id())
-        .persist()
-    )
+    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
     part = Window.partitionBy("_pid", *seg).orderBy(*order_cols)
     local = ranged.withColumn("_rn", F.row_number().over(part))
     for c in lag_cols:
         local = local.withColumn(f"_lag_{c}", F.lag(c).over(part))
+    # The partition ids are fixed once, in the cached rows, and both the
+    # per-partition statistics and the final rows read them.
+    local = local.persist(StorageLevel.MEMORY_AND_DISK)
 
     # One row per range partition: its first and last segment, how many rows
     # the last segment has in it and the last row's lag values.
     last_key = F.struct(*[F.col(k) for k in keys])
     seg_first = F.min(F.col(segment_col)) if segment_col else F.lit(0)
     seg_last = F.max_by(F.col(segment_col), last_key) if segment_col else F.lit(0)
-    stats = ranged.groupBy("_pid").agg(
+    stats = local.groupBy("_pid").agg(
         seg_first.alias("_first_seg"),
         seg_last.alias("_last_seg"),
-        F.count(F.lit(1)).alias("_n_all"),
+        F.max_by(F.col("_rn"), last_key).alias("_n_last"),
         *[F.max_by(F.col(c), last_key).alias(f"_last_{c}") for c in lag_cols],
     )
-    if segment_col:
-        # Rows of the last segment in the partition: rows after the last row
-        # of any other segment. Counted from the scan itself.
-        tail = local.groupBy("_pid").agg(F.max_by(F.col("_rn"), last_key).alias("_n_last"))
-        stats = stats.join(tail, "_pid")
-    else:
-        stats = stats.withColumn("_n_last", F.col("_n_all"))
 
     # Carry for partition p: the rows of p's first segment that sit in earlier
     # partitions. Segments are contiguous in range order, so those partitions
@@ -125,10 +118,10 @@ def running_max_before(
     ``order_cols`` order (null when there is none). ``order_cols`` must be a
     total order."""
     n = _partitions(df, num_partitions)
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_pid", F.spark_partition_id()).persist()
+    ranged = df.repartitionByRange(n, *order_cols).withColumn("_pid", F.spark_partition_id())
     part = Window.partitionBy("_pid").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local_max", F.max(value_col).over(part))
-    stats = ranged.groupBy("_pid").agg(F.max(value_col).alias("_pmax"))
+    local = ranged.withColumn("_local_max", F.max(value_col).over(part)).persist(StorageLevel.MEMORY_AND_DISK)
+    stats = local.groupBy("_pid").agg(F.max(value_col).alias("_pmax"))
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     carry = stats.select("_pid", F.max("_pmax").over(earlier).alias("_carry"))
     out = local.join(F.broadcast(carry), "_pid")
