@@ -243,3 +243,16 @@ SELECT text, count(*)::BIGINT AS occurrences, count(DISTINCT file_id)::BIGINT AS
        first(line_id ORDER BY landed_at, file_id, line_no) AS first_line_id
 FROM d GROUP BY text HAVING count(*) >= 2
 """
+
+RESENT_FILES_SQL = """
+WITH content AS (
+  SELECT f.file_id, f.path, f.landed_at,
+         string_agg(CAST(l.line_no AS VARCHAR) || chr(1) || l.line, chr(10) ORDER BY l.line_no) AS body
+  FROM order_files f JOIN order_lines l ON l.file_id = f.file_id
+  GROUP BY f.file_id, f.path, f.landed_at),
+ranked AS (
+  SELECT *, first_value(file_id) OVER w AS original_file_id, first_value(path) OVER w AS original_path
+  FROM content WINDOW w AS (PARTITION BY body ORDER BY landed_at, file_id))
+SELECT file_id, original_file_id, path = original_path AS same_path
+FROM ranked WHERE file_id <> original_file_id
+"""

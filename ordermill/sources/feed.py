@@ -64,3 +64,15 @@ def first_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
         .join(files.select("file_id", "path", "landed_at"), "file_id")
         .select("file_id", "path", "landed_at", strip_cr(F.col("line")).alias("first_line"))
     )
+
+
+# DuckDB SQL over order_lines and order_files stating the data lines in
+# arrival order (the result of the scan plus its arrival rank), used as an
+# independent check.
+SCAN_ORDER_LINES_SQL = """
+SELECT l.line_id, l.file_id, l.line_no,
+       CASE WHEN suffix(l.line, chr(13)) THEN left(l.line, length(l.line) - 1) ELSE l.line END AS text,
+       row_number() OVER (ORDER BY f.landed_at, l.file_id, l.line_no) AS arrival
+FROM order_lines l JOIN order_files f ON l.file_id = f.file_id
+WHERE l.line_no <> 1
+"""

@@ -8,6 +8,7 @@ import pytest
 
 from ordermill import jobs
 from ordermill.operators import quality
+from ordermill.sources import feed
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +29,8 @@ def _rows(rel_rows):
     [
         ("header_mismatch_files", quality.HEADER_MISMATCH_FILES_SQL),
         ("duplicate_lines", quality.DUPLICATE_LINES_SQL),
+        ("resent_files", quality.RESENT_FILES_SQL),
+        ("scan_order_lines", feed.SCAN_ORDER_LINES_SQL),
     ],
 )
 def test_matches_sql(spark, con, name, sql):
