@@ -79,7 +79,7 @@ def load(lines_pdf, files_pdf):
     landed = dict(zip(files_pdf.file_id, files_pdf.landed_at))
     rows = [r for r in lines_pdf.itertuples(index=False) if r.file_id in landed and r.line_no != 1]
     rows.sort(key=lambda r: (landed[r.file_id], r.file_id, r.line_no))
-    rejects, valid = [], []
+    rejects, valid, filtered = [], [], []
     for r in rows:
         text = r.line[:-1] if r.line.endswith("\r") else r.line
         f = split_line(text)
@@ -92,8 +92,10 @@ def load(lines_pdf, files_pdf):
                                 reason="bad_qty" if qty is None else "bad_amount", line_prefix=text[:80]))
             continue
         if qty <= 0 or amount <= 0:
+            filtered.append(dict(line_id=r.line_id, file_id=r.file_id))
             continue
-        e = dict(line_id=r.line_id, order_id=f[0].strip(), order_date=f[1].strip(),
+        e = dict(line_id=r.line_id, _file_id=r.file_id, _line_no=r.line_no, _landed=landed[r.file_id],
+                 order_id=f[0].strip(), order_date=f[1].strip(),
                  status=f[2].strip().title(), category=f[3].strip().title(), qty=qty, amount=amount,
                  promotion_ids=f[6].strip() if len(f) > 6 else "",
                  is_b2b=(f[7].strip() if len(f) > 7 else "False").lower() == "true",
@@ -112,4 +114,5 @@ def load(lines_pdf, files_pdf):
     summary = [dict(category=k[0], order_year=k[1], order_month=k[2], total_orders=len(v),
                     total_units=sum(x["qty"] for x in v),
                     total_revenue=money_total([x["revenue"] for x in v])) for k, v in groups.items()]
+    load.filtered = filtered
     return rejects, valid, list(latest.values()), summary

@@ -37,7 +37,7 @@ def test_detail_and_summary_match_brute_force(spark, sf, expected):
     assert set(got) == set(want)
     for k, d in want.items():
         for c, v in d.items():
-            if c != "line_id":
+            if c != "line_id" and not c.startswith("_"):
                 assert _same(got[k][c], v), (k, c)
     keys = ("category", "order_year", "order_month")
     got_s = {tuple(r[k] for k in keys): r.asDict() for r in jobs.orders_summary(spark, sf).collect()}
