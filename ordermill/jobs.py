@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ordermill.functions import order_date_parts, title_case
+from ordermill.functions import order_date_parts, strip_text, title_case
 from ordermill.functions import has_promotion, is_b2b, is_express
 from ordermill.operators import summary as S
 from ordermill.operators.parse import cast_measures, split_fields
@@ -398,3 +398,59 @@ def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     fl = load(spark, folder)
     scores, _ = cancellation_risk(fl.valid, V.order_version_history(fl.valid))
     return scores
+
+
+# -- single steps of the parse, exposed on their own -------------------------------------------
+
+def strip_text_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven text fields of every data line, stripped of Unicode whitespace
+    (null where the line lacks the field; no defaults yet)."""
+    data = load(spark, folder).data
+    names = {1: "order_id", 2: "order_date", 3: "status", 4: "category", 7: "promotion_ids",
+             8: "is_b2b", 9: "ship_service_level"}
+    return split_fields(data).select(
+        "line_id", *[strip_text(F.col(f"f{i}")).alias(n) for i, n in names.items()]
+    )
+
+
+def default_optional_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The optional fields of every typed line after defaults ('', 'False', '')."""
+    return load(spark, folder).typed.select(
+        "line_id", "n_fields", "promotion_ids", "is_b2b", "ship_service_level"
+    )
+
+
+def stamp_ingestion(spark: SparkSession, folder: str) -> DataFrame:
+    """Every typed line with the run's ingestion time (one value for the whole run)."""
+    return load(spark, folder).typed.select("line_id", R.run_stamp().alias("ingestion_ts"))
+
+
+def drop_malformed(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed records: data lines with six or more fields and numeric qty and amount."""
+    return load(spark, folder).typed.select(
+        "line_id", "order_id", "order_date", "status", "category", "qty", "amount",
+        "promotion_ids", "is_b2b", "ship_service_level",
+    )
+
+
+def flag_promotion(spark: SparkSession, folder: str) -> DataFrame:
+    """has_promotion of every typed line."""
+    return order_flags(spark, folder).select("line_id", "has_promotion")
+
+
+def flag_b2b(spark: SparkSession, folder: str) -> DataFrame:
+    """is_b2b of every typed line."""
+    return order_flags(spark, folder).select("line_id", "is_b2b")
+
+
+def flag_express(spark: SparkSession, folder: str) -> DataFrame:
+    """is_express of every typed line."""
+    return order_flags(spark, folder).select("line_id", "is_express")
+
+
+def orders_etl(spark: SparkSession, folder: str) -> DataFrame:
+    """The full refresh (detail once, both outputs written); the summary read back."""
+    lines, files = read_feed(spark, folder)
+    settings = R.EtlSettings(mode="local", output=run_folder(spark, "orders_etl"))
+    paths = R.run(spark, lines, files, settings)
+    return R.read_outputs_jsonl(spark, paths)["orders_summary"]
