@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ordermill.functions import exact_money_sum
+from ordermill.functions import exact_money_sum, round_half_even_2, strip_text
 
 SUMMARY_KEYS = ("category", "order_year", "order_month")
 
@@ -69,8 +69,6 @@ def category_month_over_month(summary: DataFrame) -> DataFrame:
     prev = dated.select(
         "category", (F.col("_m") + 1).alias("_m"), F.col("total_revenue").alias("prev_revenue")
     )
-    from ordermill.functions import round_half_even_2
-
     return dated.join(prev, ["category", "_m"], "left").select(
         "category", "order_year", "order_month", "total_revenue", "prev_revenue",
         F.when(
@@ -106,8 +104,6 @@ def monthly_status_mix(detail: DataFrame) -> DataFrame:
 
 def promotion_code_counts(detail: DataFrame) -> DataFrame:
     """Orders and revenue per promotion code; each row counts a code once."""
-    from ordermill.functions import strip_text
-
     codes = F.array_distinct(
         F.filter(F.transform(F.split(F.col("promotion_ids"), ",", -1), strip_text), lambda x: x != "")
     )

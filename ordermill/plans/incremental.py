@@ -65,7 +65,10 @@ def load_by_day(
         if max_days is not None and done >= max_days:
             break
         day_files = pending.where(F.col("day") == F.lit(day)).select("file_id", "landed_at")
-        fl = FeedLoad(lines.join(day_files.select("file_id"), "file_id"), day_files)
+        # A day's file ids are few; as a literal list they reach the scan as a
+        # pushed filter, so each day reads only row groups that can hold them.
+        ids = [r.file_id for r in day_files.select("file_id").collect()]
+        fl = FeedLoad(lines.where(F.col("file_id").isin(ids)), day_files)
         tag = day.isoformat()
         fl.rejects.write.mode("overwrite").parquet(f"{out}/quarantine/day={tag}")
         new = latest_per_key(fl.valid).withColumn("ingestion_ts", F.current_timestamp()).select(
