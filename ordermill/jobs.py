@@ -61,7 +61,8 @@ def cast_measures_job(spark: SparkSession, folder: str) -> DataFrame:
 def typed_order_records(spark: SparkSession, folder: str) -> DataFrame:
     """Data lines that parse into order records, with their arrival rank."""
     fl = load(spark, folder)
-    typed = with_arrival(fl.typed)
+    # Arrival ranks all data lines, rejects included, before the typed ones are kept.
+    typed = with_arrival(fl.parsed).where("is_typed")
     return typed.select(
         "line_id", "arrival", "order_id", "order_date", "status", "category", "qty", "amount",
         "promotion_ids", "is_b2b", "ship_service_level",
@@ -76,7 +77,7 @@ def parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def filter_valid_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Valid order versions (positive qty and amount) with all derived columns."""
     fl = load(spark, folder)
-    valid = with_arrival(fl.valid)
+    valid = valid_orders(with_arrival(fl.parsed).where("is_typed"))
     return valid.select(
         "line_id", "arrival", "order_id", "order_date", "status", "category", "qty", "amount",
         "promotion_ids", "is_b2b", "ship_service_level", "revenue", "has_promotion",

@@ -72,6 +72,14 @@ def test_scan_arrival_is_a_permutation(spark, sf):
     assert check.where(F.col("rn") != F.col("arrival")).count() == 0
 
 
+def test_arrival_is_copied_from_the_scan(spark, sf):
+    scan = jobs.scan_order_lines(spark, sf).select("line_id", F.col("arrival").alias("scan_arrival"))
+    for job in (jobs.typed_order_records, jobs.filter_valid_orders):
+        rows = job(spark, sf).select("line_id", "arrival").join(scan, "line_id")
+        assert rows.where(F.col("arrival") != F.col("scan_arrival")).count() == 0
+        assert rows.count() == job(spark, sf).count()
+
+
 def test_versions_agree_with_dedup(spark, sf):
     hist = jobs.order_version_history(spark, sf)
     win = jobs.dedup_latest(spark, sf)
