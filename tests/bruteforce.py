@@ -79,7 +79,7 @@ def load(lines_pdf, files_pdf):
     landed = dict(zip(files_pdf.file_id, files_pdf.landed_at))
     rows = [r for r in lines_pdf.itertuples(index=False) if r.file_id in landed and r.line_no != 1]
     rows.sort(key=lambda r: (landed[r.file_id], r.file_id, r.line_no))
-    rejects, valid, filtered = [], [], []
+    rejects, valid, filtered, typed = [], [], [], []
     for r in rows:
         text = r.line[:-1] if r.line.endswith("\r") else r.line
         f = split_line(text)
@@ -91,6 +91,7 @@ def load(lines_pdf, files_pdf):
             rejects.append(dict(line_id=r.line_id, file_id=r.file_id, line_no=r.line_no,
                                 reason="bad_qty" if qty is None else "bad_amount", line_prefix=text[:80]))
             continue
+        typed.append(dict(line_id=r.line_id, _category_raw=f[3].strip()))
         if qty <= 0 or amount <= 0:
             filtered.append(dict(line_id=r.line_id, file_id=r.file_id))
             continue
@@ -115,4 +116,5 @@ def load(lines_pdf, files_pdf):
                     total_units=sum(x["qty"] for x in v),
                     total_revenue=money_total([x["revenue"] for x in v])) for k, v in groups.items()]
     load.filtered = filtered
+    load.typed = typed
     return rejects, valid, list(latest.values()), summary
