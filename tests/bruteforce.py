@@ -91,7 +91,7 @@ def load(lines_pdf, files_pdf):
             rejects.append(dict(line_id=r.line_id, file_id=r.file_id, line_no=r.line_no,
                                 reason="bad_qty" if qty is None else "bad_amount", line_prefix=text[:80]))
             continue
-        typed.append(dict(line_id=r.line_id, _category_raw=f[3].strip()))
+        typed.append(dict(line_id=r.line_id, _category_raw=f[3].strip(), order_id=f[0].strip()))
         if qty <= 0 or amount <= 0:
             filtered.append(dict(line_id=r.line_id, file_id=r.file_id))
             continue
