@@ -49,7 +49,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
         if args.files_root:
             uri = F.concat(F.lit(args.files_root.rstrip("/") + "/"), F.col("file_id").cast("string"), F.lit("/"),
                            F.regexp_replace(F.col("path"), "^[a-z0-9]+://", ""))
-        lines, files = read_landed_files(spark, files.select("file_id", uri.alias("uri"), "landed_at"))
+        lines, files = read_landed_files(
+            spark, files.select("file_id", uri.alias("uri"), "landed_at"), root=args.files_root
+        )
     else:
         lines, files = read_feed(spark, args.input)
     out = run(spark, lines, files, settings)

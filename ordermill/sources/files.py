@@ -18,20 +18,32 @@ def _canonical(uri):
     return F.regexp_replace(uri, "^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")
 
 
-def read_landed_files(spark: SparkSession, manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
+def read_landed_files(
+    spark: SparkSession, manifest: DataFrame, root: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Return (lines, files) tables for the files of ``manifest``.
 
+    With ``root`` the whole folder is read recursively (Spark lists large
+    folders in parallel) and files are matched to the manifest by path, so no
+    list of file names passes through the driver; without it the manifest's
+    URIs are read directly, which suits a modest number of files.
+
     Line numbers follow the byte order of each file: the text reader gives
     each split's lines in order, so (split start, position in the scan) orders
     the lines of a file, and a distributed running count numbers them even
     when a file spans many splits. line_id is file_id * 2^32 + line_no.
     """
-    uris = [r.uri for r in manifest.select("uri").distinct().collect()]
-    if not uris:
-        empty = spark.createDataFrame([], "line_id bigint, file_id bigint, line_no int, line string")
-        return empty, manifest.select("file_id", F.col("uri").alias("path"), "landed_at")
+    reader = spark.read.option("lineSep", "\n")
+    if root is not None:
+        source = reader.option("recursiveFileLookup", True).text(root)
+    else:
+        uris = [r.uri for r in manifest.select("uri").distinct().collect()]
+        if not uris:
+            empty = spark.createDataFrame([], "line_id bigint, file_id bigint, line_no int, line string")
+            return empty, manifest.select("file_id", F.col("uri").alias("path"), "landed_at")
+        source = reader.text(uris)
     raw = (
-        spark.read.option("lineSep", "\n").text(uris)
+        source
         .select(
             F.col("value").alias("line"),
             _canonical(F.col("_metadata.file_path")).alias("_path"),
