@@ -80,7 +80,7 @@ def fence(df: DataFrame) -> DataFrame:
     """Stop the optimizer from copying expensive column expressions downstream.
 
     Filters on parsed columns would otherwise be pushed below the parsing
-    projection and re-run the field split once per reference. Rows pass
+    projection and re-run the field split once per use. Rows pass
     through a one-element ``inline`` generator, which predicates and
     projections are not pushed through.
     """

@@ -1,4 +1,7 @@
-"""Hand-checked inputs: the original two-row sample and the edge-case file."""
+"""Hand-checked inputs: a clean two-row sample with CRLF endings and a file of edge cases.
+
+Both files are made up for the tests; the edge-case file is malformed on purpose.
+"""
 
 import math
 

@@ -15,6 +15,7 @@ WS = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2007\u200a\u2028\u202
 
 
 def _strings(seed=7, n=2000):
+    """Random made-up strings mixing letters, punctuation and Unicode spaces."""
     rnd = random.Random(seed)
     alphabet = "aZ9_-+.,'&/ \u00e9\u00dc\u00df\u200b" + WS
     return ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 12))) for _ in range(n)]
