@@ -1,35 +1,145 @@
 """Keep the detail table, summary and quarantine current as files land.
 
 The stream reads landed feed rows (line_id, file_id, line_no, line,
-landed_at) from a landing folder. Each micro-batch:
-
-1. appends its malformed lines to the quarantine, in a folder named by the
-   batch id, so a replayed batch rewrites the same folder (exactly once);
-2. takes the latest valid version of each order in the batch and merges it
-   into the last committed detail: the row with the later arrival key
-   (landed_at, file_id, line_no) wins, which makes the merge idempotent and
-   independent of the order batches see files in;
-3. writes the new detail and its summary as a new version and then a commit
-   marker. Readers use the newest committed version, so a stop between the
-   writes is invisible, and the restarted query replays the batch.
-
-Progress lives in the query's checkpoint folder; restarting with the same
+landed_at) from a landing folder and runs two queries over it:
+
+* **Quarantine.** Malformed data lines go to a parquet file sink, which
+  records every batch it wrote in its own log, so each line lands exactly
+  once across restarts.
+* **Detail and summary.** Valid versions are keyed by order id in a stateful
+  operator (``applyInPandasWithState``). Its state holds each order's current
+  version; a version replaces it only when it arrived later (landed_at,
+  file_id, line_no), and each replacement is emitted as an (old, new) pair.
+  Every micro-batch then appends the new versions to the detail change log
+  and applies the pairs to the summary state: the new version's contribution
+  is added and the old one withdrawn. Work per batch is proportional to the
+  batch, not to the table.
+
+The detail table is the newest version per order id in the change log
+(``read_outputs``); the summary of a batch is written as a new version
+followed by a commit marker, and a replayed batch rewrites the same folders.
+Progress lives in the two checkpoint folders; restarting with the same
 folders resumes where the last run stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ordermill.functions import round_half_even_2
 from ordermill.operators.dedup import latest_per_key
-from ordermill.operators.summary import summarize
-from ordermill.plans.incremental import merge_by_arrival
-from ordermill.plans.load import FeedLoad
-from ordermill.schemas import DETAIL_COLUMNS, SUMMARY_COLUMNS
+from ordermill.operators.enrich import valid_orders
+from ordermill.operators.parse import parse_lines, rejects
+from ordermill.schemas import DETAIL_COLUMNS, DETAIL_SCHEMA, REJECT_COLUMNS, SUMMARY_COLUMNS
+from ordermill.sources.feed import strip_cr
 
 LANDED_SCHEMA = "line_id bigint, file_id bigint, line_no int, line string, landed_at timestamp"
 ARRIVAL_KEY = ("landed_at", "file_id", "line_no")
+# Columns that cross the pandas state function as text: pandas reads a double's
+# NaN as a missing value and turns integer columns holding nulls into floats.
+# Text keeps both exact (the shortest decimal text parses back to the same
+# double) and keeps nulls as nulls.
+AS_TEXT = ("amount", "revenue", "order_year", "order_month")
+TEXT_TYPES = {"amount": "double", "revenue": "double", "order_year": "int", "order_month": "int"}
+# A version as kept in state and in the change log: the detail columns
+# (ingestion_ts is the batch's read time) plus its arrival key.
+VERSION_FIELDS = [
+    StructField(f.name, StringType(), f.nullable) if f.name in AS_TEXT else f for f in DETAIL_SCHEMA.fields
+] + [
+    StructField("landed_at", DETAIL_SCHEMA["ingestion_ts"].dataType, False),
+    StructField("file_id", LongType(), False),
+    StructField("line_no", DETAIL_SCHEMA["order_year"].dataType, False),
+]
+VERSION_NAMES = [f.name for f in VERSION_FIELDS]
+STATE_SCHEMA = StructType([StructField(f.name, f.dataType, True) for f in VERSION_FIELDS])
+CHANGE_SCHEMA = StructType(
+    [StructField(f"new_{f.name}", f.dataType, True) for f in VERSION_FIELDS]
+    + [StructField(f"old_{f.name}", f.dataType, True) for f in VERSION_FIELDS]
+)
+# Summary state per (category, year, month): exact parts of the revenue total.
+SUMMARY_STATE = (
+    "category string, order_year int, order_month int, orders bigint, units bigint, "
+    "exact decimal(38,18), big double, n_nan bigint, n_pos bigint, n_neg bigint"
+)
+
+
+def _data_lines(stream: DataFrame) -> DataFrame:
+    return stream.where(F.col("line_no") != 1).select(
+        "line_id", "file_id", "line_no", "landed_at", strip_cr(F.col("line")).alias("text")
+    )
+
+
+def _arrival(row) -> tuple:
+    return (row["landed_at"], row["file_id"], row["line_no"])
+
+
+def _upsert(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the later-arriving version of one order; emit (new, old) when it changes."""
+    best = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        top = pdf.sort_values(list(ARRIVAL_KEY)).iloc[-1]
+        if best is None or _arrival(top) > _arrival(best):
+            best = top
+    if best is None:
+        return
+    old = dict(zip(VERSION_NAMES, state.get)) if state.exists else None
+    if old is not None and _arrival(old) >= _arrival(best):
+        return
+    new = {c: best[c] for c in VERSION_NAMES}
+    state.update(tuple(new[c] for c in VERSION_NAMES))
+    row = {f"new_{c}": [new[c]] for c in VERSION_NAMES}
+    row.update({f"old_{c}": [old[c] if old else None] for c in VERSION_NAMES})
+    yield pd.DataFrame(row)
+
+
+def _decoded(changes: DataFrame) -> DataFrame:
+    """Changes with the text-encoded doubles turned back into doubles."""
+    return changes.withColumns(
+        {f"{side}_{c}": F.col(f"{side}_{c}").cast(TEXT_TYPES[c]) for side in ("new", "old") for c in AS_TEXT}
+    )
+
+
+def _contribution(changes: DataFrame, side: str, sign: int) -> DataFrame:
+    def c(name):
+        return F.col(f"{side}_{name}")
+
+    rev = c("revenue")
+    finite = ~F.isnan(rev) & (F.abs(rev) != F.lit(float("inf")))
+    exact = F.when(finite, rev.try_cast("decimal(38,18)"))
+    return changes.where(c("order_id").isNotNull()).select(
+        c("category").alias("category"), c("order_year").alias("order_year"),
+        c("order_month").alias("order_month"),
+        F.lit(sign).cast("bigint").alias("orders"),
+        (c("qty") * sign).alias("units"),
+        (F.coalesce(exact, F.lit(0).cast("decimal(38,18)")) * sign).cast("decimal(38,18)").alias("exact"),
+        (F.coalesce(F.when(finite & exact.isNull(), rev), F.lit(0.0)) * sign).alias("big"),
+        (F.when(F.isnan(rev), 1).otherwise(0) * sign).cast("bigint").alias("n_nan"),
+        (F.when(rev == F.lit(float("inf")), 1).otherwise(0) * sign).cast("bigint").alias("n_pos"),
+        (F.when(rev == F.lit(float("-inf")), 1).otherwise(0) * sign).cast("bigint").alias("n_neg"),
+    )
+
+
+def finish_summary(state: DataFrame) -> DataFrame:
+    """Summary rows from the summary state (groups without orders dropped)."""
+    total = round_half_even_2(F.col("exact").cast("double") + F.col("big"))
+    revenue = (
+        F.when(F.col("n_nan") > 0, F.lit(float("nan")))
+        .when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.lit(float("nan")))
+        .when(F.col("n_pos") > 0, F.lit(float("inf")))
+        .when(F.col("n_neg") > 0, F.lit(float("-inf")))
+        .otherwise(total)
+    )
+    return state.where(F.col("orders") > 0).select(
+        "category", "order_year", "order_month", F.col("orders").alias("total_orders"),
+        F.col("units").alias("total_units"), revenue.alias("total_revenue"),
+    )
 
 
 def _last_commit(spark: SparkSession, out: str, before: int | None = None) -> int | None:
@@ -39,65 +149,80 @@ def _last_commit(spark: SparkSession, out: str, before: int | None = None) -> in
         return None
     if before is not None:
         commits = commits.where(F.col("batch_id") < before)
-    row = commits.agg(F.max("batch_id")).collect()[0][0]
-    return None if row is None else int(row)
+    v = commits.agg(F.max("batch_id")).collect()[0][0]
+    return None if v is None else int(v)
 
 
-def current_detail(spark: SparkSession, out: str, version: int | None = None) -> DataFrame | None:
-    v = _last_commit(spark, out) if version is None else version
-    if v is None:
-        return None
-    return spark.read.parquet(f"{out}/detail/v={v}")
+def _apply_changes(changes: DataFrame, batch_id: int, out: str) -> None:
+    spark = changes.sparkSession
+    changes = _decoded(changes)
+    changes.select(*[F.col(f"new_{c}").alias(c) for c in VERSION_NAMES]).write.mode("overwrite").parquet(
+        f"{out}/detail_log/batch_id={batch_id}"
+    )
+    delta = _contribution(changes, "new", 1).unionByName(_contribution(changes, "old", -1))
+    base_v = _last_commit(spark, out, before=batch_id)
+    if base_v is not None:
+        delta = delta.unionByName(spark.read.parquet(f"{out}/summary_state/v={base_v}"))
+    keys = ["category", "order_year", "order_month"]
+    state = delta.groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in ("orders", "units", "n_nan", "n_pos", "n_neg")],
+        F.sum("exact").cast("decimal(38,18)").alias("exact"), F.sum("big").alias("big"),
+    ).where(F.col("orders") > 0)
+    state.write.mode("overwrite").parquet(f"{out}/summary_state/v={batch_id}")
+    marker = StructType([StructField("committed", LongType())])
+    spark.createDataFrame([(batch_id,)], marker).write.mode("overwrite").parquet(
+        f"{out}/commits/batch_id={batch_id}"
+    )
 
 
 def read_outputs(spark: SparkSession, out: str) -> dict[str, DataFrame]:
-    """The newest committed detail and summary, and the whole quarantine."""
+    """The current detail (newest version per order in the change log), the
+    summary of the newest committed batch and the whole quarantine."""
     v = _last_commit(spark, out)
     if v is None:
         raise ValueError(f"no committed batch under {out}")
-    detail = spark.read.parquet(f"{out}/detail/v={v}").select(*DETAIL_COLUMNS)
-    summary = spark.read.parquet(f"{out}/summary/v={v}").select(*SUMMARY_COLUMNS)
-    quarantine = spark.read.parquet(f"{out}/quarantine").drop("batch_id")
+    log = spark.read.parquet(f"{out}/detail_log").where(F.col("batch_id") <= v).drop("batch_id")
+    detail = latest_per_key(log).select(*DETAIL_COLUMNS)
+    summary = finish_summary(spark.read.parquet(f"{out}/summary_state/v={v}")).select(*SUMMARY_COLUMNS)
+    quarantine = spark.read.parquet(f"{out}/quarantine").select(*REJECT_COLUMNS)
     return {"orders_staging": detail, "orders_summary": summary, "quarantine": quarantine}
 
 
-def process_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    spark = batch.sparkSession
-    files = batch.select("file_id", "landed_at").distinct()
-    fl = FeedLoad(batch.select("line_id", "file_id", "line_no", "line"), files)
-    fl.rejects.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
-
-    new = latest_per_key(fl.valid).withColumn("ingestion_ts", F.current_timestamp())
-    new = new.select(*DETAIL_COLUMNS, *ARRIVAL_KEY)
-    base_v = _last_commit(spark, out, before=batch_id)
-    base = None if base_v is None else spark.read.parquet(f"{out}/detail/v={base_v}")
-    merged = merge_by_arrival(base, new)
-    merged.write.mode("overwrite").parquet(f"{out}/detail/v={batch_id}")
-    detail = spark.read.parquet(f"{out}/detail/v={batch_id}")
-    summarize(detail).select(*SUMMARY_COLUMNS).write.mode("overwrite").parquet(f"{out}/summary/v={batch_id}")
-    marker = StructType([StructField("committed", LongType())])
-    spark.createDataFrame([(batch_id,)], marker).write.mode("overwrite").parquet(
-        f"{out}/commits/batch_id={batch_id}"
-    )
-
-
 def run_feed_stream(
     spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = 8
 ) -> None:
-    """Process every landed file not yet processed, then stop (available-now trigger).
+    """Process every landed file not processed yet, then stop (available-now trigger).
 
-    Calling it again later, with the same folders, picks up newly landed files.
+    Calling it again later with the same folders picks up newly landed files.
     """
-    stream = (
+    source = (
         spark.readStream.schema(LANDED_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", True)
         .parquet(landing)
     )
-    query = (
-        stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, out))
-        .option("checkpointLocation", checkpoint)
+    parsed = parse_lines(_data_lines(source))
+
+    quarantine = (
+        rejects(parsed).writeStream.format("parquet")
+        .option("path", f"{out}/quarantine")
+        .option("checkpointLocation", f"{checkpoint}/quarantine")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+    versions = valid_orders(parsed.where("is_typed")).withColumn("ingestion_ts", F.current_timestamp())
+    versions = versions.withColumns({c: F.col(c).cast("string") for c in AS_TEXT})
+    changes = versions.select(*VERSION_NAMES).groupBy("order_id").applyInPandasWithState(
+        _upsert, outputStructType=CHANGE_SCHEMA, stateStructType=STATE_SCHEMA,
+        outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    detail = (
+        changes.writeStream.foreachBatch(lambda df, bid: _apply_changes(df, bid, out))
+        .option("checkpointLocation", f"{checkpoint}/detail")
+        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    quarantine.awaitTermination()
+    detail.awaitTermination()
