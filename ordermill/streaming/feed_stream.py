@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -74,29 +75,31 @@ def _data_lines(stream: DataFrame) -> DataFrame:
     )
 
 
-def _arrival(row) -> tuple:
-    return (row["landed_at"], row["file_id"], row["line_no"])
+OUTPUT_COLUMNS = [f"new_{c}" for c in VERSION_NAMES] + [f"old_{c}" for c in VERSION_NAMES]
+_KEY_AT = [VERSION_NAMES.index(k) for k in ARRIVAL_KEY]
 
 
 def _upsert(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep the later-arriving version of one order; emit (new, old) when it changes."""
-    best = None
+    best, best_key = None, None
     for pdf in batches:
         if pdf.empty:
             continue
-        top = pdf.sort_values(list(ARRIVAL_KEY)).iloc[-1]
-        if best is None or _arrival(top) > _arrival(best):
-            best = top
+        last = np.lexsort((pdf["line_no"].to_numpy(), pdf["file_id"].to_numpy(), pdf["landed_at"].to_numpy()))[-1]
+        row = pdf.iloc[last]
+        row_key = (row["landed_at"], row["file_id"], row["line_no"])
+        if best is None or row_key > best_key:
+            best, best_key = [row[c] for c in VERSION_NAMES], row_key
     if best is None:
         return
-    old = dict(zip(VERSION_NAMES, state.get)) if state.exists else None
-    if old is not None and _arrival(old) >= _arrival(best):
-        return
-    new = {c: best[c] for c in VERSION_NAMES}
-    state.update(tuple(new[c] for c in VERSION_NAMES))
-    row = {f"new_{c}": [new[c]] for c in VERSION_NAMES}
-    row.update({f"old_{c}": [old[c] if old else None] for c in VERSION_NAMES})
-    yield pd.DataFrame(row)
+    old = list(state.get) if state.exists else None
+    if old is not None:
+        old_key = tuple(pd.Timestamp(old[i]) if k == "landed_at" else old[i] for i, k in zip(_KEY_AT, ARRIVAL_KEY))
+        new_key = (pd.Timestamp(best_key[0]),) + tuple(best_key[1:])
+        if old_key >= new_key:
+            return
+    state.update(tuple(best))
+    yield pd.DataFrame([best + (old if old is not None else [None] * len(VERSION_NAMES))], columns=OUTPUT_COLUMNS)
 
 
 def _decoded(changes: DataFrame) -> DataFrame:
