@@ -16,9 +16,12 @@ stopped half way is simply redone, and late files still land correctly.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ordermill.operators.dedup import latest_per_key
+from ordermill.operators.enrich import valid_orders
+from ordermill.operators.parse import rejects
 from ordermill.operators.quality import utc_date
 from ordermill.operators.summary import summarize
 from ordermill.plans.load import FeedLoad
@@ -70,15 +73,19 @@ def load_by_day(
         ids = [r.file_id for r in day_files.select("file_id").collect()]
         fl = FeedLoad(lines.where(F.col("file_id").isin(ids)), day_files)
         tag = day.isoformat()
-        fl.rejects.write.mode("overwrite").parquet(f"{out}/quarantine/day={tag}")
-        new = latest_per_key(fl.valid).withColumn("ingestion_ts", F.current_timestamp()).select(
-            *DETAIL_COLUMNS, *ARRIVAL_KEY
-        )
+        # The day's lines are parsed once; quarantine and versions both read them.
+        parsed = fl.parsed.persist(StorageLevel.MEMORY_AND_DISK)
+        rejects(parsed).write.mode("overwrite").parquet(f"{out}/quarantine/day={tag}")
+        new = latest_per_key(valid_orders(parsed.where("is_typed"))).withColumn(
+            "ingestion_ts", F.current_timestamp()
+        ).select(*DETAIL_COLUMNS, *ARRIVAL_KEY)
         base = spark.read.parquet(f"{out}/detail/day={last_day.isoformat()}") if last_day else None
-        merge_by_arrival(base, new).write.mode("overwrite").parquet(f"{out}/detail/day={tag}")
-        detail = spark.read.parquet(f"{out}/detail/day={tag}")
-        summarize(detail).select(*SUMMARY_COLUMNS).write.mode("overwrite").parquet(f"{out}/summary/day={tag}")
+        merged = merge_by_arrival(base, new).persist(StorageLevel.MEMORY_AND_DISK)
+        merged.write.mode("overwrite").parquet(f"{out}/detail/day={tag}")
+        summarize(merged).select(*SUMMARY_COLUMNS).write.mode("overwrite").parquet(f"{out}/summary/day={tag}")
         day_files.select("file_id").write.mode("overwrite").parquet(f"{out}/loaded/day={tag}")
+        merged.unpersist()
+        parsed.unpersist()
         last_day = max(day, last_day) if last_day else day
         done += 1
     return done
