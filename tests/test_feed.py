@@ -129,3 +129,21 @@ def test_resent_files_match_brute_force(spark, sf):
             seen[c] = (fid, path)
     got = {r.file_id: (r.original_file_id, r.same_path) for r in jobs.resent_files(spark, sf).collect()}
     assert got == want
+
+
+def test_odd_tables_match_brute_force(spark, data_dir):
+    """The small copy with nulls, repeated rows and repeated keys, when present."""
+    odd = os.path.join(data_dir, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables next to the scale folders")
+    lines = pd.read_parquet(f"{odd}/order_lines.parquet")
+    files = pd.read_parquet(f"{odd}/order_files.parquet")
+    rejects, _, staging, summary = bf.load(lines, files)
+    got = {r.order_id: r.asDict() for r in jobs.orders_staging(spark, odd).collect()}
+    assert set(got) == {d["order_id"] for d in staging}
+    for d in staging:
+        for c, v in d.items():
+            if c != "line_id" and not c.startswith("_"):
+                assert _same(got[d["order_id"]][c], v), (d["order_id"], c)
+    assert jobs.orders_summary(spark, odd).count() == len(summary)
+    assert jobs.parse_rejects(spark, odd).count() == len(rejects)
