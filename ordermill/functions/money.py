@@ -22,13 +22,24 @@ def exact_money_sum(c: Column) -> Column:
     n_nan = F.sum(F.when(F.isnan(c), 1).otherwise(0))
     n_pos = F.sum(F.when(c == F.lit(float("inf")), 1).otherwise(0))
     n_neg = F.sum(F.when(c == F.lit(float("-inf")), 1).otherwise(0))
-    total = F.coalesce(F.try_sum(exact).cast("double"), F.lit(0.0)) + F.coalesce(
-        F.sum(big), F.lit(0.0)
-    )
+    total = round_exact_total(F.try_sum(exact), F.sum(big))
     return (
         F.when(n_nan > 0, F.lit(float("nan")))
         .when((n_pos > 0) & (n_neg > 0), F.lit(float("nan")))
         .when(n_pos > 0, F.lit(float("inf")))
         .when(n_neg > 0, F.lit(float("-inf")))
-        .otherwise(round_half_even_2(total))
+        .otherwise(total)
     )
+
+
+def round_exact_total(exact_sum: Column, big_sum: Column) -> Column:
+    """Round an exact decimal total to 2 places, halves to even, as a double.
+
+    The decimal is rounded itself: converting it to the nearest double first
+    could move a total just below a half (x.xx4999...) onto it. Totals that
+    include values beyond the decimal's range fall back to the double sum.
+    """
+    exact = F.coalesce(exact_sum, F.lit(0).cast(_EXACT))
+    return F.when(
+        F.coalesce(big_sum, F.lit(0.0)) == 0.0, F.bround(exact, 2).cast("double")
+    ).otherwise(round_half_even_2(exact.cast("double") + big_sum))

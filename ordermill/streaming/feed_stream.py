@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ordermill.functions import round_half_even_2
+from ordermill.functions import round_exact_total
 from ordermill.operators.dedup import latest_per_key
 from ordermill.operators.enrich import valid_orders
 from ordermill.operators.parse import parse_lines, rejects
@@ -131,7 +131,7 @@ def _contribution(changes: DataFrame, side: str, sign: int) -> DataFrame:
 
 def finish_summary(state: DataFrame) -> DataFrame:
     """Summary rows from the summary state (groups without orders dropped)."""
-    total = round_half_even_2(F.col("exact").cast("double") + F.col("big"))
+    total = round_exact_total(F.col("exact"), F.col("big"))
     revenue = (
         F.when(F.col("n_nan") > 0, F.lit(float("nan")))
         .when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.lit(float("nan")))

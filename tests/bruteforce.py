@@ -71,7 +71,7 @@ def money_total(values):
     if any(math.isinf(v) for v in values):
         return float("inf")
     exact = sum(Decimal(repr(v)) for v in values)
-    return round(float(exact), 2)
+    return float(round(exact, 2))
 
 
 def load(lines_pdf, files_pdf):

@@ -79,3 +79,17 @@ def test_dates_match_strptime(spark):
     rows = df.select(order_date_parts(F.col("s")).alias("p")).select("p.year", "p.month").collect()
     for v, (y, m) in zip(DATES, rows):
         assert (y, m) == bf.period(v), v
+
+
+def test_exact_total_rounds_the_exact_sum(spark):
+    from decimal import Decimal
+
+    from ordermill.functions import exact_money_sum
+
+    # Made-up revenues whose exact total lies just below a half cent; the
+    # nearest double of that total would sit on the half and round up.
+    values = [935892.0, 0.18499999999999946]
+    exact = sum(Decimal(repr(v)) for v in values)
+    df = spark.createDataFrame([(v,) for v in values], "revenue double")
+    got = df.agg(exact_money_sum(F.col("revenue"))).collect()[0][0]
+    assert got == float(round(exact, 2)) == 935892.18
