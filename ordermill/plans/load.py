@@ -14,11 +14,6 @@ from ordermill.operators.summary import summarize
 from ordermill.schemas import DETAIL_COLUMNS, SUMMARY_COLUMNS
 from ordermill.sources.feed import data_lines
 
-TYPED_COLUMNS = [
-    "line_id", "order_id", "order_date", "status", "category", "qty", "amount",
-    "promotion_ids", "is_b2b", "ship_service_level",
-]
-
 
 class FeedLoad:
     """The stages of loading a feed of landed lines.

@@ -2,7 +2,6 @@
 
 import math
 import random
-from datetime import datetime
 
 from pyspark.sql import functions as F
 
