@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ordermill.llm import license_scan, sharding, target_ratio
+from ordermill.llm import decontaminate, license_scan, sharding, target_ratio
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +32,9 @@ def shard_places(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.shard_rows(_table(spark, folder, "documents"), shards=8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages in each document."""
+    found = decontaminate.find_benchmark(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
