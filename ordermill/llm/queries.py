@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ordermill.llm import decontaminate, license_scan, sharding, target_ratio
+from ordermill.llm import decontaminate, license_scan, neighbour_votes, sharding, target_ratio, toxicity, warc
+from ordermill.plans.workspace import run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +39,20 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in each document."""
     found = decontaminate.find_benchmark(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is labelled good, by its nearest labelled documents."""
+    scored = neighbour_votes.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's record, written to WARC archives and read back in ranges."""
+    return warc.archive_pages(_table(spark, folder, "pages"), run_folder(spark, "warc"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is labelled toxic, whichever group it mentions."""
+    scored = toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return scored.select("doc_id", "held_out", "score", "predicted")
