@@ -7,9 +7,11 @@ page), with the operator's production settings.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ordermill.llm import decontaminate, license_scan, neighbour_votes, sharding, target_ratio, toxicity, warc
+from ordermill.llm import decontaminate, license_scan, neighbour_votes, packing, sharding, target_ratio, toxicity, warc
 from ordermill.plans.workspace import run_folder
 
 
@@ -56,3 +58,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is labelled toxic, whichever group it mentions."""
     scored = toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's tokens in training sequences of 4096, with the vocabulary ``word_bpe_49k.json``.
+
+    The environment variable TOKENIZER_DIR names the folder that holds it.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = packing.pack_documents(_table(spark, folder, "documents"), vocabulary)
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
