@@ -32,7 +32,7 @@ SEQUENCE = 4096
 #: Piece lengths are planned in steps of so many tokens.
 STEP = 16
 #: Words whose ids a task remembers.
-MEMORY = 250_000
+MEMORY = 600_000
 
 _PLAIN = re.compile("([a-zA-ZÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
@@ -56,9 +56,6 @@ class WordTokenizer:
         self.stems: dict[str, bytes] = {}
 
     def _learn(self, new: list[bytes]) -> None:
-        for memory in (self.words, self.stems):
-            if len(memory) > MEMORY:
-                memory.clear()
         parts = {w: _PLAIN.fullmatch(w.decode(errors="replace")) for w in new}
         split = {w: (m[1].lower(), m[2]) for w, m in parts.items() if m}
         stems = list({s for pair in split.values() for s in pair if s and s not in self.stems})
@@ -70,17 +67,19 @@ class WordTokenizer:
         for w, e in zip(odd, self.full.encode_batch_fast([w.decode(errors="replace") for w in odd], add_special_tokens=False)):
             self.words[w] = np.array(e.ids, "<u4").tobytes()
 
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        for text in texts:
-            words = text.split()
-            new = {w for w in words if w not in self.words}
-            if new:
-                self._learn(list(new))
-                # Forgetting may have struck words of this very text.
-                if lost := {w for w in words if w not in self.words}:
-                    self._learn(list(lost))
-            yield b"".join(map(self.words.__getitem__, words))
+    def encode(self, texts: list[bytes], together: int = 200) -> Iterator[bytes]:
+        """Little-endian 32-bit ids of each text; new words of some texts are learnt together."""
+        for at in range(0, len(texts), together):
+            split = [t.split() for t in texts[at:at + together]]
+            words = set().union(*split)
+            if len(self.words) + len(words) > MEMORY:
+                self.words.clear()
+            if len(self.stems) > MEMORY:
+                self.stems.clear()
+            if new := [w for w in words if w not in self.words]:
+                self._learn(new)
+            for text in split:
+                yield b"".join(map(self.words.__getitem__, text))
 
 
 _PIECE = [StructField(n, LongType()) for n in ("start", "length", "ids_crc32", "doc_tokens")]

@@ -11,7 +11,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ordermill.llm import decontaminate, license_scan, neighbour_votes, packing, sharding, target_ratio, toxicity, warc
+from ordermill.llm import (
+    decontaminate, jaccard_join, license_scan, neighbour_votes, packing, personal_data, sharding, target_ratio,
+    toxicity, warc,
+)
 from ordermill.plans.workspace import run_folder
 
 
@@ -68,3 +71,13 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     packed = packing.pack_documents(_table(spark, folder, "documents"), vocabulary)
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document."""
+    return personal_data.span_digest(personal_data.find_personal_data(_table(spark, folder, "documents")))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return jaccard_join.near_groups(_table(spark, folder, "documents"))

@@ -12,6 +12,9 @@ CELLS = 256
 #: Rows of one narrow column that may be broadcast: some 100 MB in memory.
 MODEST_ROWS = 2_000_000
 
+#: Keys with most rows, which joins serve by broadcast.
+HOT_KEYS = 1000
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -61,3 +64,26 @@ def numbered(df: DataFrame, group: str, order: list[str], number: str) -> DataFr
         .withColumn(number, F.col("_first") + F.col("_at"))
         .drop("_cell", "_group", "_of", "_first", "_at")
     )
+
+
+def hot_join(rows: DataFrame, key: str, table: DataFrame, often: str | None = None) -> DataFrame:
+    """``rows`` left-joined to ``table``, which has one row per ``key``, however uneven the keys are.
+
+    The ``HOT_KEYS`` keys with most rows are served from a broadcast of that many
+    table rows, and their rows are dealt evenly over the join that serves the
+    rest; so no task gets more than 1 / HOT_KEYS of the rows for one key.
+    ``often`` names a column of ``table`` with the keys' row counts, if it has one.
+    """
+    values = [c for c in table.columns if c != key]
+    counts = table.select(key, F.col(often).alias("_n")) if often else rows.groupBy(key).agg(F.count("*").alias("_n"))
+    top = counts.where(F.col(key).isNotNull()).orderBy(F.desc("_n"), key).limit(HOT_KEYS).select(F.col(key).alias("_key"))
+    held = F.struct(*values)
+    hot = table.join(F.broadcast(top), F.col(key) == F.col("_key")).select("_key", held.alias("_hot"))
+    rest = table.select(F.col(key).alias("_of"), held.alias("_cold"))
+    dealt = F.when(F.col("_key").isNotNull() | F.col(key).isNull(), F.xxhash64(*rows.columns)).otherwise(F.lit(0))
+    found = F.coalesce("_hot", "_cold")
+    return (
+        rows.join(F.broadcast(hot), F.col(key) == F.col("_key"), "left").withColumn("_dealt", dealt)
+        .join(rest.withColumn("_none", F.lit(0).cast("long")), (F.col(key) == F.col("_of")) & (F.col("_dealt") == F.col("_none")), "left")
+        .select(*rows.columns, *[found[c].alias(c) for c in values])
+    )
