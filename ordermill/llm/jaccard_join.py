@@ -34,7 +34,7 @@ GRAM = 5
 #: Fragments of the global order of n-grams.
 FRAGMENTS = 8
 #: Rounds of comparisons with hubs.
-ROUNDS = 3
+ROUNDS = 6
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64)
 
@@ -148,8 +148,13 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _hub_pairs(shared: DataFrame, turn: int) -> DataFrame:
-    """For each node the hub it has most n-grams with; an n-gram's hub is its first node in an order that ``turn`` sets."""
-    order = F.xxhash64("node", F.lit(turn))
+    """For each node the hub it has most n-grams with.
+
+    An n-gram's hub is one of its nodes with the fewest n-grams of their own:
+    what a group's members have in common lies close to all of them. ``turn``
+    chooses among these.
+    """
+    order = F.struct("lone", F.xxhash64("node", F.lit(turn)))
     hubs = shared.groupBy("gram").agg(F.min(F.struct(order.alias("o"), "node", "n", "part")).alias("hub"))
     met = hot_join(shared, "gram", hubs).where("hub.part <> part")
     counted = met.groupBy("node", "n", F.col("hub.node").alias("b"), F.col("hub.n").alias("n_b")).count()
@@ -182,13 +187,15 @@ def near_groups(docs: DataFrame) -> DataFrame:
         .select("set", F.col("one._row").alias("node"), F.col("one.doc_id").alias("id"), "least_id"), "near-classes")
 
     grams = sets.select("_row", "n", "first").join(modest(classes.select("node")), F.col("_row") == F.col("node")).select(
-        "node", "n", F.explode("first").alias("gram"))
+        "node", "n", F.size("first").alias("looked_at"), F.explode("first").alias("gram"))
     counts = stored(spark, grams.groupBy("gram").agg(F.count("*").alias("df")).where("df > 1"), "near-counts")
     company = hot_join(grams, "gram", counts, "df").where("df is not null")
     by_node = Window.partitionBy("node")
     often = F.row_number().over(by_node.orderBy(F.desc("df"), "gram"))
-    shared = stored(spark, company.withColumn("often", often).where(F.col("often") > spare(F.col("n")))
-                    .select("gram", "node", "n"), "near-shared")
+    # In twentieths of the n-grams looked at, how many no other document has.
+    lone = 20 - F.floor(20 * F.count("*").over(by_node) / F.col("looked_at"))
+    shared = stored(spark, company.withColumn("often", often).withColumn("lone", lone)
+                    .where(F.col("often") > spare(F.col("n"))).select("gram", "node", "n", "lone"), "near-shared")
 
     nodes = stored(spark, shared.select("node", "n").distinct(), "near-nodes")
     fragments = stored(spark, _fragments(docs, classes.join(nodes, "node", "left_semi")), "near-fragments")

@@ -17,8 +17,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +39,11 @@ MEMORY = 600_000
 _PLAIN = re.compile("([a-zA-ZÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
 
+def _ids(ids: list[int]) -> bytes:
+    """``ids`` as little-endian 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordTokenizer:
     """Token ids of whole texts for a vocabulary that never joins words across white space.
 
@@ -60,12 +67,12 @@ class WordTokenizer:
         split = {w: (m[1].lower(), m[2]) for w, m in parts.items() if m}
         stems = list({s for pair in split.values() for s in pair if s and s not in self.stems})
         for s, e in zip(stems, self.plain.encode_batch_fast(stems, add_special_tokens=False)):
-            self.stems[s] = np.array(e.ids, "<u4").tobytes()
+            self.stems[s] = _ids(e.ids)
         for w, (stem, mark) in split.items():
             self.words[w] = self.stems[stem] + (self.stems[mark] if mark else b"")
         odd = [w for w in new if w not in split]
         for w, e in zip(odd, self.full.encode_batch_fast([w.decode(errors="replace") for w in odd], add_special_tokens=False)):
-            self.words[w] = np.array(e.ids, "<u4").tobytes()
+            self.words[w] = _ids(e.ids)
 
     def encode(self, texts: list[bytes], together: int = 200) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text; new words of some texts are learnt together."""
@@ -82,6 +89,12 @@ class WordTokenizer:
                 yield b"".join(map(self.words.__getitem__, text))
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process, which so share its memory."""
+    return WordTokenizer(path)
+
+
 _PIECE = [StructField(n, LongType()) for n in ("start", "length", "ids_crc32", "doc_tokens")]
 
 
@@ -98,7 +111,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, sequence: int = S
     fields = [rows.schema["doc_id"], *_PIECE, *([StructField("ids", BinaryType())] if ids else [])]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = WordTokenizer(tokenizer), np.array([end_id], "<u4").tobytes()
+        words, end = _tokenizer(tokenizer), _ids([end_id])
         for batch in batches:
             which, out = [], []
             for i, data in enumerate(words.encode([t or b"" for t in batch.column(1).to_pylist()])):

@@ -9,11 +9,13 @@ of the text (words, symbols, repeated lines and passages) reject it first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from ordermill.llm.tables import modest
+from ordermill.llm.tables import modest, stored
 
 BUCKETS = 1 << 16
+#: Share of an n-gram's usual frequency that trusted text is always granted.
+LEAST_SHARE = 0.01
 #: Mean log-ratio below which a text reads unlike the trusted documents.
 LEAST_RATIO = -0.25
 
@@ -34,8 +36,10 @@ def _grams(docs: DataFrame, keys: list[str]) -> DataFrame:
 def bucket_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``bucket`` and ``weight``: log of its share in trusted over its share in all documents.
 
-    ``trusted`` holds the ``doc_id`` of the trusted documents. Each count is
-    raised by 1, so that unseen buckets stay finite. Counts cover all documents.
+    ``trusted`` holds the ``doc_id`` of the trusted documents. Counts cover all
+    documents. What trusted documents would hold of a bucket by their size is
+    compared with what they do hold, both raised by 1 and by ``LEAST_SHARE`` of
+    the former, so that rare n-grams weigh little and none decides alone.
     """
     ids = trusted.select(F.col("doc_id").alias("_trusted")).where("_trusted is not null").distinct()
     flagged = docs.select("doc_id", "text").join(modest(ids), F.col("doc_id") == F.col("_trusted"), "left")
@@ -44,13 +48,11 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         .where("bucket is not null")
         .groupBy("bucket").agg(F.count("*").alias("n"), F.count(F.when(F.col("_good"), True)).alias("good"))
     )
-    every = docs.sparkSession.range(BUCKETS).withColumnRenamed("id", "bucket")
-    whole = Window.partitionBy()
-    n, good = F.coalesce("n", F.lit(0)) + 1, F.coalesce("good", F.lit(0)) + 1
-    seen = every.join(counts, "bucket", "left").select("bucket", n.alias("n"), good.alias("good"))
-    totals = seen.agg(F.log(F.sum("n") / F.sum("good")).alias("scale"))
-    scale = totals.collect()[0]["scale"]
-    return seen.select("bucket", (F.log(F.col("good") / F.col("n")) + F.lit(scale)).alias("weight"))
+    counts = stored(docs.sparkSession, counts, "ngram-counts")
+    total = counts.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).collect()[0]
+    expected = F.col("n") * F.lit((total["good"] or 0) / (total["n"] or 1))
+    least = 1 + LEAST_SHARE * expected
+    return counts.select("bucket", F.log((F.col("good") + least) / (expected + least)).alias("weight"))
 
 
 def _repeated_words(docs: DataFrame) -> DataFrame:
