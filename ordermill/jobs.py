@@ -14,7 +14,7 @@ from ordermill.functions import has_promotion, is_b2b, is_express
 from ordermill.operators import summary as S
 from ordermill.operators.parse import cast_measures, split_fields
 from ordermill.operators.sequence import running_index
-from ordermill.plans.load import FeedLoad
+from ordermill.plans.load import FeedLoad, latest_detail
 from ordermill.sources.feed import ARRIVAL_ORDER, read_feed
 from ordermill.operators import quality as Q
 from ordermill.operators import versions as V
@@ -38,6 +38,13 @@ def with_arrival(df: DataFrame) -> DataFrame:
     return running_index(df, ARRIVAL_ORDER, index_col="arrival")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as the table ``name`` of a new run folder and read back."""
+    path = f"{run_folder(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # -- parsing stages ---------------------------------------------------------
 
 def scan_order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,8 +77,8 @@ def typed_order_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Malformed data lines with their reason and first 80 characters."""
-    return load(spark, folder).rejects
+    """Malformed data lines with their reason and first 80 characters, from the quarantine they are written to."""
+    return written(load(spark, folder).rejects, "quarantine")
 
 
 def filter_valid_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,8 +135,10 @@ def dedup_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orders_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """The detail table: latest valid version of every order, enriched."""
-    return load(spark, folder).staging
+    """The detail table: latest valid version of every order, enriched. Malformed lines go to the quarantine."""
+    fl = load(spark, folder)
+    written(fl.rejects, "quarantine")
+    return fl.staging
 
 
 def orders_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,7 +269,7 @@ def _merge_source(fl: FeedLoad) -> DataFrame:
     from ordermill.operators.dedup import latest_per_key
     from ordermill.plans.load import to_detail
 
-    win = latest_per_key(fl.valid)
+    win = latest_detail(fl.valid)
     return to_detail(win, fl.ingestion_ts).join(
         win.select("order_id", "landed_at"), "order_id"
     )
@@ -274,16 +283,14 @@ def summary_of_staging_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_into_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored detail table after upserting the feed's latest versions."""
+    """The new detail table, written: the stored one after upserting the feed's latest versions."""
     target = read_table(spark, folder, "staging_orders")
-    return M.merge_detail(target, _merge_source(load(spark, folder)))
+    return written(M.merge_detail(target, _merge_source(load(spark, folder))), "orders_staging")
 
 
 def refresh_summary_after_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Summary of the detail table after the merge."""
-    from ordermill.schemas import SUMMARY_COLUMNS
-
-    return S.summarize(merge_into_staging(spark, folder)).select(*SUMMARY_COLUMNS)
+    """The new summary table, written: that of the detail table after the merge."""
+    return written(S.summarize(merge_into_staging(spark, folder)).select(*SUMMARY_COLUMNS), "orders_summary")
 
 
 def staging_change_set(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,11 +28,9 @@ def latest_per_key(
 def winners_report(valid: DataFrame) -> DataFrame:
     """Per order_id: the winning line (line_id, file_id, line_no) and its
     number of valid versions."""
-    win = latest_per_key(valid.select("order_id", "line_id", "file_id", "line_no", "landed_at"))
-    versions = valid.groupBy("order_id").agg(F.count(F.lit(1)).alias("versions"))
-    return win.join(versions, "order_id").select(
-        "order_id", "line_id", "file_id", "line_no", "versions"
-    )
+    best = valid.groupBy("order_id").agg(
+        F.max(F.struct(*ARRIVAL_ORDER, "line_id")).alias("_best"), F.count(F.lit(1)).alias("versions"))
+    return best.select("order_id", "_best.line_id", "_best.file_id", "_best.line_no", "versions")
 
 
 def mark_winners(valid: DataFrame) -> DataFrame:

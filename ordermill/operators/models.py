@@ -15,21 +15,22 @@ def monthly_revenue_forecast(summary: DataFrame, horizon: int = 3) -> DataFrame:
 
     Fits revenue = a + b * month_index per category with the built-in
     regression aggregates (one pass, merged map-side) over months with a
-    finite total, and extends it past the category's last month, floored at 0.
+    finite total, and extends it past the newest month of all categories,
+    floored at 0.
     """
     hist = summary.where(
         F.col("order_year").isNotNull() & ~F.isnan("total_revenue")
         & (F.abs(F.col("total_revenue")) != F.lit(float("inf")))
     ).withColumn("t", (F.col("order_year") * 12 + F.col("order_month") - 1).cast("double"))
+    newest = hist.agg(F.max("t")).collect()[0][0]
     fit = hist.groupBy("category").agg(
         F.count(F.lit(1)).alias("history_months"),
-        F.max("t").alias("last_t"),
         F.regr_slope("total_revenue", "t").alias("slope"),
         F.regr_intercept("total_revenue", "t").alias("intercept"),
         F.avg("total_revenue").alias("mean"),
     )
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-    t = F.col("last_t") + F.col("step")
+    t = F.lit(newest) + F.col("step")
     trend = F.coalesce(F.col("intercept") + F.col("slope") * t, F.col("mean"))
     return ahead.select(
         "category",

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ordermill.functions import exact_money_sum, round_half_even_2, strip_text
+from ordermill.functions import exact_money_sum, round_half_even_2, strip_text, unit_sum
 
 SUMMARY_KEYS = ("category", "order_year", "order_month")
 
@@ -19,7 +19,7 @@ def summarize(detail: DataFrame, keys: Sequence[str] = SUMMARY_KEYS) -> DataFram
     """
     return detail.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_orders"),
-        F.sum("qty").cast("bigint").alias("total_units"),
+        unit_sum(F.col("qty")).alias("total_units"),
         exact_money_sum(F.col("revenue")).alias("total_revenue"),
     )
 
@@ -33,7 +33,7 @@ def summary_rollup(detail: DataFrame) -> DataFrame:
     g = detail.rollup("category", "order_year", "order_month").agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("total_orders"),
-        F.sum("qty").cast("bigint").alias("total_units"),
+        unit_sum(F.col("qty")).alias("total_units"),
         exact_money_sum(F.col("revenue")).alias("total_revenue"),
     )
     level = (
@@ -97,7 +97,7 @@ def monthly_status_mix(detail: DataFrame) -> DataFrame:
     """Orders, units and revenue per month and current status."""
     return detail.groupBy("order_year", "order_month", "status").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.sum("qty").cast("bigint").alias("units"),
+        unit_sum(F.col("qty")).alias("units"),
         exact_money_sum(F.col("revenue")).alias("revenue"),
     )
 

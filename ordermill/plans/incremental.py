@@ -2,16 +2,17 @@
 
 State lives under one output folder:
 
-- ``loaded/day=<d>``: the file ids a finished day loaded (written last, it is
-  the day's commit);
-- ``detail/day=<d>`` and ``summary/day=<d>``: the detail table and its summary
-  after day ``d``;
-- ``quarantine/day=<d>``: the day's malformed lines.
+- ``loaded/load=<n>``: the file ids of the n-th load (written last, it is that
+  load's commit);
+- ``detail/load=<n>`` and ``summary/load=<n>``: the detail table and its summary
+  after it;
+- ``quarantine/load=<n>``: its malformed lines.
 
-A run loads, in ascending order, the days of all files not yet recorded as
-loaded. Each day's latest valid versions are merged into the previous detail
-with the later arrival (landed_at, file_id, line_no) winning, so a day that
-stopped half way is simply redone, and late files still land correctly.
+A run loads the files not yet recorded as loaded, one landing day at a time in
+ascending order, each as the next load. Its latest valid versions are merged
+into the previous detail with the later arrival (landed_at, file_id, line_no)
+winning. A load that stopped half way is redone, and a file that turns up for an
+earlier day is simply part of a later load.
 """
 
 from __future__ import annotations
@@ -19,12 +20,12 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ordermill.operators.dedup import latest_per_key
 from ordermill.operators.enrich import valid_orders
 from ordermill.operators.parse import rejects
 from ordermill.operators.quality import utc_date
 from ordermill.operators.summary import summarize
-from ordermill.plans.load import FeedLoad
+from ordermill.plans.load import FeedLoad, latest_detail
+from ordermill.plans.workspace import read_if_there
 from ordermill.schemas import DETAIL_COLUMNS, SUMMARY_COLUMNS
 
 ARRIVAL_KEY = ("landed_at", "file_id", "line_no")
@@ -45,23 +46,16 @@ def merge_by_arrival(base: DataFrame | None, new: DataFrame) -> DataFrame:
     return joined.select(F.when(newer, F.col("n")).otherwise(F.col("o")).alias("r")).select("r.*")
 
 
-def _loaded(spark: SparkSession, out: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{out}/loaded")
-    except Exception:
-        return None
-
-
 def load_by_day(
     spark: SparkSession, lines: DataFrame, files: DataFrame, out: str, max_days: int | None = None
 ) -> int:
     """Load pending landing days in order; stop after ``max_days`` days. Returns days loaded."""
-    loaded = _loaded(spark, out)
+    loaded = read_if_there(spark, f"{out}/loaded")
     pending = files.select("file_id", "landed_at", utc_date(F.col("landed_at")).alias("day"))
-    last_day = None
+    last = 0
     if loaded is not None:
         pending = pending.join(loaded.select("file_id"), "file_id", "left_anti")
-        last_day = loaded.agg(F.max("day")).collect()[0][0]
+        last = loaded.agg(F.max("load")).collect()[0][0]
     days = [r.day for r in pending.select("day").distinct().orderBy("day").collect()]
     done = 0
     for day in days:
@@ -72,31 +66,30 @@ def load_by_day(
         # pushed filter, so each day reads only row groups that can hold them.
         ids = [r.file_id for r in day_files.select("file_id").collect()]
         fl = FeedLoad(lines.where(F.col("file_id").isin(ids)), day_files)
-        tag = day.isoformat()
+        tag = last + 1
         # The day's lines are parsed once; quarantine and versions both read them.
         parsed = fl.parsed.persist(StorageLevel.MEMORY_AND_DISK)
-        rejects(parsed).write.mode("overwrite").parquet(f"{out}/quarantine/day={tag}")
-        new = latest_per_key(valid_orders(parsed.where("is_typed"))).withColumn(
+        rejects(parsed).write.mode("overwrite").parquet(f"{out}/quarantine/load={tag}")
+        new = latest_detail(valid_orders(parsed.where("is_typed"))).withColumn(
             "ingestion_ts", F.current_timestamp()
         ).select(*DETAIL_COLUMNS, *ARRIVAL_KEY)
-        base = spark.read.parquet(f"{out}/detail/day={last_day.isoformat()}") if last_day else None
+        base = spark.read.parquet(f"{out}/detail/load={last}") if last else None
         merged = merge_by_arrival(base, new).persist(StorageLevel.MEMORY_AND_DISK)
-        merged.write.mode("overwrite").parquet(f"{out}/detail/day={tag}")
-        summarize(merged).select(*SUMMARY_COLUMNS).write.mode("overwrite").parquet(f"{out}/summary/day={tag}")
-        day_files.select("file_id").write.mode("overwrite").parquet(f"{out}/loaded/day={tag}")
+        merged.write.mode("overwrite").parquet(f"{out}/detail/load={tag}")
+        summarize(merged).select(*SUMMARY_COLUMNS).write.mode("overwrite").parquet(f"{out}/summary/load={tag}")
+        day_files.select("file_id").write.mode("overwrite").parquet(f"{out}/loaded/load={tag}")
         merged.unpersist()
         parsed.unpersist()
-        last_day = max(day, last_day) if last_day else day
+        last = tag
         done += 1
     return done
 
 
 def read_state(spark: SparkSession, out: str) -> dict[str, DataFrame]:
-    """Detail and summary after the last loaded day, and the whole quarantine."""
-    last = spark.read.parquet(f"{out}/loaded").agg(F.max("day")).collect()[0][0]
-    tag = last.isoformat()
+    """Detail and summary after the last load, and the quarantine of all loads."""
+    last = spark.read.parquet(f"{out}/loaded").agg(F.max("load")).collect()[0][0]
     return {
-        "orders_staging": spark.read.parquet(f"{out}/detail/day={tag}").select(*DETAIL_COLUMNS),
-        "orders_summary": spark.read.parquet(f"{out}/summary/day={tag}").select(*SUMMARY_COLUMNS),
-        "quarantine": spark.read.parquet(f"{out}/quarantine").drop("day"),
+        "orders_staging": spark.read.parquet(f"{out}/detail/load={last}").select(*DETAIL_COLUMNS),
+        "orders_summary": spark.read.parquet(f"{out}/summary/load={last}").select(*SUMMARY_COLUMNS),
+        "quarantine": spark.read.parquet(f"{out}/quarantine").where(F.col("load") <= last).drop("load"),
     }

@@ -12,7 +12,7 @@ from ordermill.operators.enrich import is_valid, valid_orders
 from ordermill.operators.parse import parse_lines, rejects, typed_records
 from ordermill.operators.summary import summarize
 from ordermill.schemas import DETAIL_COLUMNS, SUMMARY_COLUMNS
-from ordermill.sources.feed import data_lines
+from ordermill.sources.feed import ARRIVAL_ORDER, data_lines
 
 
 class FeedLoad:
@@ -56,7 +56,7 @@ class FeedLoad:
 
     @cached_property
     def staging(self) -> DataFrame:
-        return to_detail(latest_per_key(self.valid), self.ingestion_ts)
+        return to_detail(latest_detail(self.valid), self.ingestion_ts)
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -85,6 +85,12 @@ class FeedLoad:
         )
 
 
+def latest_detail(valid: DataFrame) -> DataFrame:
+    """The latest valid version of every order: detail columns and its arrival, nothing of the raw line."""
+    content = [c for c in DETAIL_COLUMNS if c != "ingestion_ts"]
+    return latest_per_key(valid.select(*content, *ARRIVAL_ORDER))
+
+
 def to_detail(rows: DataFrame, ingestion_ts: Column | None = None) -> DataFrame:
     """Project enriched rows onto the detail table's columns."""
     ts = ingestion_ts if ingestion_ts is not None else F.current_timestamp()

@@ -33,8 +33,8 @@ def records_detail(records: DataFrame, order_col: str) -> DataFrame:
     ``order_col`` orders the versions of one order; the greatest wins.
     """
     typed = fence(type_fields(records_to_fields(records, keep=[order_col]))).where("is_typed")
-    latest = latest_per_key(valid_orders(typed), order=[order_col])
-    return latest.select(*[c for c in DETAIL_COLUMNS if c != "ingestion_ts"])
+    content = [c for c in DETAIL_COLUMNS if c != "ingestion_ts"]
+    return latest_per_key(valid_orders(typed).select(*content, order_col), order=[order_col]).select(*content)
 
 
 def records_summary(detail: DataFrame) -> DataFrame:

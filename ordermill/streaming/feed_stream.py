@@ -28,14 +28,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ordermill.functions import round_exact_total
+from ordermill.functions import MoneyParts, money_parts, money_total, unit_sum
 from ordermill.operators.dedup import latest_per_key
 from ordermill.operators.enrich import valid_orders
 from ordermill.operators.parse import parse_lines, rejects
+from ordermill.plans.workspace import read_if_there
 from ordermill.schemas import DETAIL_COLUMNS, DETAIL_SCHEMA, REJECT_COLUMNS, SUMMARY_COLUMNS
 from ordermill.sources.feed import strip_cr
 
@@ -65,10 +67,13 @@ CHANGE_SCHEMA = StructType(
 # Summary state per (category, year, month): exact parts of the revenue total.
 SUMMARY_STATE = (
     "category string, order_year int, order_month int, orders bigint, units bigint, "
-    "exact decimal(38,18), big double, n_nan bigint, n_pos bigint, n_neg bigint"
+    "whole decimal(38,0), fraction decimal(38,0), large double, n_nan bigint, n_pos bigint, n_neg bigint"
 )
 
 
+PART_TYPES = ("decimal(38,0)", "decimal(38,0)", "double", "bigint", "bigint", "bigint")
+
+
 def _data_lines(stream: DataFrame) -> DataFrame:
     return stream.where(F.col("line_no") != 1).select(
         "line_id", "file_id", "line_no", "landed_at", strip_cr(F.col("line")).alias("text")
@@ -113,32 +118,19 @@ def _contribution(changes: DataFrame, side: str, sign: int) -> DataFrame:
     def c(name):
         return F.col(f"{side}_{name}")
 
-    rev = c("revenue")
-    finite = ~F.isnan(rev) & (F.abs(rev) != F.lit(float("inf")))
-    exact = F.when(finite, rev.try_cast("decimal(38,18)"))
+    parts = money_parts(c("revenue"))
     return changes.where(c("order_id").isNotNull()).select(
         c("category").alias("category"), c("order_year").alias("order_year"),
         c("order_month").alias("order_month"),
         F.lit(sign).cast("bigint").alias("orders"),
         (c("qty") * sign).alias("units"),
-        (F.coalesce(exact, F.lit(0).cast("decimal(38,18)")) * sign).cast("decimal(38,18)").alias("exact"),
-        (F.coalesce(F.when(finite & exact.isNull(), rev), F.lit(0.0)) * sign).alias("big"),
-        (F.when(F.isnan(rev), 1).otherwise(0) * sign).cast("bigint").alias("n_nan"),
-        (F.when(rev == F.lit(float("inf")), 1).otherwise(0) * sign).cast("bigint").alias("n_pos"),
-        (F.when(rev == F.lit(float("-inf")), 1).otherwise(0) * sign).cast("bigint").alias("n_neg"),
+        *[(part * sign).cast(kind).alias(name) for (name, part), kind in zip(parts._asdict().items(), PART_TYPES)],
     )
 
 
 def finish_summary(state: DataFrame) -> DataFrame:
     """Summary rows from the summary state (groups without orders dropped)."""
-    total = round_exact_total(F.col("exact"), F.col("big"))
-    revenue = (
-        F.when(F.col("n_nan") > 0, F.lit(float("nan")))
-        .when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.lit(float("nan")))
-        .when(F.col("n_pos") > 0, F.lit(float("inf")))
-        .when(F.col("n_neg") > 0, F.lit(float("-inf")))
-        .otherwise(total)
-    )
+    revenue = money_total(MoneyParts(*(F.col(name) for name in MoneyParts._fields)))
     return state.where(F.col("orders") > 0).select(
         "category", "order_year", "order_month", F.col("orders").alias("total_orders"),
         F.col("units").alias("total_units"), revenue.alias("total_revenue"),
@@ -146,9 +138,8 @@ def finish_summary(state: DataFrame) -> DataFrame:
 
 
 def _last_commit(spark: SparkSession, out: str, before: int | None = None) -> int | None:
-    try:
-        commits = spark.read.parquet(f"{out}/commits")
-    except Exception:
+    commits = read_if_there(spark, f"{out}/commits")
+    if commits is None:
         return None
     if before is not None:
         commits = commits.where(F.col("batch_id") < before)
@@ -158,7 +149,8 @@ def _last_commit(spark: SparkSession, out: str, before: int | None = None) -> in
 
 def _apply_changes(changes: DataFrame, batch_id: int, out: str) -> None:
     spark = changes.sparkSession
-    changes = _decoded(changes)
+    # Three writes read the batch; the stateful step runs once.
+    changes = _decoded(changes).persist(StorageLevel.MEMORY_AND_DISK)
     changes.select(*[F.col(f"new_{c}").alias(c) for c in VERSION_NAMES]).write.mode("overwrite").parquet(
         f"{out}/detail_log/batch_id={batch_id}"
     )
@@ -168,14 +160,15 @@ def _apply_changes(changes: DataFrame, batch_id: int, out: str) -> None:
         delta = delta.unionByName(spark.read.parquet(f"{out}/summary_state/v={base_v}"))
     keys = ["category", "order_year", "order_month"]
     state = delta.groupBy(*keys).agg(
-        *[F.sum(c).alias(c) for c in ("orders", "units", "n_nan", "n_pos", "n_neg")],
-        F.sum("exact").cast("decimal(38,18)").alias("exact"), F.sum("big").alias("big"),
+        F.sum("orders").alias("orders"), unit_sum(F.col("units")).alias("units"),
+        *[F.sum(name).cast(kind).alias(name) for name, kind in zip(MoneyParts._fields, PART_TYPES)],
     ).where(F.col("orders") > 0)
     state.write.mode("overwrite").parquet(f"{out}/summary_state/v={batch_id}")
     marker = StructType([StructField("committed", LongType())])
     spark.createDataFrame([(batch_id,)], marker).write.mode("overwrite").parquet(
         f"{out}/commits/batch_id={batch_id}"
     )
+    changes.unpersist()
 
 
 def read_outputs(spark: SparkSession, out: str) -> dict[str, DataFrame]:

@@ -1,120 +1,118 @@
-"""Row-at-a-time Python versions of the load, used only to check the Spark jobs.
+"""The load in plain Python, one order record at a time, to check the Spark jobs against.
 
-They follow the load's rules with Python built-ins (csv module, str.strip,
-str.title, round, datetime.strptime) over small pandas frames.
+Written from the load's rules, with none of the library's patterns or helpers:
+numbers are read by Python's own ``int`` and ``float``, dates by splitting them.
 """
 
 from __future__ import annotations
 
 import csv
-import math
-import re
-from datetime import datetime
-from decimal import Decimal
-from io import StringIO
+from calendar import monthrange
+from collections import defaultdict
+from fractions import Fraction
+from math import inf, isinf, isnan, nan
 
-QTY_RE = re.compile(r"[+-]?[0-9]+(?:_[0-9]+)*", re.ASCII)
-AMOUNT_RE = re.compile(
-    r"[+-]?(?:inf(?:inity)?|nan|(?:D(?:\.(?:D)?)?|\.D)(?:e[+-]?D)?)".replace("D", r"[0-9]+(?:_[0-9]+)*"),
-    re.ASCII | re.IGNORECASE,
-)
+FIELDS = ("order_id", "order_date", "status", "category", "qty", "amount", "promotion_ids", "is_b2b", "ship_service_level")
 
 
 def split_line(text: str):
-    """Fields of one CSV record, or None when the record is open (bad quoting)."""
-    if text == "":
-        return []
-    # An open quote or text after a closing quote makes the record open.
+    """Fields of one CSV record; None when its quoting is broken, [] for a blank line."""
     try:
-        rows = list(csv.reader(StringIO(text), strict=True))
+        return next(csv.reader([text], strict=True), [])
     except csv.Error:
         return None
-    if not rows:
-        return []
-    return rows[0]
 
 
 def to_qty(s):
-    if s is None:
-        return None
-    s = s.strip()
-    if not QTY_RE.fullmatch(s):
+    """A 64-bit whole number in ASCII digits, or None."""
+    try:
+        number = int(s) if s is not None and s.strip().isascii() else None
+    except ValueError:
         return None
-    v = int(s.replace("_", ""))
-    return v if -(2**63) <= v < 2**63 else None
+    return number if number is not None and number.bit_length() < 64 else None
 
 
 def to_amount(s):
-    if s is None:
-        return None
-    s = s.strip()
-    if not AMOUNT_RE.fullmatch(s):
+    """A floating-point number in ASCII characters, or None."""
+    try:
+        return float(s) if s is not None and s.strip().isascii() else None
+    except ValueError:
         return None
-    return float(s.replace("_", ""))
 
 
-def period(d: str):
-    for fmt in ("%m-%d-%y", "%Y-%m-%d", "%d/%m/%Y"):
-        if not d.isascii():
-            continue
-        try:
-            dt = datetime.strptime(d, fmt)
-            return dt.year, dt.month
-        except ValueError:
-            pass
-    return None, None
+def _number(part: str, most: int) -> int | None:
+    return int(part) if part.isascii() and part.isdigit() and len(part) <= most else None
+
+
+def period(text: str):
+    """Year and month of month-day-yy, year-month-day or day/month/year; a pair of None otherwise."""
+    dashed, slashed = text.split("-"), text.split("/")
+    if len(slashed) == 3 and len(slashed[2]) == 4:
+        day, month, year = (_number(p, n) for p, n in zip(slashed, (2, 2, 4)))
+    elif len(dashed) == 3 and len(dashed[0]) == 4:
+        year, month, day = (_number(p, n) for p, n in zip(dashed, (4, 2, 2)))
+    elif len(dashed) == 3 and len(dashed[2]) == 2:
+        month, day, short = (_number(p, 2) for p in dashed)
+        year = None if short is None else short + (1900 if short > 68 else 2000)
+    else:
+        return None, None
+    if not year or not month or not day or month > 12 or day > monthrange(year, month)[1]:
+        return None, None
+    return year, month
 
 
 def money_total(values):
-    if any(math.isnan(v) for v in values):
-        return float("nan")
-    if any(math.isinf(v) for v in values):
-        return float("inf")
-    exact = sum(Decimal(repr(v)) for v in values)
-    return float(round(exact, 2))
+    """The sum of the doubles' exact values, rounded once to cents."""
+    if any(map(isnan, values)) or {inf, -inf} <= set(values):
+        return nan
+    endless = [v for v in values if isinf(v)]
+    return endless[0] if endless else float(round(sum(map(Fraction, values)), 2))
+
+
+def _order(record: dict) -> dict:
+    """A record's derived columns beside its own."""
+    year, month = period(record["order_date"])
+    return record | {
+        "status": record["status"].title(), "category": record["category"].title(),
+        "is_b2b": record["is_b2b"].lower() == "true",
+        "revenue": round(record["qty"] * record["amount"], 2),
+        "has_promotion": record["promotion_ids"] != "",
+        "is_express": record["ship_service_level"].lower() == "expedited",
+        "order_year": year, "order_month": month,
+    }
 
 
 def load(lines_pdf, files_pdf):
     """Return (rejects, valid, staging rows, summary) as lists of dicts."""
-    landed = dict(zip(files_pdf.file_id, files_pdf.landed_at))
-    rows = [r for r in lines_pdf.itertuples(index=False) if r.file_id in landed and r.line_no != 1]
-    rows.sort(key=lambda r: (landed[r.file_id], r.file_id, r.line_no))
-    rejects, valid, filtered, typed = [], [], [], []
-    for r in rows:
-        text = r.line[:-1] if r.line.endswith("\r") else r.line
-        f = split_line(text)
-        if f is None:
-            continue
-        qty = to_qty(f[4]) if len(f) > 4 else None
-        amount = to_amount(f[5]) if len(f) > 5 else None
-        if qty is None or amount is None:
-            rejects.append(dict(line_id=r.line_id, file_id=r.file_id, line_no=r.line_no,
-                                reason="bad_qty" if qty is None else "bad_amount", line_prefix=text[:80]))
+    landed = files_pdf.set_index("file_id").landed_at.to_dict()
+    data = lines_pdf[(lines_pdf.line_no > 1) & lines_pdf.file_id.isin(landed.keys())]
+    data = data.assign(landed=data.file_id.map(landed)).sort_values(["landed", "file_id", "line_no"])
+    rejects, valid, load.filtered, load.typed = [], [], [], []
+    for line_id, file_id, line_no, line, when in zip(data.line_id, data.file_id, data.line_no, data.line, data.landed):
+        text = line.removesuffix("\r")
+        fields = split_line(text)
+        if fields is None:
             continue
-        typed.append(dict(line_id=r.line_id, _category_raw=f[3].strip(), order_id=f[0].strip()))
-        if qty <= 0 or amount <= 0:
-            filtered.append(dict(line_id=r.line_id, file_id=r.file_id))
+        record = dict(zip(FIELDS, fields))
+        where = {"line_id": line_id, "file_id": file_id, "line_no": line_no}
+        numbers = {"qty": to_qty(record.get("qty")), "amount": to_amount(record.get("amount"))}
+        missing = [f"bad_{name}" for name, value in numbers.items() if value is None]
+        if missing:
+            rejects.append(where | {"reason": missing[0], "line_prefix": text[:80]})
             continue
-        e = dict(line_id=r.line_id, _file_id=r.file_id, _line_no=r.line_no, _landed=landed[r.file_id],
-                 order_id=f[0].strip(), order_date=f[1].strip(),
-                 status=f[2].strip().title(), category=f[3].strip().title(), qty=qty, amount=amount,
-                 promotion_ids=f[6].strip() if len(f) > 6 else "",
-                 is_b2b=(f[7].strip() if len(f) > 7 else "False").lower() == "true",
-                 ship_service_level=f[8].strip() if len(f) > 8 else "")
-        e["revenue"] = round(qty * amount, 2)
-        e["has_promotion"] = bool(e["promotion_ids"])
-        e["is_express"] = e["ship_service_level"].lower() == "expedited"
-        e["order_year"], e["order_month"] = period(e["order_date"])
-        valid.append(e)
-    latest = {}
-    for e in valid:
-        latest[e["order_id"]] = e
-    groups = {}
-    for e in latest.values():
-        groups.setdefault((e["category"], e["order_year"], e["order_month"]), []).append(e)
-    summary = [dict(category=k[0], order_year=k[1], order_month=k[2], total_orders=len(v),
-                    total_units=sum(x["qty"] for x in v),
-                    total_revenue=money_total([x["revenue"] for x in v])) for k, v in groups.items()]
-    load.filtered = filtered
-    load.typed = typed
+        texts = {name: record.get(name, "False" if name == "is_b2b" else "").strip() for name in FIELDS if name not in numbers}
+        load.typed.append({"line_id": line_id, "_category_raw": texts["category"], "order_id": texts["order_id"]})
+        if numbers["qty"] <= 0 or numbers["amount"] <= 0:
+            load.filtered.append({"line_id": line_id, "file_id": file_id})
+        else:
+            valid.append(_order(texts | numbers) | {"line_id": line_id, "_file_id": file_id, "_line_no": line_no, "_landed": when})
+    latest = {order["order_id"]: order for order in valid}
+    groups = defaultdict(list)
+    for order in latest.values():
+        groups[order["category"], order["order_year"], order["order_month"]].append(order)
+    summary = [
+        {"category": category, "order_year": year, "order_month": month, "total_orders": len(orders),
+         "total_units": sum(o["qty"] for o in orders), "total_revenue": money_total([o["revenue"] for o in orders])}
+        for (category, year, month), orders in groups.items()
+    ]
     return rejects, valid, list(latest.values()), summary

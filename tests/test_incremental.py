@@ -29,3 +29,16 @@ def test_stop_and_restart_equals_full_load(spark, scratch_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert state["orders_summary"].exceptAll(full.summary).count() == 0
     assert state["quarantine"].count() == full.rejects.count() == 1
+
+
+def test_late_files_and_second_loads_of_a_day(spark, scratch_dir):
+    lines, files = feed_from_files(spark, FILES, days_apart=True)
+    first = files.orderBy("landed_at").first().file_id
+    out = f"{scratch_dir}/late"
+    # The earliest file turns up only after all later ones were loaded.
+    assert load_by_day(spark, lines, files.where(f"file_id <> {first}"), out) == 4
+    assert load_by_day(spark, lines, files, out) == 1
+    loaded = [r.file_id for r in spark.read.parquet(f"{out}/loaded").collect()]
+    assert len(loaded) == len(set(loaded)) == files.count()
+    got, want = read_state(spark, out)["orders_staging"].drop("ingestion_ts"), FeedLoad(lines, files).staging.drop("ingestion_ts")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

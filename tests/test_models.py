@@ -22,6 +22,7 @@ def test_forecast_matches_least_squares(spark, sf):
         if r.order_year is None or not math.isfinite(r.total_revenue):
             continue
         hist.setdefault(r.category, []).append((r.order_year * 12 + r.order_month - 1, r.total_revenue))
+    last = max(t for points in hist.values() for t, _ in points)
     got = {}
     for r in jobs.monthly_revenue_forecast(spark, sf).collect():
         got.setdefault(r.category, []).append(r)
@@ -29,7 +30,6 @@ def test_forecast_matches_least_squares(spark, sf):
     for cat, pts in hist.items():
         t = np.array([p[0] for p in pts], dtype=float)
         y = np.array([p[1] for p in pts])
-        last = int(t.max())
         rows = sorted(got[cat], key=lambda r: (r.order_year, r.order_month))
         assert [(r.order_year * 12 + r.order_month - 1) for r in rows] == [last + 1, last + 2, last + 3]
         for step, r in enumerate(rows, start=1):
