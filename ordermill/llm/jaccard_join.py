@@ -200,12 +200,16 @@ def near_groups(docs: DataFrame) -> DataFrame:
     nodes = stored(spark, shared.select("node", "n").distinct(), "near-nodes")
     fragments = stored(spark, _fragments(docs, classes.join(nodes, "node", "left_semi")), "near-fragments")
     parts, links = nodes.select("node", F.col("node").alias("part")), None
-    for turn in range(ROUNDS + 1):
+    for turn in range(ROUNDS):
         placed = stored(spark, shared.join(parts, "node"), "near-placed")
-        pairs = _hub_pairs(placed, turn) if turn < ROUNDS else _apart_pairs(placed)
-        found = stored(spark, _linked(stored(spark, pairs, "near-pairs"), fragments), "near-links")
+        found = stored(spark, _linked(stored(spark, _hub_pairs(placed, turn), "near-pairs"), fragments), "near-links")
+        if found.isEmpty():
+            break
         links = found if links is None else links.union(found)
         parts = components(nodes, links)
+    placed = stored(spark, shared.join(parts, "node"), "near-placed")
+    found = stored(spark, _linked(stored(spark, _apart_pairs(placed), "near-pairs"), fragments), "near-links")
+    parts = components(nodes, found if links is None else links.union(found))
 
     known = classes.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
     ids = known.groupBy("part").agg(F.min("least_id").alias("component_id"))
