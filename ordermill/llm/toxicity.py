@@ -73,7 +73,7 @@ class Classifier(NamedTuple):
     bias: float
 
 
-def _telling(rows: list[set[str]], labels: np.ndarray, least: float) -> dict[str, int]:
+def _telling(rows: Iterable[set[str]], labels: np.ndarray, least: float) -> dict[str, int]:
     """Features whose presence depends on the label, by the likelihood-ratio test; identities always."""
     every, toxic = Counter(), Counter()
     for row, label in zip(rows, labels):
@@ -97,23 +97,23 @@ def learn(examples: list[tuple[str, int]], fairness: float = 10.0, ridge: float
     """A classifier of ``examples`` (text, 0/1 label); ``fairness`` weighs the counterfactual loss."""
     if not examples:
         return Classifier({}, 0.0)
-    texts = [words_of(t.encode()) for t, _ in examples]
+    features = lambda words: {f for w in words for f in features_of(w)}
     labels = np.array([y for _, y in examples], np.float64)
-    rows = [{f for w in t for f in features_of(w)} for t in texts]
-    number = _telling(rows, labels, least)
-    other = [(i, {f for w in s for f in features_of(w)}) for i, t in enumerate(texts) if (s := swapped(t)) is not None]
+    # Features of all texts at once would not fit; each pass makes them anew.
+    number = _telling((features(words_of(t.encode())) for t, _ in examples), labels, least)
+    other = [(w, s) for t, _ in examples if (s := swapped(w := words_of(t.encode()))) is not None]
 
     def entries(sets: Iterable[set[str]]) -> tuple[np.ndarray, np.ndarray]:
         pairs = [(i, number[f]) for i, s in enumerate(sets) for f in s if f in number]
         return tuple(np.array(pairs, np.int64).reshape(-1, 2).T)
 
-    (row, col), m = entries(rows), max(len(number), 1)
-    (plain, plain_col), (turned, turned_col) = entries(rows[i] for i, _ in other), entries(s for _, s in other)
+    (row, col), m = entries(features(words_of(t.encode())) for t, _ in examples), max(len(number), 1)
+    (plain, plain_col), (turned, turned_col) = (entries(features(pair[k]) for pair in other) for k in (0, 1))
     weights, bias = np.zeros(m), 0.0
     mean, square, t = np.zeros(m + 1), np.zeros(m + 1), 0
     for t in range(1, steps + 1):
-        score = 1 / (1 + np.exp(-(np.bincount(row, weights[col], len(rows)) + bias)))
-        error = (score - labels) / len(rows)
+        score = 1 / (1 + np.exp(-(np.bincount(row, weights[col], len(labels)) + bias)))
+        error = (score - labels) / len(labels)
         gradient = np.bincount(col, error[row], m) + ridge * weights
         if other:
             change = np.bincount(plain, weights[plain_col], len(other)) - np.bincount(turned, weights[turned_col], len(other))
@@ -143,7 +143,7 @@ def scores(model: Classifier, texts: list[bytes], memory: dict[bytes, tuple[str,
     return 1 / (1 + np.exp(-np.clip(out, -500, 500)))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, sample: Sample = Sample(), likely: float = LIKELY) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, sample: Sample = Sample(4000), likely: float = LIKELY) -> DataFrame:
     """``docs`` (needs ``doc_id`` and ``text``) with ``held_out``, ``score`` and ``predicted``.
 
     ``score`` is the likelihood, from 0 to 1, that ``labels.toxic`` is 1;
