@@ -246,7 +246,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     first = True
     for items in _blocks(benchmark):
         windows = docs.sparkSession.sparkContext.broadcast(windows_of(items, window))
-        source = kept if first else stored(docs.sparkSession, found, "decontaminate")  # noqa: F821
+        source = kept if first else stored(docs.sparkSession, found, "decontaminate")
         fields = [f for f in source.schema.fields if f.name not in names]
 
         def search(batches: Iterator[pa.RecordBatch], windows=windows, fields=fields) -> Iterator[pa.RecordBatch]:

@@ -130,7 +130,7 @@ def scan_licenses(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES,
     templates = [*phrases, *notices]
     label = F.element_at(F.array(*[F.lit(t.label) for t in templates]), F.col("template") + 1)
     is_phrase = F.col("template") < len(phrases)
-    joined = lambda c: F.array_join(F.array_sort(F.collect_set(c)), ",")
+    joined = lambda c: F.array_join(F.array_sort(F.collect_set(c)), ",")
     return (
         license_spans(docs, templates)
         .groupBy("_row", "_id", "n_words")

@@ -357,7 +357,7 @@ def find_personal_data(docs: DataFrame, net: Network | None = None) -> DataFrame
     model = docs.sparkSession.sparkContext.broadcast(net or train(training_texts(docs)))
     kept = docs.drop(*(f.name for f in FOUND))
     span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-    structs = lambda rows: pa.array([[dict(zip(("kind", "start", "end"), s)) for s in r] for r in rows], span)
+    structs = lambda rows: pa.array([[dict(zip(("kind", "start", "end"), s)) for s in r] for r in rows], span)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -381,7 +381,7 @@ def listed(spans: str) -> F.Column:
 
 def span_digest(found: DataFrame) -> DataFrame:
     """``doc_id``, counts by kind and texts of the spans that ``find_personal_data`` found."""
-    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, KINDS), F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))
 

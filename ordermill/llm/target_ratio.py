@@ -67,12 +67,12 @@ def _repeated_words(docs: DataFrame) -> DataFrame:
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
     ordered = hashed.withColumn("_sorted", F.when(repeats, F.sort_array(
         F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
-    same = lambda e, j: F.get(F.col("_sorted"), j)["h"].eqNullSafe(e["h"])
+    same = lambda e, j: F.get(F.col("_sorted"), j)["h"].eqNullSafe(e["h"])
     places = F.sort_array(F.transform(
         F.filter("_sorted", lambda e, j: same(e, j - 1) | same(e, j + 1)), lambda e: e["i"]))
     # Each window adds the words that the one before it did not cover.
     start = F.struct(F.lit(0).alias("n"), F.lit(-5).alias("last"))
-    add = lambda a, p: F.struct((a["n"] + F.least(F.lit(5), p - a["last"])).alias("n"), p.alias("last"))
+    add = lambda a, p: F.struct((a["n"] + F.least(F.lit(5), p - a["last"])).alias("n"), p.alias("last"))
     covered = F.aggregate(places, start, add, lambda a: a["n"])
     return ordered.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("_windows", "_sorted")
 

@@ -84,7 +84,7 @@ def _telling(rows: Iterable[set[str]], labels: np.ndarray, least: float) -> dict
     n, a = (np.array([c[k] for k in names], np.float64) for c in (every, toxic))
     total, positive = len(labels), labels.sum()
     share = positive / max(total, 1)
-    cell = lambda seen, expected: np.where(seen > 0, seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-9)), 0)
+    cell = lambda seen, expected: np.where(seen > 0, seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-9)), 0)
     ratio = 2 * (cell(a, n * share) + cell(n - a, n * (1 - share)) + cell(positive - a, (total - n) * share)
                  + cell(total - n - positive + a, (total - n) * (1 - share)))
     kept = [k for k, r in zip(names, ratio) if r >= least]
@@ -97,7 +97,7 @@ def learn(examples: list[tuple[str, int]], fairness: float = 10.0, ridge: float
     """A classifier of ``examples`` (text, 0/1 label); ``fairness`` weighs the counterfactual loss."""
     if not examples:
         return Classifier({}, 0.0)
-    features = lambda words: {f for w in words for f in features_of(w)}
+    features = lambda words: {f for w in words for f in features_of(w)}
     labels = np.array([y for _, y in examples], np.float64)
     # Features of all texts at once would not fit; each pass makes them anew.
     number = _telling((features(words_of(t.encode())) for t, _ in examples), labels, least)

@@ -156,7 +156,7 @@ def parse_record(data: bytes) -> tuple:
     """The fields of ``_RECORD`` of an unpacked record."""
     head, _, block = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    number = lambda name: (int(v) if (v := fields.get(name, "")[10:-1]) else None)
+    number = lambda name: (int(v) if (v := fields.get(name, "")[10:-1]) else None)
     http, _, payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     length = next(int(x[16:]) for x in http.split(b"\r\n") if x.startswith(b"Content-Length: "))
     kind, digest = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:")

@@ -186,7 +186,7 @@ def test_classifiers_on_odd_rows(spark, score):
 # ---- Personal data -----------------------------------------------------------
 
 def plain_spans(text):
-    digits = lambda s: re.sub("[^0-9]", "", s)
+    digits = lambda s: re.sub("[^0-9]", "", s)
     def luhn(d):
         doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(d))]
         return sum(x - 9 if x > 9 else x for x in doubled) % 10 == 0
