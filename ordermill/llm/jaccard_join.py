@@ -5,18 +5,20 @@ Documents with equal sets form a class, which one of them represents.
 
 All n-grams have one global order, that of their hashes.
 
-1. The low end of the order finds candidates. A document's first n-grams, about
-   a third of them, hold a known least number of those it shares with any
-   partner. Documents with fewer n-grams in company are done. The others are
-   candidates of each other where they share one of these n-grams, leaving out
-   each document's most frequent ones, of which the known number is spare.
+1. The low end of the order finds candidates. A document's first n-grams hold a
+   known least number of those it shares with any partner. Documents with fewer
+   n-grams in company are done. The others are candidates of each other where
+   they share one of these n-grams, leaving out each document's most frequent
+   ones, of which the known number is spare.
 2. The whole order is cut into fragments. Overlaps of candidate pairs are counted
    in each fragment separately and summed up per pair, which decides the link.
 
 Groups of near copies are never paired off among themselves. In each round a
-document is compared with one hub, the document chosen among all it shares
-n-grams with, and linked documents merge. Only pairs that are still apart after
-the rounds are compared one by one, so that no link between groups is lost.
+document is compared with one hub from another part, the document chosen among
+all it shares n-grams with, and linked documents merge. What a document shares
+with a hub it failed to link with is not enough for a link with others either:
+any partner left must share an n-gram outside that hub, or be smaller than it.
+Only such pairs are still compared.
 """
 
 from __future__ import annotations
@@ -28,13 +30,17 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ordermill.llm.tables import hot_join, modest, stored
+from ordermill.llm.tables import MODEST_ROWS, hot_join, modest, stored
 
 GRAM = 5
 #: Fragments of the global order of n-grams.
 FRAGMENTS = 8
-#: Rounds of comparisons with hubs.
-ROUNDS = 6
+#: The most n-grams of a set that are looked at for candidates, and how many of them may be spare.
+#: Hashes are a random order, so each of the first n-grams of two linked sets is common with a chance of 80 %
+#: or more; that a pair has no more in common than are spare is about as likely as two equal hashes.
+LOOKED_AT, SPARE = 64, 16
+#: Rounds of comparisons with hubs. More rounds leave fewer pairs for the end, with the same result.
+ROUNDS = 2
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64)
 
@@ -60,7 +66,7 @@ def least(n):
 
 def prefix_length(n):
     """How many first n-grams of a set of ``n`` are looked at."""
-    return n - least(n) + 1 + n // 10
+    return min(n - least(n) + 1 + n // 10, LOOKED_AT)
 
 
 def spare(n: Column) -> Column:
@@ -70,7 +76,7 @@ def spare(n: Column) -> Column:
     costs a pair at most the longer tail of its overlap, and a partner has at
     least ``least(n)`` n-grams itself.
     """
-    return F.floor(F.floor((4 * n + 4) / 5) / 10)
+    return F.least(F.floor(F.floor((4 * n + 4) / 5) / 10), F.lit(SPARE))
 
 
 def _set_hash(grams: np.ndarray) -> bytes | None:
@@ -117,13 +123,29 @@ def _fragments(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return cut_up.join(modest(chosen.select("set", "node")), "set").dropDuplicates(["node", "fragment"]).drop("set")
 
 
-def _linked(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``, ``n_a``, ``n_b``) that link: overlaps counted by fragment, then summed."""
-    other = fragments.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("grams_b"))
-    ours = fragments.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("grams_a"))
-    both = pairs.join(other, "b").join(ours, ["a", "fragment"])
-    overlap = both.groupBy("a", "b", "n_a", "n_b").agg(F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("k"))
-    return overlap.where(100 * F.col("k") >= 80 * (F.col("n_a") + F.col("n_b") - F.col("k"))).select("a", "b")
+def _side_by_side(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+    """``pairs`` (``a``, ``b`` and others) by fragment, with ``grams_a`` and ``grams_b``, null where ``b`` has none."""
+    few = modest(pairs)
+    ours = fragments.join(few, F.col("node") == F.col("a")).select(*pairs.columns, "fragment", F.col("grams").alias("grams_a"))
+    theirs = fragments.join(few, F.col("node") == F.col("b")).select("a", "b", "fragment", F.col("grams").alias("grams_b"))
+    return ours.join(theirs, ["a", "b", "fragment"], "left")
+
+
+def _overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+    """``pairs`` (``a``, ``b``, ``n_a``, ``n_b``) with ``k``, their common n-grams: counted by fragment, then summed."""
+    common = F.coalesce(F.size(F.array_intersect("grams_a", "grams_b")), F.lit(0))
+    return _side_by_side(pairs, fragments).groupBy("a", "b", "n_a", "n_b").agg(
+        F.sum(F.when(F.col("grams_b").isNull(), 0).otherwise(common)).alias("k"))
+
+
+def _links() -> Column:
+    """Whether a pair with ``k`` common n-grams links."""
+    return 100 * F.col("k") >= 80 * (F.col("n_a") + F.col("n_b") - F.col("k"))
+
+
+def _looked_up(rows: DataFrame, key: str, table: DataFrame) -> DataFrame:
+    """``rows`` joined to ``table``, which has a row for each ``key``: by broadcast while it is small."""
+    return rows.join(F.broadcast(table), key) if table.count() <= MODEST_ROWS else hot_join(rows, key, table)
 
 
 def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -136,12 +158,11 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ends = stored(spark, links.union(links.select("b", "a")).distinct(), "components")
     parts = nodes.select("node", F.col("node").alias("part"))
     while True:
-        seen = hot_join(ends, "b", parts.select(F.col("node").alias("b"), "part"))
+        seen = _looked_up(ends, "b", parts.select(F.col("node").alias("b"), "part"))
         lowest = seen.groupBy("a").agg(F.min("part").alias("low"))
-        met = stored(spark, parts.join(lowest, F.col("node") == F.col("a"), "left")
-                     .select("node", F.least("part", "low").alias("part"), F.col("part").alias("was")), "components")
-        jump = met.select(F.col("node").alias("part"), F.col("part").alias("next"))
-        parts = stored(spark, hot_join(met, "part", jump).select("node", F.col("next").alias("part"), "was"), "components")
+        met = parts.join(lowest, F.col("node") == F.col("a"), "left").select("node", F.least("part", "low").alias("to"), F.col("part").alias("was"))
+        jump = parts.select(F.col("node").alias("to"), F.col("part").alias("part"))
+        parts = stored(spark, _looked_up(met, "to", jump).select("node", "part", "was"), "components")
         if parts.where("part <> was").isEmpty():
             return parts.select("node", "part")
         parts = parts.select("node", "part")
@@ -162,13 +183,42 @@ def _hub_pairs(shared: DataFrame, turn: int) -> DataFrame:
     return best.select(F.col("node").alias("a"), "best.b", F.col("n").alias("n_a"), "best.n_b")
 
 
-def _apart_pairs(shared: DataFrame) -> DataFrame:
-    """All candidate pairs from different parts that lengths and common n-grams leave possible."""
-    mixed = shared.groupBy("gram").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo <> hi").select("gram")
-    left = hot_join(shared, "gram", mixed.withColumn("mixed", F.lit(True))).where("mixed")
-    a, b = (left.select("gram", F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("part").alias(f"part_{x}")) for x in "ab")
-    near = (5 * F.col("n_a") >= 4 * F.col("n_b")) & (5 * F.col("n_b") >= 4 * F.col("n_a"))
-    return a.join(b, "gram").where((F.col("part_a") < F.col("part_b")) & near).select("a", "b", "n_a", "n_b").distinct()
+def _pairs_left(tried: DataFrame, placed: DataFrame, parts: DataFrame, fragments: DataFrame) -> DataFrame:
+    """The pairs from different parts that can still link after the comparisons in ``tried``.
+
+    ``tried`` has the last round's documents ``a`` with their hubs ``b`` and
+    overlaps ``k``; one document of every pair left is among them. A partner of
+    ``a`` has 80 % of its n-grams or more, so all but ``k`` of these lie outside
+    the hub; as many, less one, of the most frequent n-grams outside are spare.
+    With none outside, it has at most ``k`` in common with ``a``, which is enough
+    for small partners only. Documents that linked with their hub lie in its part
+    now, and count as if they had been compared with none.
+    """
+    spark = placed.sparkSession
+    outside = F.when(F.col("grams_b").isNull() | _links(), F.col("grams_a")).otherwise(F.array_except("grams_a", "grams_b"))
+    free = stored(spark, _side_by_side(tried, fragments).select(
+        "a", "n_a", F.when(_links(), 0).otherwise(F.col("k")).alias("k"), F.explode(outside).alias("gram")), "near-outside")
+    here = modest(parts)
+    holders = stored(spark, fragments.select("node", F.explode("grams").alias("gram"))
+                     .join(modest(free.select("gram").distinct()), "gram", "left_semi"), "near-holders")
+    counts = holders.groupBy("gram").agg(F.count("*").alias("df")).where("df > 1")
+    often = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("df"), "gram"))
+    needed = F.floor((4 * F.col("n_a") + 4) / 5) - F.col("k")
+    rare = hot_join(free, "gram", counts, "df").where("df is not null").withColumn("often", often).where(F.col("often") >= needed)
+
+    own = here.select(F.col("node").alias("a"), F.col("part").alias("part_a"))
+    other = here.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("part").alias("part_b"))
+    near = (5 * F.col("n_a") >= 4 * F.col("n_b")) & (5 * F.col("n_b") >= 4 * F.col("n_a")) & (F.col("part_a") != F.col("part_b"))
+    sharing = (
+        rare.select("a", "n_a", "gram").join(own, "a")
+        .join(holders.withColumnRenamed("node", "b").join(other, "b"), "gram").where(near))
+    close = tried.where(~_links() & (5 * F.col("k") >= 4 * F.col("n_a"))).select("a", "k")
+    smaller = (
+        placed.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("part").alias("part_a"), "gram").join(modest(close), "a")
+        .join(placed.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("part").alias("part_b"), "gram"), "gram")
+        .where(near & (4 * (F.col("n_a") + F.col("n_b")) <= 9 * F.col("k"))))
+    pair = ["a", "b", "n_a", "n_b"]
+    return sharing.select(pair).union(smaller.select(pair)).distinct()
 
 
 def near_groups(docs: DataFrame) -> DataFrame:
@@ -199,19 +249,20 @@ def near_groups(docs: DataFrame) -> DataFrame:
 
     nodes = stored(spark, shared.select("node", "n").distinct(), "near-nodes")
     fragments = stored(spark, _fragments(docs, classes.join(nodes, "node", "left_semi")), "near-fragments")
-    parts, links = nodes.select("node", F.col("node").alias("part")), None
+    parts, links = nodes.select("node", "n", F.col("node").alias("part")), None
     for turn in range(ROUNDS):
-        placed = stored(spark, shared.join(parts, "node"), "near-placed")
-        found = stored(spark, _linked(stored(spark, _hub_pairs(placed, turn), "near-pairs"), fragments), "near-links")
-        if found.isEmpty():
-            break
+        placed = shared.join(modest(parts.select("node", "part")), "node")
+        tried = stored(spark, _overlaps(stored(spark, _hub_pairs(placed, turn), "near-pairs"), fragments), "near-overlaps")
+        found = tried.where(_links()).select("a", "b")
         links = found if links is None else links.union(found)
-        parts = components(nodes, links)
-    placed = stored(spark, shared.join(parts, "node"), "near-placed")
-    found = stored(spark, _linked(stored(spark, _apart_pairs(placed), "near-pairs"), fragments), "near-links")
-    parts = components(nodes, found if links is None else links.union(found))
-
-    known = classes.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
+        parts = components(nodes, links).join(nodes, "node")
+    placed = shared.join(modest(parts.select("node", "part")), "node")
+    left = stored(spark, _pairs_left(tried, placed, parts, fragments), "near-pairs")
+    found = stored(spark, _overlaps(left, fragments).where(_links()).select("a", "b"), "near-links")
+    if not found.isEmpty():
+        parts = components(nodes, links.union(found))
+
+    known = classes.join(parts.select("node", "part"), "node", "left").withColumn("part", F.coalesce("part", "node"))
     ids = known.groupBy("part").agg(F.min("least_id").alias("component_id"))
     named = stored(spark, hot_join(known, "part", ids).select("set", "component_id"), "near-named")
     return hot_join(sets.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("set", F.col("_row").cast("string").cast("binary")).alias("set")),

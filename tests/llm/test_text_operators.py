@@ -97,6 +97,26 @@ def test_near_groups_match_all_pairs(spark):
     assert got == plain_groups(rows)
 
 
+def test_one_large_group_of_looser_and_closer_copies(spark):
+    """Copies of one text whose changes, cuts and additions put many pairs close to the bound, on either side."""
+    r, rows = random.Random(8), []
+    for size in (70, 150, 400):
+        base = sentence(r, size).split()
+        for _ in range(110):
+            copy, places = list(base), range(0, size, 5)
+            for _ in range(r.randrange(0, 2 + size // 20)):
+                at = r.choice(places)
+                copy[at % len(copy)] = f"new{r.randrange(3)}"
+            cut = r.choice((0, 0, size // 12, size // 6))
+            rows.append(" ".join(copy[cut:] + sentence(r, r.choice((1, 1, size // 10))).split()))
+    rows = list(enumerate(rows))
+    docs = spark.createDataFrame([(*x, "x", 1) for x in rows], DOCS).repartition(4)
+    got = {x["doc_id"]: (x["n_shingles"], x["component_id"]) for x in jaccard_join.near_groups(docs).collect()}
+    expected = plain_groups(rows)
+    assert len({part for _, part in expected.values()}) > 20
+    assert got == expected
+
+
 def test_prefixes_of_linked_sets_share_what_is_promised():
     r = random.Random(2)
     for _ in range(300):
