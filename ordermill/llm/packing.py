@@ -78,15 +78,17 @@ class WordTokenizer:
         """Little-endian 32-bit ids of each text; new words of some texts are learnt together."""
         for at in range(0, len(texts), together):
             split = [t.split() for t in texts[at:at + together]]
-            words = set().union(*split)
-            if len(self.words) + len(words) > MEMORY:
+            if len(self.words) > MEMORY:
                 self.words.clear()
             if len(self.stems) > MEMORY:
                 self.stems.clear()
-            if new := [w for w in words if w not in self.words]:
-                self._learn(new)
-            for text in split:
-                yield b"".join(map(self.words.__getitem__, text))
+            known = [list(map(self.words.get, text)) for text in split]
+            unknown = [i for i, ids in enumerate(known) if None in ids]
+            if unknown:
+                self._learn(list({w for i in unknown for w, ids in zip(split[i], known[i]) if ids is None}))
+                for i in unknown:
+                    known[i] = map(self.words.__getitem__, split[i])
+            yield from map(b"".join, known)
 
 
 @lru_cache(maxsize=1)
