@@ -192,12 +192,13 @@ def _pairs_left(tried: DataFrame, placed: DataFrame, parts: DataFrame, fragments
     the hub; as many, less one, of the most frequent n-grams outside are spare.
     With none outside, it has at most ``k`` in common with ``a``, which is enough
     for small partners only. Documents that linked with their hub lie in its part
-    now, and count as if they had been compared with none.
+    now, and count as if they had been compared with none; their pairs with those
+    that did not link are found from the other side.
     """
     spark = placed.sparkSession
     outside = F.when(F.col("grams_b").isNull() | _links(), F.col("grams_a")).otherwise(F.array_except("grams_a", "grams_b"))
     free = stored(spark, _side_by_side(tried, fragments).select(
-        "a", "n_a", F.when(_links(), 0).otherwise(F.col("k")).alias("k"), F.explode(outside).alias("gram")), "near-outside")
+        "a", "n_a", _links().alias("linked"), F.when(_links(), 0).otherwise(F.col("k")).alias("k"), F.explode(outside).alias("gram")), "near-outside")
     here = modest(parts)
     holders = stored(spark, fragments.select("node", F.explode("grams").alias("gram"))
                      .join(modest(free.select("gram").distinct()), "gram", "left_semi"), "near-holders")
@@ -207,11 +208,13 @@ def _pairs_left(tried: DataFrame, placed: DataFrame, parts: DataFrame, fragments
     rare = hot_join(free, "gram", counts, "df").where("df is not null").withColumn("often", often).where(F.col("often") >= needed)
 
     own = here.select(F.col("node").alias("a"), F.col("part").alias("part_a"))
-    other = here.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("part").alias("part_b"))
+    alone = modest(tried.where(~_links()).select(F.col("a").alias("node"), F.lit(True).alias("alone")))
+    other = here.join(alone, "node", "left").select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("part").alias("part_b"), "alone")
     near = (5 * F.col("n_a") >= 4 * F.col("n_b")) & (5 * F.col("n_b") >= 4 * F.col("n_a")) & (F.col("part_a") != F.col("part_b"))
     sharing = (
-        rare.select("a", "n_a", "gram").join(own, "a")
-        .join(holders.withColumnRenamed("node", "b").join(other, "b"), "gram").where(near))
+        rare.select("a", "n_a", "linked", "gram").join(own, "a")
+        .join(holders.withColumnRenamed("node", "b").join(other, "b"), "gram")
+        .where(near & ~(F.col("linked") & F.col("alone").isNotNull())))
     close = tried.where(~_links() & (5 * F.col("k") >= 4 * F.col("n_a"))).select("a", "k")
     smaller = (
         placed.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("part").alias("part_a"), "gram").join(modest(close), "a")
