@@ -9,7 +9,8 @@ All n-grams have one global order, that of their hashes.
    known least number of those it shares with any partner. Documents with fewer
    n-grams in company are done. The others are candidates of each other where
    they share one of these n-grams, leaving out each document's most frequent
-   ones, of which the known number is spare.
+   ones, of which the known number is spare. Those that have more than a fifth of
+   their whole set to themselves are done too.
 2. The whole order is cut into fragments. Overlaps of candidate pairs are counted
    in each fragment separately and summed up per pair, which decides the link.
 
@@ -123,6 +124,20 @@ def _fragments(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return cut_up.join(modest(chosen.select("set", "node")), "set").dropDuplicates(["node", "fragment"]).drop("set")
 
 
+def _in_company(nodes: DataFrame, fragments: DataFrame) -> DataFrame:
+    """The ``nodes`` (``node``, ``n``) whose whole sets are in company to at least 80 %, with ``met``.
+
+    ``met`` is how many n-grams of the set other documents have too, the most
+    that any partner can share. The rest are counted without a join: an n-gram
+    that occurs once names its only document.
+    """
+    once = fragments.select("node", F.explode("grams").alias("gram")).groupBy("gram").agg(
+        F.count("*").alias("df"), F.min("node").alias("node")).where("df = 1")
+    alone = once.groupBy("node").agg(F.count("*").alias("alone"))
+    met = F.col("n") - F.coalesce("alone", F.lit(0))
+    return nodes.join(alone, "node", "left").select("node", "n", met.alias("met")).where(5 * F.col("met") >= 4 * F.col("n"))
+
+
 def _side_by_side(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
     """``pairs`` (``a``, ``b`` and others) by fragment, with ``grams_a`` and ``grams_b``, null where ``b`` has none."""
     few = modest(pairs)
@@ -171,11 +186,12 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def _hub_pairs(shared: DataFrame, turn: int) -> DataFrame:
     """For each node the hub it has most n-grams with.
 
-    An n-gram's hub is one of its nodes with the fewest n-grams of their own:
-    what a group's members have in common lies close to all of them. ``turn``
-    chooses among these.
+    An n-gram's hub is the one of its nodes with the smallest share of n-grams
+    of its own: what a group's members have in common lies close to all of them.
+    After the first ``turn`` it is any that comes near to that.
     """
-    order = F.struct("lone", F.xxhash64("node", F.lit(turn)))
+    own = 1 - F.col("met") / F.col("n")
+    order = F.struct((F.floor(20 * own) if turn else own).alias("own"), F.xxhash64("node", F.lit(turn)))
     hubs = shared.groupBy("gram").agg(F.min(F.struct(order.alias("o"), "node", "n", "part")).alias("hub"))
     met = hot_join(shared, "gram", hubs).where("hub.part <> part")
     counted = met.groupBy("node", "n", F.col("hub.node").alias("b"), F.col("hub.n").alias("n_b")).count()
@@ -188,8 +204,9 @@ def _pairs_left(tried: DataFrame, placed: DataFrame, parts: DataFrame, fragments
 
     ``tried`` has the last round's documents ``a`` with their hubs ``b`` and
     overlaps ``k``; one document of every pair left is among them. A partner of
-    ``a`` has 80 % of its n-grams or more, so all but ``k`` of these lie outside
-    the hub; as many, less one, of the most frequent n-grams outside are spare.
+    ``a`` has four ninths of both sizes in common with it, so all but ``k`` of
+    these lie outside the hub; as many, less one, of the most frequent n-grams
+    outside are spare.
     With none outside, it has at most ``k`` in common with ``a``, which is enough
     for small partners only. Documents that linked with their hub lie in its part
     now, and count as if they had been compared with none; their pairs with those
@@ -207,18 +224,21 @@ def _pairs_left(tried: DataFrame, placed: DataFrame, parts: DataFrame, fragments
     needed = F.floor((4 * F.col("n_a") + 4) / 5) - F.col("k")
     rare = hot_join(free, "gram", counts, "df").where("df is not null").withColumn("often", often).where(F.col("often") >= needed)
 
-    own = here.select(F.col("node").alias("a"), F.col("part").alias("part_a"))
+    own = here.select(F.col("node").alias("a"), F.col("part").alias("part_a"), F.col("met").alias("met_a"))
     alone = modest(tried.where(~_links()).select(F.col("a").alias("node"), F.lit(True).alias("alone")))
-    other = here.join(alone, "node", "left").select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("part").alias("part_b"), "alone")
-    near = (5 * F.col("n_a") >= 4 * F.col("n_b")) & (5 * F.col("n_b") >= 4 * F.col("n_a")) & (F.col("part_a") != F.col("part_b"))
+    other = here.join(alone, "node", "left").select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("part").alias("part_b"), F.col("met").alias("met_b"), "alone")
+    # Two sets link if they share four ninths of their sizes' sum; more than the smaller ``met`` they cannot share.
+    near = (9 * F.least("met_a", "met_b") >= 4 * (F.col("n_a") + F.col("n_b"))) & (F.col("part_a") != F.col("part_b"))
     sharing = (
-        rare.select("a", "n_a", "linked", "gram").join(own, "a")
+        rare.select("a", "n_a", "linked", "gram", "k", "often").join(own, "a")
         .join(holders.withColumnRenamed("node", "b").join(other, "b"), "gram")
-        .where(near & ~(F.col("linked") & F.col("alone").isNotNull())))
+        .where(near & ~(F.col("linked") & F.col("alone").isNotNull()))
+        # As needed above, for the partner's own size.
+        .where(9 * (F.col("k") + F.col("often")) >= 4 * (F.col("n_a") + F.col("n_b"))))
     close = tried.where(~_links() & (5 * F.col("k") >= 4 * F.col("n_a"))).select("a", "k")
     smaller = (
-        placed.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("part").alias("part_a"), "gram").join(modest(close), "a")
-        .join(placed.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("part").alias("part_b"), "gram"), "gram")
+        placed.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("part").alias("part_a"), F.col("met").alias("met_a"), "gram").join(modest(close), "a")
+        .join(placed.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("part").alias("part_b"), F.col("met").alias("met_b"), "gram"), "gram")
         .where(near & (4 * (F.col("n_a") + F.col("n_b")) <= 9 * F.col("k"))))
     pair = ["a", "b", "n_a", "n_b"]
     return sharing.select(pair).union(smaller.select(pair)).distinct()
@@ -240,26 +260,26 @@ def near_groups(docs: DataFrame) -> DataFrame:
         .select("set", F.col("one._row").alias("node"), F.col("one.doc_id").alias("id"), "least_id"), "near-classes")
 
     grams = sets.select("_row", "n", "first").join(modest(classes.select("node")), F.col("_row") == F.col("node")).select(
-        "node", "n", F.size("first").alias("looked_at"), F.explode("first").alias("gram"))
+        "node", "n", F.explode("first").alias("gram"))
     counts = stored(spark, grams.groupBy("gram").agg(F.count("*").alias("df")).where("df > 1"), "near-counts")
     company = hot_join(grams, "gram", counts, "df").where("df is not null")
-    by_node = Window.partitionBy("node")
-    often = F.row_number().over(by_node.orderBy(F.desc("df"), "gram"))
-    # In twentieths of the n-grams looked at, how many no other document has.
-    lone = 20 - F.floor(20 * F.count("*").over(by_node) / F.col("looked_at"))
-    shared = stored(spark, company.withColumn("often", often).withColumn("lone", lone)
-                    .where(F.col("often") > spare(F.col("n"))).select("gram", "node", "n", "lone"), "near-shared")
+    often = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("df"), "gram"))
+    shared = stored(spark, company.withColumn("often", often)
+                    .where(F.col("often") > spare(F.col("n"))).select("gram", "node", "n"), "near-shared")
 
     nodes = stored(spark, shared.select("node", "n").distinct(), "near-nodes")
     fragments = stored(spark, _fragments(docs, classes.join(nodes, "node", "left_semi")), "near-fragments")
-    parts, links = nodes.select("node", "n", F.col("node").alias("part")), None
+    nodes = stored(spark, _in_company(nodes, fragments), "near-company")
+    kept = modest(nodes.select("node"))
+    fragments, shared = fragments.join(kept, "node", "left_semi"), shared.join(kept, "node", "left_semi")
+    parts, links = nodes.withColumn("part", F.col("node")), None
     for turn in range(ROUNDS):
-        placed = shared.join(modest(parts.select("node", "part")), "node")
+        placed = shared.join(modest(parts.select("node", "part", "met")), "node")
         tried = stored(spark, _overlaps(stored(spark, _hub_pairs(placed, turn), "near-pairs"), fragments), "near-overlaps")
         found = tried.where(_links()).select("a", "b")
         links = found if links is None else links.union(found)
         parts = components(nodes, links).join(nodes, "node")
-    placed = shared.join(modest(parts.select("node", "part")), "node")
+    placed = shared.join(modest(parts.select("node", "part", "met")), "node")
     left = stored(spark, _pairs_left(tried, placed, parts, fragments), "near-pairs")
     found = stored(spark, _overlaps(left, fragments).where(_links()).select("a", "b"), "near-links")
     if not found.isEmpty():
