@@ -66,9 +66,10 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's pieces with their training sequence, offset and token ids.
 
-    TOKENIZER_DIR names the folder with the vocabulary.
+    ``ids`` holds a piece's tokens as little-endian 32-bit numbers. TOKENIZER_DIR
+    names the folder with the vocabulary.
     """
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), ids=True)
 
 
 STAGES = [

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ordermill.llm import decontaminate, jaccard_join, neighbour_votes, packing, personal_data, toxicity
 
 DOCS = "doc_id long, text string, score string, spans long"
@@ -165,6 +166,18 @@ def test_packing_keeps_every_token(spark, vocabulary):
     assert packing.pack_documents(docs.where("false"), vocabulary).count() == 0
 
 
+def test_documents_can_be_rebuilt_from_the_training_sequences(spark, vocabulary):
+    from tokenizers import Tokenizer
+
+    whole, r = Tokenizer.from_file(vocabulary), random.Random(5)
+    texts = [sentence(r, n) for n in (1, 40, 700)] + ["", "word " * 9000]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], DOCS)
+    got = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    for i, t in enumerate(texts):
+        data = b"".join(x["ids"] for x in sorted((x for x in got if x["doc_id"] == i), key=lambda x: x["start"]))
+        assert np.frombuffer(data, "<u4").tolist() == [*whole.encode(t, add_special_tokens=False).ids, 2]
+
+
 def test_patterns_cover_the_need_with_little_waste():
     r = np.random.default_rng(6)
     need = r.integers(0, 400, 64)
