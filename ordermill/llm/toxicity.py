@@ -101,23 +101,24 @@ def learn(examples: list[tuple[str, int]], fairness: float = 10.0, ridge: float
     labels = np.array([y for _, y in examples], np.float64)
     # Features of all texts at once would not fit; each pass makes them anew.
     number = _telling((features(words_of(t.encode())) for t, _ in examples), labels, least)
-    other = [(w, s) for t, _ in examples if (s := swapped(w := words_of(t.encode()))) is not None]
+    naming = [t for t, _ in examples if swapped(words_of(t.encode())) is not None]
 
     def entries(sets: Iterable[set[str]]) -> tuple[np.ndarray, np.ndarray]:
-        pairs = [(i, number[f]) for i, s in enumerate(sets) for f in s if f in number]
-        return tuple(np.array(pairs, np.int64).reshape(-1, 2).T)
+        held = [np.array([number[f] for f in s if f in number], np.int32) for s in sets]
+        return np.repeat(np.arange(len(held)), [len(h) for h in held]), np.concatenate([*held, np.zeros(0, np.int32)])
 
     (row, col), m = entries(features(words_of(t.encode())) for t, _ in examples), max(len(number), 1)
-    (plain, plain_col), (turned, turned_col) = (entries(features(pair[k]) for pair in other) for k in (0, 1))
+    plain, plain_col = entries(features(words_of(t.encode())) for t in naming)
+    turned, turned_col = entries(features(swapped(words_of(t.encode()))) for t in naming)
     weights, bias = np.zeros(m), 0.0
     mean, square, t = np.zeros(m + 1), np.zeros(m + 1), 0
     for t in range(1, steps + 1):
         score = 1 / (1 + np.exp(-(np.bincount(row, weights[col], len(labels)) + bias)))
         error = (score - labels) / len(labels)
         gradient = np.bincount(col, error[row], m) + ridge * weights
-        if other:
-            change = np.bincount(plain, weights[plain_col], len(other)) - np.bincount(turned, weights[turned_col], len(other))
-            change *= 2 * fairness / len(other)
+        if naming:
+            change = np.bincount(plain, weights[plain_col], len(naming)) - np.bincount(turned, weights[turned_col], len(naming))
+            change *= 2 * fairness / len(naming)
             gradient += np.bincount(plain_col, change[plain], m) - np.bincount(turned_col, change[turned], m)
         gradient = np.append(gradient, error.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient ** 2
@@ -143,7 +144,7 @@ def scores(model: Classifier, texts: list[bytes], memory: dict[bytes, tuple[str,
     return 1 / (1 + np.exp(-np.clip(out, -500, 500)))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, sample: Sample = Sample(4000), likely: float = LIKELY) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, sample: Sample = Sample(), likely: float = LIKELY) -> DataFrame:
     """``docs`` (needs ``doc_id`` and ``text``) with ``held_out``, ``score`` and ``predicted``.
 
     ``score`` is the likelihood, from 0 to 1, that ``labels.toxic`` is 1;

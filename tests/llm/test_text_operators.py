@@ -216,6 +216,15 @@ def test_classifiers_on_odd_rows(spark, score):
         assert len(rows) == 8 and all(0 <= r["score"] <= 1 and r["spans"] == 1 for r in rows)
 
 
+def test_toxicity_learns_from_eight_thousand_labels(spark, monkeypatch):
+    """Made-up documents, of which over 8,000 may be learnt from."""
+    seen, learn = [], toxicity.learn
+    monkeypatch.setattr(toxicity, "learn", lambda examples: seen.extend(examples) or learn(examples, steps=1))
+    docs = spark.range(12000).selectExpr("id as doc_id", "concat('text ', id) as text")
+    toxicity.score_toxicity(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic"))
+    assert len(seen) == 8000
+
+
 # ---- Personal data -----------------------------------------------------------
 
 def plain_spans(text):
