@@ -57,6 +57,24 @@ def test_changed_notices_are_found(odd_docs):
     assert found[8] == ("", 0.0)
 
 
+def test_similar_and_repeated_words_are_no_notice(spark):
+    by = "licensed under a Creative Commons Attribution{} 4.0 International License"
+    texts = {
+        by.format(""): "", by.format("-ShareAlike"): "cc-by-sa", by.format("-NonCommercial"): "cc-by-nc",
+        by.format("-Non-Commercial"): "cc-by-nc", by.format("-NonCommercial-ShareAlike"): "cc-by-nc,cc-by-sa",
+        "licensed under CC BY-NC 4.0": "cc-by-nc", "free software " * 20: "",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {x["doc_id"]: x["labels"] for x in license_scan.scan_licenses(docs).collect()} == dict(enumerate(texts.values()))
+
+
+def test_long_templates_count_every_place(spark):
+    text = " ".join(f"w{i}" for i in range(150))
+    docs = spark.createDataFrame([(0, text), (1, text[:300])], "doc_id long, text string")
+    found = license_scan.scan_licenses(docs, (), (license_scan.Template("long", text, 0.9, 3),)).collect()
+    assert {x["doc_id"]: (x["labels"], x["score"]) for x in found} == {0: ("long", 1.0), 1: ("", 0.0)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     trusted = spark.createDataFrame([], "doc_id long")
