@@ -37,15 +37,21 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """The document with the smallest id of each group of near copies.
 
     Documents without words are in no group and stay, and so do all without an
-    id. Of rows that share a kept id and are equal, one stays.
+    id. Of rows that share a kept id and are equal, one stays. Different texts
+    under one id are different documents; in one group, the one with the
+    smaller hash stays.
     """
-    groups = jaccard_join.near_groups(docs)
-    gone = stored(spark, groups.where("component_id <> doc_id").select(F.col("doc_id").alias("gone")).distinct(), "near-gone")
-    left = docs.join(modest(gone), F.col("doc_id") == F.col("gone"), "left_anti").select(COLUMNS)
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("again"))
+    key = F.struct("doc_id", F.xxhash64("text").alias("hash"))
+    groups = jaccard_join.near_groups(docs.select(F.when(F.col("doc_id").isNotNull(), key).alias("doc_id"), "text"))
+    named = [F.col("doc_id.doc_id").alias("id"), F.col("doc_id.hash").alias("hash")]
+    same = (F.col("doc_id") == F.col("id")) & (F.xxhash64("text") == F.col("hash"))
+    groups = stored(spark, groups, "near-groups")
+    gone = stored(spark, groups.where("component_id <> doc_id").select(named).distinct(), "near-gone")
+    left = docs.join(modest(gone), same, "left_anti").select(COLUMNS)
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select(named)
     again = modest(stored(spark, repeated, "near-again"))
-    return left.join(again, F.col("doc_id") == F.col("again"), "left_anti").unionByName(
-        left.join(again, F.col("doc_id") == F.col("again"), "left_semi").dropDuplicates(["doc_id", "text"]))
+    return left.join(again, same, "left_anti").unionByName(
+        left.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -131,6 +131,15 @@ def test_prefixes_of_linked_sets_share_what_is_promised():
             assert len(first[0] & first[1]) > jaccard_join.least(len(s)) // 10
 
 
+def test_another_text_under_the_id_of_a_copy_stays(spark):
+    r = random.Random(6)
+    first, other, third = (sentence(r, 60) for _ in range(3))
+    rows = [(1, first), (2, first), (2, other), (3, third), (3, third), (3, f"{third} more"), (None, first)]
+    docs = spark.createDataFrame([(i, t, "en", "made up", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = [(x["doc_id"], x["text"]) for x in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()]
+    assert len(kept) == 4 and {(1, first), (2, other), (None, first)} < set(kept) and [i for i, _ in kept].count(3) == 1
+
+
 # ---- Packing -----------------------------------------------------------------
 
 @pytest.fixture(scope="module")
