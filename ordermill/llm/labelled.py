@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 
 class Sample(NamedTuple):
-    """How many labelled documents to learn from, and how many characters of each.
-
-    The bound keeps training on one machine; scoring always reads whole texts.
-    """
+    """How many labelled documents to learn from. The bound keeps training on one machine."""
 
     rows: int = 8000
-    chars: int = 20_000
 
 
 def fold(folds: int) -> Column:
@@ -23,9 +22,10 @@ def fold(folds: int) -> Column:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int,
-                   sample: Sample = Sample()) -> list[tuple[str, int]]:
-    """Up to ``sample.rows`` pairs of text and 0/1 ``label``, none from the fold ``held_out``.
+                   digest: Callable[[bytes], bytes], sample: Sample = Sample()) -> list[tuple[bytes, int]]:
+    """Up to ``sample.rows`` pairs of a text's ``digest`` and 0/1 ``label``, none from the fold ``held_out``.
 
+    Tasks make the digests from whole texts, so only what is learnt from is collected.
     Which rows are taken depends on their ids alone. Rows without a label or id,
     and documents without a text, are left out; an id labelled twice counts once.
     """
@@ -35,9 +35,17 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, folds: int, h
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample.rows)
         .select(F.col("doc_id").alias("_id"), "_label")
     )
-    rows = (
-        docs.select("doc_id", F.substring("text", 1, sample.chars).alias("text")).where("text is not null")
+    texts = (
+        docs.select("doc_id", F.col("text").cast("binary").alias("text")).where("text is not null")
         .join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
-        .select("doc_id", "text", "_label").dropDuplicates(["doc_id"])
+        .select("doc_id", "_label", "text")
     )
-    return [(r["text"], r["_label"]) for r in sorted(rows.collect(), key=lambda r: r["doc_id"])]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = pa.array(map(digest, batch.column(2).to_pylist()), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), digests], ["doc_id", "_label", "digest"])
+
+    rows = texts.mapInArrow(read, StructType([*texts.schema.fields[:2], StructField("digest", BinaryType())]))
+    found = rows.dropDuplicates(["doc_id"]).collect()
+    return [(bytes(r["digest"]), r["_label"]) for r in sorted(found, key=lambda r: r["doc_id"])]

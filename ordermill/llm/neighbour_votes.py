@@ -12,9 +12,10 @@ right after its equal, since those tell prose from debris.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -62,32 +63,47 @@ def term_counts(text: bytes, terms: dict[bytes, int] | None = None) -> Counter:
     return counts
 
 
-def project(texts: list[bytes], terms: dict[bytes, int], weights: np.ndarray) -> np.ndarray:
-    """Unit vectors of ``texts``: each term's weight vector times the share of the text it makes up, root-scaled."""
-    out = np.zeros((len(texts), weights.shape[1]), np.float32)
-    for i, text in enumerate(texts):
-        counts = term_counts(text, terms)
+def packed_counts(text: bytes) -> bytes:
+    """The counts of a text's terms in one value: all that the space is learnt from."""
+    return pickle.dumps(dict(term_counts(text)))
+
+
+def numbered_counts(packed: bytes, terms: dict[bytes, int]) -> Counter:
+    """What ``term_counts`` gives with ``terms`` for the text of ``packed``."""
+    counts, other = Counter(), terms[_OTHER]
+    for term, n in pickle.loads(packed).items():
+        counts[terms.get(term, other)] += n
+    return counts
+
+
+def project(texts: Iterable[Counter], size: int, weights: np.ndarray) -> np.ndarray:
+    """Unit vectors of ``size`` texts, given by their counts of numbered terms.
+
+    Each term's weight vector counts by the share of the text it makes up, root-scaled.
+    """
+    out = np.zeros((size, weights.shape[1]), np.float32)
+    for i, counts in enumerate(texts):
         ids = np.fromiter(counts.keys(), np.int64, len(counts))
         n = np.fromiter(counts.values(), np.float32, len(counts))
         out[i] = np.sqrt(n / n.sum()) @ weights[ids]
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
-def learn_space(examples: list[tuple[str, int]], size: int = 32, neighbours: int = 25,
+def learn_space(examples: list[tuple[bytes, int]], size: int = 32, neighbours: int = 25,
                 most_terms: int = 8000, seed: int = 7) -> Space:
-    """The space of ``examples`` (text, 0/1 label), of ``size`` dimensions.
+    """The space of ``examples`` (a text's ``packed_counts``, 0/1 label), of ``size`` dimensions.
 
     The ``most_terms`` terms in most documents are kept, all others share one.
     """
-    texts = [t.encode() for t, _ in examples]
-    spread = Counter(k for t in texts for k in term_counts(t))
+    texts = [t for t, _ in examples]
+    spread = Counter(k for t in texts for k in pickle.loads(t))
     always = (_REPEAT, _CAPITAL, _OTHER, _EMPTY)
     common = sorted((k for k, n in spread.items() if n > 1 and k not in always), key=lambda k: (-spread[k], k))
     terms = {k: i for i, k in enumerate([*always, *common[:most_terms]])}
     idf = np.log((len(texts) + 1) / (np.array([spread[k] for k in terms]) + 1)).astype(np.float32) + 1
     rows = np.zeros((len(texts), len(terms)), np.float32)
     for i, text in enumerate(texts):
-        counts = term_counts(text, terms)
+        counts = numbered_counts(text, terms)
         n = np.fromiter(counts.values(), np.float32, len(counts))
         ids = np.fromiter(counts.keys(), np.int64, len(counts))
         rows[i, ids] = np.sqrt(n / n.sum()) * idf[ids]
@@ -98,7 +114,8 @@ def learn_space(examples: list[tuple[str, int]], size: int = 32, neighbours: int
         base = np.linalg.qr(rows.T @ (rows @ base))[0] if len(texts) else base
     leading = np.linalg.svd(rows @ base, full_matrices=False)[2][:size] if len(texts) else np.eye(size, size + 8)
     weights = (idf[:, None] * (base @ leading.T)).astype(np.float32)
-    return Space(terms, weights, project(texts, terms, weights), np.array([y for _, y in examples], np.float32), neighbours)
+    vectors = project((numbered_counts(t, terms) for t in texts), len(texts), weights)
+    return Space(terms, weights, vectors, np.array([y for _, y in examples], np.float32), neighbours)
 
 
 def votes(space: Space, texts: list[bytes]) -> np.ndarray:
@@ -107,7 +124,8 @@ def votes(space: Space, texts: list[bytes]) -> np.ndarray:
         return np.full(len(texts), 0.5)
     out, k = np.empty(len(texts)), min(space.neighbours, len(space.labels))
     for at in range(0, len(texts), BLOCK):
-        cosine = project(texts[at:at + BLOCK], space.terms, space.weights) @ space.vectors.T
+        block = texts[at:at + BLOCK]
+        cosine = project((term_counts(t, space.terms) for t in block), len(block), space.weights) @ space.vectors.T
         near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
         weight = np.maximum(np.take_along_axis(cosine, near, 1), 1e-6).astype(np.float64) ** 2
         out[at:at + BLOCK] = (weight * space.labels[near]).sum(1) / weight.sum(1)
@@ -126,7 +144,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: Sample = Sample(40
     ``doc_id`` gives a null ``held_out``. Without labelled texts all score 0.5.
     """
     space = docs.sparkSession.sparkContext.broadcast(
-        learn_space(labelled_texts(docs, labels, "quality", FOLDS, HELD_OUT, sample)))
+        learn_space(labelled_texts(docs, labels, "quality", FOLDS, HELD_OUT, packed_counts, sample)))
     kept = docs.drop("held_out", "score", "predicted")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

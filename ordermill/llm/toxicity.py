@@ -60,6 +60,11 @@ def words_of(text: bytes) -> set[bytes]:
     return set(_WORDS.findall(text.lower()))
 
 
+def distinct_words(text: bytes) -> bytes:
+    """A text with the words of ``text``, each once: all that the classifier learns from."""
+    return b" ".join(sorted(words_of(text)))
+
+
 def swapped(words: set[bytes]) -> set[bytes] | None:
     """``words`` with each group's name replaced by the next one; None if it names no group."""
     turn = {a.encode(): b.encode() for g in IDENTITIES for a, b in zip(g, g[1:] + g[:1])}
@@ -155,7 +160,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: Sample = Sample()
     A null text counts as empty and scores like a text without telling words. A
     null ``doc_id`` gives a null ``held_out``. Without labelled texts all score 0.5.
     """
-    model = docs.sparkSession.sparkContext.broadcast(learn(labelled_texts(docs, labels, "toxic", FOLDS, HELD_OUT, sample)))
+    examples = labelled_texts(docs, labels, "toxic", FOLDS, HELD_OUT, distinct_words, sample)
+    model = docs.sparkSession.sparkContext.broadcast(learn([(t.decode(errors="replace"), y) for t, y in examples]))
     kept = docs.drop("held_out", "score", "predicted")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -225,6 +225,17 @@ def test_classifiers_on_odd_rows(spark, score):
         assert len(rows) == 8 and all(0 <= r["score"] <= 1 and r["spans"] == 1 for r in rows)
 
 
+@pytest.mark.parametrize("score,label", [(toxicity.score_toxicity, "toxic"), (neighbour_votes.score_quality, "quality")])
+def test_classifiers_learn_from_the_ends_of_long_texts(spark, score, label):
+    """Made-up documents that differ only after 30,000 characters."""
+    r = random.Random(11)
+    docs = [(i, f"{'plain ' * 5000}{'awful idiot ' * 2000 * (i % 2)}{sentence(r, 5)}", "x", 1) for i in range(160)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(160)], f"doc_id long, {label} int")
+    found = score(spark.createDataFrame(docs, DOCS), labels).select("doc_id", "score").collect()
+    low, high = ([x["score"] for x in found if x["doc_id"] % 2 == k] for k in (0, 1))
+    assert max(low) < 0.3 and min(high) > 0.7
+
+
 def test_toxicity_learns_from_eight_thousand_labels(spark, monkeypatch):
     """Made-up documents, of which over 8,000 may be learnt from."""
     seen, learn = [], toxicity.learn
