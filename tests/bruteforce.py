@@ -29,7 +29,7 @@ def to_qty(s):
         number = int(s) if s is not None and s.strip().isascii() else None
     except ValueError:
         return None
-    return number if number is not None and number.bit_length() < 64 else None
+    return number if number is not None and -2**63 <= number < 2**63 else None
 
 
 def to_amount(s):
@@ -44,15 +44,20 @@ def _number(part: str, most: int) -> int | None:
     return int(part) if part.isascii() and part.isdigit() and len(part) <= most else None
 
 
+def _day(part: str) -> int | None:
+    """A day's number; its first digit may be a space."""
+    return _number(part[1:], 1) if part.startswith(" ") else _number(part, 2)
+
+
 def period(text: str):
     """Year and month of month-day-yy, year-month-day or day/month/year; a pair of None otherwise."""
     dashed, slashed = text.split("-"), text.split("/")
     if len(slashed) == 3 and len(slashed[2]) == 4:
-        day, month, year = (_number(p, n) for p, n in zip(slashed, (2, 2, 4)))
+        day, month, year = _day(slashed[0]), _number(slashed[1], 2), _number(slashed[2], 4)
     elif len(dashed) == 3 and len(dashed[0]) == 4:
-        year, month, day = (_number(p, n) for p, n in zip(dashed, (4, 2, 2)))
+        year, month, day = _number(dashed[0], 4), _number(dashed[1], 2), _day(dashed[2])
     elif len(dashed) == 3 and len(dashed[2]) == 2:
-        month, day, short = (_number(p, 2) for p in dashed)
+        month, day, short = _number(dashed[0], 2), _day(dashed[1]), _number(dashed[2], 2)
         year = None if short is None else short + (1900 if short > 68 else 2000)
     else:
         return None, None
