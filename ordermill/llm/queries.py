@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ordermill.llm import (
-    decontaminate, jaccard_join, license_scan, neighbour_votes, packing, personal_data, sharding, target_ratio,
-    toxicity, warc,
+    byte_pairs, decontaminate, jaccard_join, license_scan, neighbour_votes, packing, personal_data, sharding,
+    target_ratio, toxicity, warc,
 )
 from ordermill.plans.workspace import run_folder
 
@@ -81,3 +81,16 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return jaccard_join.near_groups(_table(spark, folder, "documents"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's token ids with the vocabulary ``byte_bpe_50k.json``, and the text they give back, as digests.
+
+    The environment variable TOKENIZER_DIR names the folder that holds it.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = byte_pairs.encode_texts(_table(spark, folder, "documents"), vocabulary)
+    return byte_pairs.decode_ids(encoded, vocabulary).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
