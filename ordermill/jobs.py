@@ -12,20 +12,22 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ordermill.functions import order_date_parts, strip_text, title_case
 from ordermill.functions import has_promotion, is_b2b, is_express
 from ordermill.operators import summary as S
+from ordermill.operators.dedup import latest_per_key
 from ordermill.operators.parse import cast_measures, split_fields
-from ordermill.operators.sequence import running_index
 from ordermill.plans.load import FeedLoad, latest_detail
-from ordermill.sources.feed import ARRIVAL_ORDER, read_feed
+from ordermill.sources.feed import ARRIVAL_ORDER, read_feed, with_arrival
 from ordermill.operators import quality as Q
 from ordermill.operators import versions as V
 from ordermill.operators import merge as M
 from ordermill.operators import approx as A
+from ordermill.operators import timeline as T
 from ordermill.operators.enrich import valid_orders
 from ordermill.sources.feed import first_lines, read_table
+from ordermill.plans import corrections as C
 from ordermill.plans import refresh as R
 from ordermill.plans import sinks as K
-from ordermill.plans.workspace import run_folder
-from ordermill.schemas import DETAIL_SCHEMA, SUMMARY_COLUMNS
+from ordermill.plans.workspace import run_folder, written
+from ordermill.schemas import DETAIL_COLUMNS, DETAIL_SCHEMA, SUMMARY_COLUMNS
 
 
 def load(spark: SparkSession, folder: str) -> FeedLoad:
@@ -33,24 +35,12 @@ def load(spark: SparkSession, folder: str) -> FeedLoad:
     return FeedLoad(lines, files)
 
 
-def with_arrival(df: DataFrame) -> DataFrame:
-    """Add ``arrival``, the 1-based rank of each data line in arrival order."""
-    return running_index(df, ARRIVAL_ORDER, index_col="arrival")
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as the table ``name`` of a new run folder and read back."""
-    path = f"{run_folder(df.sparkSession, name)}/{name}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 # -- parsing stages ---------------------------------------------------------
 
 def scan_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Data lines in arrival order, header line of every file dropped."""
-    data = load(spark, folder).data
-    return with_arrival(data).select("line_id", "file_id", "line_no", "text", "arrival")
+    fl = load(spark, folder)
+    return with_arrival(fl.data, fl.lines, fl.files).select("line_id", "file_id", "line_no", "text", "arrival")
 
 
 def split_order_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,9 +58,7 @@ def cast_measures_job(spark: SparkSession, folder: str) -> DataFrame:
 def typed_order_records(spark: SparkSession, folder: str) -> DataFrame:
     """Data lines that parse into order records, with their arrival rank."""
     fl = load(spark, folder)
-    # Arrival ranks all data lines, rejects included, before the typed ones are kept.
-    typed = with_arrival(fl.parsed).where("is_typed")
-    return typed.select(
+    return with_arrival(fl.typed, fl.lines, fl.files).select(
         "line_id", "arrival", "order_id", "order_date", "status", "category", "qty", "amount",
         "promotion_ids", "is_b2b", "ship_service_level",
     )
@@ -84,8 +72,7 @@ def parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def filter_valid_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Valid order versions (positive qty and amount) with all derived columns."""
     fl = load(spark, folder)
-    valid = valid_orders(with_arrival(fl.parsed).where("is_typed"))
-    return valid.select(
+    return with_arrival(fl.valid, fl.lines, fl.files).select(
         "line_id", "arrival", "order_id", "order_date", "status", "category", "qty", "amount",
         "promotion_ids", "is_b2b", "ship_service_level", "revenue", "has_promotion",
         "is_express", "order_year", "order_month",
@@ -136,7 +123,7 @@ def dedup_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_staging(spark: SparkSession, folder: str) -> DataFrame:
     """The detail table: latest valid version of every order, enriched. Malformed lines go to the quarantine."""
-    fl = load(spark, folder)
+    fl = load(spark, folder).parsed_once()
     written(fl.rejects, "quarantine")
     return fl.staging
 
@@ -178,13 +165,27 @@ def promotion_code_counts(spark: SparkSession, folder: str) -> DataFrame:
     return S.promotion_code_counts(load(spark, folder).staging)
 
 
+def orders_summary_by_exporter(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly orders, units and revenue per sending system."""
+    fl = load(spark, folder)
+    latest = latest_per_key(fl.valid.select("order_id", *ARRIVAL_ORDER, "order_year", "order_month", "qty", "revenue"))
+    return S.summary_by_exporter(latest, fl.files)
+
+
+def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose unit price is ten times their category's median, or a tenth of it."""
+    columns = ("order_id", "category", "order_year", "order_month", "amount", "revenue")
+    latest = latest_per_key(load(spark, folder).valid.select(*ARRIVAL_ORDER, *columns)).select(*columns)
+    return S.price_outliers(written(latest, "prices"))
+
+
 # -- audits of a load -------------------------------------------------------------
 
 
 def load_funnel_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every landed file at each stage of the load."""
-    fl = load(spark, folder)
-    return Q.load_funnel_by_file(fl.stages, fl.lines, fl.files)
+    fl = load(spark, folder).parsed_once()
+    return Q.load_funnel_by_file(fl.stage_counts, fl.lines, fl.files)
 
 
 def reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,8 +195,14 @@ def reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """One-row balance of a full load."""
+    fl = load(spark, folder).parsed_once()
+    return Q.load_reconciliation(fl.stage_counts, fl.summary)
+
+
+def quarantine_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines per sending system, landing week and reason, with their share of all lines."""
     fl = load(spark, folder)
-    return Q.load_reconciliation(fl.stages, fl.summary)
+    return Q.quarantine_trend(fl.parsed, fl.files)
 
 
 def order_date_formats(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,6 +265,33 @@ def superseded_versions(spark: SparkSession, folder: str) -> DataFrame:
     return V.superseded_versions(load(spark, folder).valid)
 
 
+def resend_reversions(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that a re-sent file set back to an old version."""
+    fl = load(spark, folder)
+    return V.resend_reversions(fl.valid, Q.resent_files(fl.lines, fl.files))
+
+
+def cancelled_orders_still_counted(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose newest line says cancelled while the detail counts an earlier version."""
+    return V.cancelled_still_counted(load(spark, folder).typed)
+
+
+def status_dwell_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long orders stay in each status, and how many are in it now."""
+    return T.status_dwell_times(load(spark, folder).valid)
+
+
+def staging_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every past state of each order with the time it held, written as a table."""
+    return written(T.staging_history(load(spark, folder).valid), "staging_history")
+
+
+def summary_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order month's orders and revenue as they stood at every month's end."""
+    fl = load(spark, folder)
+    return T.summary_restatements(fl.valid, fl.files)
+
+
 def late_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Valid lines behind the watermark of earlier-arriving files."""
     return V.late_order_lines(load(spark, folder).valid)
@@ -266,19 +300,12 @@ def late_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 # -- the existing detail table and merges ---------------------------------------------
 
 def _merge_source(fl: FeedLoad) -> DataFrame:
-    from ordermill.operators.dedup import latest_per_key
-    from ordermill.plans.load import to_detail
-
-    win = latest_detail(fl.valid)
-    return to_detail(win, fl.ingestion_ts).join(
-        win.select("order_id", "landed_at"), "order_id"
-    )
+    """Detail rows of the feed's latest versions, with the landing time of each."""
+    return latest_detail(fl.valid).withColumn("ingestion_ts", fl.ingestion_ts).select(*DETAIL_COLUMNS, "landed_at")
 
 
 def summary_of_staging_table(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly category summary of the stored detail table."""
-    from ordermill.schemas import SUMMARY_COLUMNS
-
     return S.summarize(read_table(spark, folder, "staging_orders")).select(*SUMMARY_COLUMNS)
 
 
@@ -304,6 +331,32 @@ def staging_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
     return M.consistency_check(read_table(spark, folder, "staging_orders"))
 
 
+def staging_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored detail table with its derived columns recomputed, written with its new summary."""
+    detail = written(M.repair_detail(read_table(spark, folder, "staging_orders")), "orders_staging")
+    written(S.summarize(detail).select(*SUMMARY_COLUMNS), "orders_summary")
+    return detail
+
+
+# -- corrections of a finished load -----------------------------------------------------
+
+
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The detail after loading the quarantined lines whose quantity can be repaired."""
+    fl, out = load(spark, folder), run_folder(spark, "quarantine_replay")
+    C.finish_load(fl, f"{out}/finished")
+    C.replay_quarantine(fl.lines, fl.files, f"{out}/finished", f"{out}/corrected")
+    return C.read_load(spark, f"{out}/corrected")["orders_staging"]
+
+
+def retract_files(spark: SparkSession, folder: str, exporter: str = "manual-upload") -> DataFrame:
+    """The detail without the files that ``exporter`` sent."""
+    fl, out = load(spark, folder), run_folder(spark, "retract_files")
+    C.finish_load(fl, f"{out}/finished")
+    C.retract_files(fl.lines, fl.files, fl.files.where(F.col("exporter") == exporter).select("file_id"), f"{out}/finished", f"{out}/corrected")
+    return C.read_load(spark, f"{out}/corrected")["orders_staging"]
+
+
 # -- approximate reports --------------------------------------------------------------
 
 def approx_distinct_orders_monthly(spark: SparkSession, folder: str) -> DataFrame:

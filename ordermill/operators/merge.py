@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from ordermill.functions import has_promotion, is_express, line_revenue, order_date_parts, title_case
+from ordermill.functions import has_promotion, is_express, line_revenue, order_date_parts, strip_text, title_case
+from ordermill.operators.enrich import is_valid
 from ordermill.schemas import DETAIL_COLUMNS
 
 _CONTENT = [c for c in DETAIL_COLUMNS if c not in ("order_id", "ingestion_ts")]
@@ -58,6 +59,20 @@ def change_set(target: DataFrame, source: DataFrame) -> DataFrame:
     )
 
 
+def repair_detail(detail: DataFrame) -> DataFrame:
+    """``detail`` with all derived columns recomputed from their sources; rows without positive quantity and price go."""
+    period = order_date_parts(F.col("order_date"))
+    return detail.where(is_valid()).withColumns({
+        "status": title_case(strip_text(F.col("status"))),
+        "category": title_case(strip_text(F.col("category"))),
+        "revenue": line_revenue(F.col("qty"), F.col("amount")),
+        "has_promotion": has_promotion(F.col("promotion_ids")),
+        "is_express": is_express(F.col("ship_service_level")),
+        "order_year": period.year,
+        "order_month": period.month,
+    }).select(*DETAIL_COLUMNS)
+
+
 def consistency_check(detail: DataFrame) -> DataFrame:
     """Rows whose derived columns disagree with their own source columns, one row per failed rule."""
     p = order_date_parts(F.col("order_date"))

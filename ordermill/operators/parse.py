@@ -19,6 +19,8 @@ FIELD_NAMES = (
     "promotion_ids", "is_b2b", "ship_service_level",
 )
 REQUIRED_FIELDS = 6
+#: Characters of a malformed line that the quarantine shows.
+PREFIX = 80
 OPTIONAL_DEFAULTS = {"promotion_ids": "", "is_b2b": "False", "ship_service_level": ""}
 
 
@@ -98,12 +100,28 @@ def typed_records(parsed: DataFrame) -> DataFrame:
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
-    """Quarantine rows: line_id, file_id, line_no, reason, line_prefix (80 characters)."""
+    """Quarantine rows: line_id, file_id, line_no, reason, line_prefix."""
     return parsed.where(~F.col("is_typed")).select(
-        "line_id", "file_id", "line_no", "reason", F.substring("text", 1, 80).alias("line_prefix")
+        "line_id", "file_id", "line_no", "reason", F.substring("text", 1, PREFIX).alias("line_prefix")
     )
 
 
+def repair_quantities(parsed: DataFrame) -> DataFrame:
+    """``parsed`` with a quantity also for lines rejected only because it is a whole number in decimal form.
+
+    '2.0' becomes 2 and '1e1' becomes 10. Numbers from 2**53 on, whose neighbours
+    a double cannot tell apart, stay rejected.
+    """
+    number = parse_amount(F.col("f5"))
+    whole = (F.col("reason") == "bad_qty") & F.col("amount").isNotNull() & (F.abs(number) < 2.0**53) & (number == F.floor(number))
+    repaired = F.coalesce(whole, F.lit(False))
+    return parsed.withColumns({
+        "qty": F.when(repaired, number.cast("bigint")).otherwise(F.col("qty")),
+        "is_typed": F.col("is_typed") | repaired,
+        "reason": F.when(~repaired, F.col("reason")),
+    })
+
+
 # A whole record of such fields; a line that does not match has an unclosed
 # quote or text after a closing quote, and its fields are not trusted.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'

@@ -24,24 +24,15 @@ def utc_date(ts):
     return F.date_from_unix_date(_micros_floor(ts, 86_400_000_000).cast("int"))
 
 
-def load_funnel_by_file(stages: DataFrame, lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Per landed file: lines, header, rejected, filtered, superseded and kept."""
-    per_stage = stages.groupBy("file_id").agg(
-        *[F.count_if(F.col("stage") == s).alias(s) for s in ("rejected", "filtered", "superseded", "kept")]
-    )
+def load_funnel_by_file(counts: DataFrame, lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per landed file: lines, header, rejected, filtered, superseded and kept. ``counts`` has the last four by file."""
+    stages = ("rejected", "filtered", "superseded", "kept")
     per_file = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
     out = (
-        files.select("file_id")
-        .join(per_file, "file_id", "left")
-        .join(per_stage, "file_id", "left")
-        .na.fill(0, ["lines", "rejected", "filtered", "superseded", "kept"])
-    )
-    return out.select(
-        "file_id",
-        F.col("lines").cast("bigint").alias("lines"),
-        F.when(F.col("lines") > 0, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("headers"),
-        *[F.col(s).cast("bigint").alias(s) for s in ("rejected", "filtered", "superseded", "kept")],
+        files.select("file_id").join(per_file, "file_id", "left")
+        .join(counts.select("file_id", *stages), "file_id", "left").na.fill(0, ["lines", *stages])
     )
+    return out.select("file_id", "lines", F.when(F.col("lines") > 0, 1).otherwise(0).cast("bigint").alias("headers"), *stages)
 
 
 def reject_reasons(rejects: DataFrame) -> DataFrame:
@@ -53,21 +44,13 @@ def reject_reasons(rejects: DataFrame) -> DataFrame:
     )
 
 
-def load_reconciliation(stages: DataFrame, summary: DataFrame) -> DataFrame:
-    """One row balancing stage counts against the detail and summary totals."""
-    kept = F.col("stage") == "kept"
-    counts = stages.agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count_if(F.col("stage") == "rejected").alias("rejected"),
-        F.count_if(F.col("stage") == "filtered").alias("filtered"),
-        F.count_if(F.col("stage") == "superseded").alias("superseded"),
-        F.count_if(kept).alias("detail_rows"),
-        F.coalesce(F.sum(F.when(kept, F.col("qty"))), F.lit(0)).cast("bigint").alias("total_units"),
-    )
-    totals = summary.agg(
-        F.count(F.lit(1)).alias("summary_rows"),
-        F.coalesce(F.sum("total_orders"), F.lit(0)).cast("bigint").alias("summary_orders"),
-    )
+def load_reconciliation(per_file: DataFrame, summary: DataFrame) -> DataFrame:
+    """One row balancing the stage counts of all files against the summary's totals."""
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    counts = per_file.agg(
+        *[total(c).alias(c) for c in ("data_lines", "rejected", "filtered", "superseded")],
+        total("kept").alias("detail_rows"), total("units").alias("total_units"))
+    totals = summary.agg(F.count(F.lit(1)).alias("summary_rows"), total("total_orders").alias("summary_orders"))
     # Both sides are single-row aggregates, so pairing them is one row.
     row = counts.crossJoin(totals)
     balanced = (
@@ -79,6 +62,23 @@ def load_reconciliation(stages: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_trend(parsed: DataFrame, files: DataFrame) -> DataFrame:
+    """Rejected lines per exporter, landing week (UTC, from Monday) and reason, with their share of all data lines.
+
+    Both reasons have a row for every week in which the exporter sent data lines,
+    also when nothing was rejected. Lines are counted per file before the join.
+    """
+    reasons = ("bad_qty", "bad_amount")
+    per_file = parsed.groupBy("file_id", "landed_at").agg(
+        F.count(F.lit(1)).alias("lines"), *[F.count_if(F.col("reason") == r).alias(r) for r in reasons])
+    per_week = per_file.join(files.select("file_id", "exporter"), "file_id").groupBy(
+        "exporter", F.trunc(utc_date(F.col("landed_at")), "week").alias("week_start")).agg(
+        F.sum("lines").alias("data_lines"), *[F.sum(r).alias(r) for r in reasons])
+    each = F.explode(F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("rejects")) for r in reasons]))
+    return per_week.select("exporter", "week_start", "data_lines", each.alias("r")).select(
+        "exporter", "week_start", "r.reason", "data_lines", "r.rejects", (F.col("r.rejects") / F.col("data_lines")).alias("share"))
+
+
 def order_date_formats(typed: DataFrame) -> DataFrame:
     """Typed lines per file and accepted date format ('none' when no format fits)."""
     fmt = order_date_parts(F.col("order_date")).getField("format")

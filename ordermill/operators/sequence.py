@@ -117,13 +117,22 @@ def running_max_before(
     """Add the maximum of ``value_col`` over all rows strictly earlier in
     ``order_cols`` order (null when there is none). ``order_cols`` must be a
     total order."""
+    return _running_before(df, order_cols, value_col, out_col, F.max, F.greatest, num_partitions)
+
+
+def running_sum_before(df: DataFrame, order_cols: Sequence[str], value_col: str, out_col: str) -> DataFrame:
+    """Add the sum of ``value_col`` over all rows strictly earlier in ``order_cols`` order, 0 for the first."""
+    zero = F.lit(0)
+    return _running_before(df, order_cols, value_col, out_col, F.sum, lambda a, b: F.coalesce(a, zero) + F.coalesce(b, zero), None)
+
+
+def _running_before(df, order_cols, value_col, out_col, total, together, num_partitions) -> DataFrame:
     n = _partitions(df, num_partitions)
     ranged = df.repartitionByRange(n, *order_cols).withColumn("_pid", F.spark_partition_id())
     part = Window.partitionBy("_pid").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local_max", F.max(value_col).over(part)).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = local.groupBy("_pid").agg(F.max(value_col).alias("_pmax"))
+    local = ranged.withColumn("_local", total(value_col).over(part)).persist(StorageLevel.MEMORY_AND_DISK)
+    stats = local.groupBy("_pid").agg(total(value_col).alias("_ptotal"))
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    carry = stats.select("_pid", F.max("_pmax").over(earlier).alias("_carry"))
+    carry = stats.select("_pid", total("_ptotal").over(earlier).alias("_carry"))
     out = local.join(F.broadcast(carry), "_pid")
-    out = out.withColumn(out_col, F.greatest(F.col("_local_max"), F.col("_carry")))
-    return out.drop("_pid", "_local_max", "_carry")
+    return out.withColumn(out_col, together(F.col("_local"), F.col("_carry"))).drop("_pid", "_local", "_carry")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ordermill.functions import exact_money_sum, round_half_even_2, strip_text, unit_sum
 
@@ -113,3 +113,36 @@ def promotion_code_counts(detail: DataFrame) -> DataFrame:
     return exploded.groupBy("code").agg(
         F.count(F.lit(1)).alias("orders"), exact_money_sum(F.col("revenue")).alias("revenue")
     )
+
+
+def is_finite(c: Column) -> Column:
+    return ~F.isnan(c) & (F.abs(c) != float("inf"))
+
+
+def summary_by_exporter(latest: DataFrame, files: DataFrame) -> DataFrame:
+    """Monthly orders, units and revenue per exporter of the file with each order's latest version.
+
+    Revenue is that of finite values; the others are counted in ``nonfinite_orders``.
+    """
+    revenue = F.col("revenue")
+    return latest.join(files.select("file_id", "exporter"), "file_id").groupBy("exporter", "order_year", "order_month").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        unit_sum(F.col("qty")).alias("total_units"),
+        exact_money_sum(F.when(is_finite(revenue), revenue)).alias("revenue"),
+        F.count_if(~is_finite(revenue)).alias("nonfinite_orders"),
+    )
+
+
+def price_outliers(detail: DataFrame, times: float = 10.0) -> DataFrame:
+    """Orders whose unit price is ``times`` their category's median or more, or that part of it or less, or not finite.
+
+    The median is exact. Equal prices are counted first, so a category costs
+    memory for its distinct prices, not for its orders.
+    """
+    amount = F.col("amount")
+    prices = detail.where(is_finite(amount)).groupBy("category", "amount").agg(F.count(F.lit(1)).alias("_n"))
+    usual = prices.groupBy("category").agg(F.percentile("amount", F.lit(0.5), F.col("_n")).alias("usual_price"))
+    ratio = F.when(is_finite(amount), amount / F.col("usual_price"))
+    return detail.join(usual, "category", "left").withColumn("ratio", ratio).where(
+        ~is_finite(amount) | (F.col("ratio") >= times) | (F.col("ratio") <= 1 / times)).select(
+        "order_id", "category", "order_year", "order_month", "amount", "revenue", "usual_price", "ratio")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
+from ordermill.functions import line_revenue, order_date_parts, title_case
 from ordermill.operators.dedup import mark_winners
+from ordermill.operators.enrich import is_valid
 from ordermill.operators.sequence import running_index, running_max_before
 from ordermill.sources.feed import ARRIVAL_ORDER
 
@@ -73,6 +75,45 @@ def superseded_versions(valid: DataFrame) -> DataFrame:
     )
 
 
+def _content() -> Column:
+    """An order version's values as one column; versions with equal ones are null-safe equal, NaN included."""
+    return F.struct(*VERSION_FIELDS)
+
+
+def resend_reversions(valid: DataFrame, resent: DataFrame) -> DataFrame:
+    """Orders whose latest version comes from a re-sent file and hides another, newer one.
+
+    ``resent`` has the ``file_id`` of each file that repeats an earlier one. One
+    aggregate finds each order's latest version with and without these files.
+    """
+    marked = valid.join(resent.select("file_id", F.lit(True).alias("_again")), "file_id", "left")
+    row = F.struct(*ARRIVAL_ORDER, "line_id", "_again", "revenue", _content().alias("content"))
+    both = marked.groupBy("order_id").agg(F.max(row).alias("now"), F.max(F.when(F.col("_again").isNull(), row)).alias("hidden"))
+    return both.where(F.col("now._again") & ~F.col("now.content").eqNullSafe(F.col("hidden.content"))).select(
+        "order_id", "now.line_id", "now.file_id", F.col("hidden.line_id").alias("hidden_line_id"),
+        F.col("now.content.status").alias("status"), F.col("hidden.content.status").alias("hidden_status"),
+        F.col("now.revenue").alias("revenue"), F.col("hidden.revenue").alias("hidden_revenue"))
+
+
+def cancelled_still_counted(typed: DataFrame) -> DataFrame:
+    """Orders that the detail counts although their newest typed line says cancelled.
+
+    A cancellation sent with zeros is filtered out before the latest version is
+    picked. One aggregate finds the newest line of all beside the newest valid
+    one; only the orders listed are enriched.
+    """
+    newest = F.struct(*ARRIVAL_ORDER, "line_id", "status")
+    kept = F.struct(*ARRIVAL_ORDER, "line_id", "status", "category", "qty", "amount", "order_date")
+    lines = typed.groupBy("order_id").agg(F.max(newest).alias("last"), F.max(F.when(is_valid(), kept)).alias("kept"))
+    listed = lines.where(F.col("kept").isNotNull() & (F.lower("last.status") == "cancelled"))
+    period = order_date_parts(F.col("kept.order_date"))
+    return listed.select(
+        "order_id", F.col("last.line_id").alias("cancel_line_id"), F.col("kept.line_id").alias("kept_line_id"),
+        title_case(F.col("kept.status")).alias("status"), title_case(F.col("kept.category")).alias("category"),
+        period.year.alias("order_year"), period.month.alias("order_month"),
+        line_revenue(F.col("kept.qty"), F.col("kept.amount")).alias("revenue"))
+
+
 def late_order_lines(valid: DataFrame, lag_months: int = 2) -> DataFrame:
     """Valid lines whose order month is behind the watermark of their file.
 

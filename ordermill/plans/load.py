@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ordermill.operators.dedup import latest_per_key, mark_winners, winners_report
+from ordermill.functions import unit_sum
+from ordermill.operators.dedup import latest_per_key, winners_report
 from ordermill.operators.enrich import is_valid, valid_orders
-from ordermill.operators.parse import parse_lines, rejects, typed_records
+from ordermill.operators.parse import FIELD_NAMES, PREFIX, parse_lines, rejects, typed_records
 from ordermill.operators.summary import summarize
+from ordermill.plans.workspace import written
 from ordermill.schemas import DETAIL_COLUMNS, SUMMARY_COLUMNS
 from ordermill.sources.feed import ARRIVAL_ORDER, data_lines
 
@@ -62,27 +63,31 @@ class FeedLoad:
     def summary(self) -> DataFrame:
         return summarize(self.staging).select(*SUMMARY_COLUMNS)
 
+    def parsed_once(self) -> "FeedLoad":
+        """This load with its parsed lines written to the work folder, for jobs that need several stages.
+
+        Of the raw text only what the quarantine shows of malformed lines is kept.
+        """
+        start = F.when(~F.col("is_typed"), F.substring("text", 1, PREFIX))
+        kept = [c for c in self.parsed.columns if c in (*ARRIVAL_ORDER, *FIELD_NAMES, "line_id", "n_fields", "is_typed", "reason")]
+        self.parsed = written(self.parsed.select(*kept, start.alias("text")), "parsed_lines")
+        return self
+
     @cached_property
-    def stages(self) -> DataFrame:
-        """Every data line with its stage: rejected, filtered, superseded or kept.
+    def stage_counts(self) -> DataFrame:
+        """Per file with data lines: ``data_lines``, ``rejected``, ``filtered``, ``superseded``, ``kept`` and the kept ``units``.
 
-        The stage needs the parse twice (once to find winners, once for every
-        line), so a narrow projection of the parsed lines (no raw text) is
-        kept with MEMORY_AND_DISK and both branches read it.
+        Kept lines are counted from the winners and superseded ones are the other
+        valid lines, so no line is joined to its winner.
         """
-        p = self.parsed.select(
-            "line_id", "file_id", "line_no", "landed_at", "order_id", "qty", "amount", "is_typed", "reason"
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        valid = p.where(F.col("is_typed") & is_valid())
-        marked = mark_winners(valid.select("line_id", "order_id", "file_id", "line_no", "landed_at"))
-        flags = marked.select("line_id", "is_winner")
-        return p.join(flags, "line_id", "left").withColumn(
-            "stage",
-            F.when(~F.col("is_typed"), F.lit("rejected"))
-            .when(F.col("is_winner").isNull(), F.lit("filtered"))
-            .when(F.col("is_winner"), F.lit("kept"))
-            .otherwise(F.lit("superseded")),
-        )
+        valid = F.col("is_typed") & is_valid()
+        per_file = self.parsed.groupBy("file_id").agg(
+            F.count(F.lit(1)).alias("data_lines"), F.count_if(~F.col("is_typed")).alias("rejected"), F.count_if(valid).alias("valid"))
+        winners = latest_per_key(self.parsed.where(valid).select("order_id", "qty", *ARRIVAL_ORDER))
+        kept = winners.groupBy("file_id").agg(F.count(F.lit(1)).alias("kept"), unit_sum(F.col("qty")).alias("units"))
+        return per_file.join(kept, "file_id", "left").na.fill(0, ["kept", "units"]).select(
+            "file_id", "data_lines", "rejected", (F.col("data_lines") - F.col("rejected") - F.col("valid")).alias("filtered"),
+            (F.col("valid") - F.col("kept")).alias("superseded"), "kept", "units")
 
 
 def latest_detail(valid: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ its 1-based number within its file.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ordermill.operators.sequence import running_index
@@ -63,3 +65,18 @@ def read_landed_files(
     )
     files = manifest.select("file_id", F.col("uri").alias("path"), "landed_at")
     return lines, files
+
+
+def read_csv_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """(lines, files) tables of the CSV files that ``path`` names: a file, a folder or a pattern.
+
+    Files arrive in the order of their paths, so names should start with a date or
+    number that sorts. All count as landed when they are read. Files are listed
+    without opening them; names that start with _ or . are passed over.
+    """
+    listed = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        .select(F.col("_metadata.file_path").alias("uri"))
+    )
+    manifest = running_index(listed, ["uri"], index_col="file_id").withColumn("landed_at", F.lit(datetime.now(timezone.utc)))
+    return read_landed_files(spark, manifest, root=path)

@@ -88,7 +88,7 @@ def test_edge_cases(spark):
     assert summary[("Books", None, None)] == (2, 3, 27.0)
     assert summary[("T-Shirt", 2022, 4)] == (1, 1, 2.67)
     assert math.isnan(summary[("Odd", 2024, 3)][2])
-    stages = {r.stage: r.n for r in fl.stages.groupBy("stage").count().withColumnRenamed("count", "n").collect()}
+    stages = {s: sum(r[s] for r in fl.stage_counts.collect()) for s in ("rejected", "filtered", "superseded", "kept")}
     assert stages == {"rejected": 5, "filtered": 3, "superseded": 2, "kept": 11}
 
 
