@@ -41,24 +41,37 @@ def byte_signs() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+def _token_bytes(data: dict) -> list[bytes]:
+    """The bytes of each token of a vocabulary file, by id."""
+    signs, named = byte_signs(), {t["id"]: t["content"].encode() for t in data["added_tokens"]}
+    named |= {i: bytes(map(signs.__getitem__, token)) for token, i in data["model"]["vocab"].items() if i not in named}
+    return [named.get(i, b"") for i in range(max(named) + 1)]
+
+
+@lru_cache(maxsize=1)
+def token_bytes(path: str) -> list[bytes]:
+    """The bytes of each token in ``path``, by id: all that decoding needs."""
+    with open(path, encoding="utf-8") as file:
+        return _token_bytes(json.load(file))
+
+
+def text_of(ids: list[int], table: list[bytes]) -> str:
+    """The text of ``ids``; bytes that are no UTF-8 become U+FFFD."""
+    return b"".join(map(table.__getitem__, ids)).decode(errors="replace")
+
+
 class Vocabulary:
     """The tokens of a vocabulary file, a byte-level BPE model for ``tokenizers``, and how they were merged."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             data = json.load(file)
-        signs, ids = byte_signs(), data["model"]["vocab"]
+        ids = data["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self._special = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
-        size = max([*ids.values(), *self.special.values()]) + 1
-        self.bytes = [b""] * size
-        for token, i in ids.items():
-            self.bytes[i] = bytes(map(signs.__getitem__, token))
-        for token, i in self.special.items():
-            self.bytes[i] = token.encode()
-        self.single = [0] * 256
-        for sign, b in signs.items():
-            self.single[b] = ids[sign]
+        self.bytes = _token_bytes(data)
+        size = len(self.bytes)
+        self.single = [ids[sign] for sign, _ in sorted(byte_signs().items(), key=lambda s: s[1])]
 
         pairs = [m.split(" ") if isinstance(m, str) else m for m in data["model"]["merges"]]
         left, right, whole = (np.array(c, np.int64) for c in zip(*((ids[a], ids[b], ids[a + b]) for a, b in pairs)))
@@ -197,10 +210,6 @@ class Vocabulary:
                 if len(w) > LONG:
                     del known[w]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes.__getitem__, ids)).decode(errors="replace")
-
 
 @lru_cache(maxsize=1)
 def vocabulary(path: str) -> Vocabulary:
@@ -236,10 +245,10 @@ def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
     rows = encoded.drop("text")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = vocabulary(path)
+        table = token_bytes(path)
         for batch in batches:
             ids = batch.column(batch.schema.get_field_index("ids"))
-            texts = [None if i is None else tokens.decode(i.values.to_numpy().tolist()) for i in ids] if len(ids) else []
+            texts = [None if i is None else text_of(i.values.to_numpy().tolist(), table) for i in ids] if len(ids) else []
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     return rows.mapInArrow(decode, StructType([*rows.schema.fields, StructField("text", StringType())]))

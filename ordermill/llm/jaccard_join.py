@@ -31,15 +31,11 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ordermill.llm.tables import MODEST_ROWS, hot_join, modest, stored
+from ordermill.llm.tables import hot_join, is_modest, modest, stored
 
 GRAM = 5
 #: Fragments of the global order of n-grams.
 FRAGMENTS = 8
-#: The most n-grams of a set that are looked at for candidates, and how many of them may be spare.
-#: Hashes are a random order, so each of the first n-grams of two linked sets is common with a chance of 80 %
-#: or more; that a pair has no more in common than are spare is about as likely as two equal hashes.
-LOOKED_AT, SPARE = 64, 16
 #: Rounds of comparisons with hubs. More rounds leave fewer pairs for the end, with the same result.
 ROUNDS = 2
 
@@ -67,7 +63,7 @@ def least(n):
 
 def prefix_length(n):
     """How many first n-grams of a set of ``n`` are looked at."""
-    return min(n - least(n) + 1 + n // 10, LOOKED_AT)
+    return n - least(n) + 1 + n // 10
 
 
 def spare(n: Column) -> Column:
@@ -77,7 +73,7 @@ def spare(n: Column) -> Column:
     costs a pair at most the longer tail of its overlap, and a partner has at
     least ``least(n)`` n-grams itself.
     """
-    return F.least(F.floor(F.floor((4 * n + 4) / 5) / 10), F.lit(SPARE))
+    return F.floor(F.floor((4 * n + 4) / 5) / 10)
 
 
 def _set_hash(grams: np.ndarray) -> bytes | None:
@@ -160,7 +156,7 @@ def _links() -> Column:
 
 def _looked_up(rows: DataFrame, key: str, table: DataFrame) -> DataFrame:
     """``rows`` joined to ``table``, which has a row for each ``key``: by broadcast while it is small."""
-    return rows.join(F.broadcast(table), key) if table.count() <= MODEST_ROWS else hot_join(rows, key, table)
+    return rows.join(F.broadcast(table), key) if is_modest(table) else hot_join(rows, key, table)
 
 
 def components(nodes: DataFrame, links: DataFrame) -> DataFrame:

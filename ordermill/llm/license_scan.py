@@ -45,8 +45,17 @@ PHRASES = (
     Template("gpl", "general public license"),
 )
 
+#: License names in the machine-readable line of a source file.
+IDENTIFIERS = tuple(
+    Template(label, f"spdx license identifier {name}")
+    for label, name in (
+        ("mit", "mit"), ("apache", "apache"), ("gpl", "gpl"), ("lgpl", "lgpl"), ("agpl", "agpl"), ("bsd", "bsd"),
+        ("isc", "isc"), ("mpl", "mpl"), ("cc-by-nc", "cc by nc"), ("cc-by-sa", "cc by sa"),
+    )
+)
+
 #: Opening sentences of common licenses and notices, found with small changes too.
-NOTICES = tuple(
+NOTICES = IDENTIFIERS + tuple(
     Template(label, text, 0.7, 3, tuple(telling))
     for label, text, *telling in (
         ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
@@ -129,12 +138,15 @@ def license_spans(docs: DataFrame, templates: list[Template], text: str = "text"
     far = F.col("diagonal") - F.lag("diagonal").over(along) > F.col("slack")
     merged = (
         votes.withColumn("_span", F.sum(F.coalesce(far, F.lit(True)).cast("int")).over(along))
-        .groupBy("_row", "_id", "n_words", "template", "share", "n_pairs", "_span")
+        .groupBy("_row", "_id", "n_words", "template", "slack", "share", "n_pairs", "_span")
         .agg(*[F.bit_or(c).alias(c) for c in places], F.max("told").alias("told"),
+             (F.max("diagonal") - F.min("diagonal")).alias("shift"),
              F.min("from").alias("from"), F.max("to").alias("to"))
         .withColumn("voted", reduce(add, [F.bit_count(c) for c in places]))
     )
-    found = F.col("told") & (F.col("voted") >= F.col("share") * F.col("n_pairs"))
+    # Places on diagonals close together rise as the template does; in scrambled text they drift away.
+    in_order = F.col("shift") <= 2 * F.col("slack")
+    found = F.col("told") & in_order & (F.col("voted") >= F.col("share") * F.col("n_pairs"))
     return merged.select(
         "_row", "_id", "n_words",
         F.when(found, F.col("template")).alias("template"),

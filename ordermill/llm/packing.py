@@ -1,13 +1,14 @@
 """Documents packed into training sequences by cutting-stock column generation.
 
-Documents longer than a sequence are cut into whole sequences and a rest. The
-pieces' lengths, rounded up to steps of ``STEP`` tokens, form a histogram of
-fixed size. How to fill sequences from it is the cutting-stock problem: a linear
+Documents longer than a sequence are cut into whole sequences and a rest. Short
+pieces of equal length are bundled, so that rounding costs them nothing. The
+lengths of pieces and bundles, rounded up to steps of ``STEP`` tokens, form a
+histogram of fixed size. How to fill sequences from it is the cutting-stock problem: a linear
 program over patterns (how many pieces of each length share a sequence), whose
 patterns are generated as needed. The program's prices go to a knapsack problem
 solved by dynamic programming; a pattern worth more than the sequence it costs
-joins the program, until none is. The solution is rounded down, and the few
-pieces left over are packed by the same knapsack.
+joins the program, until none is. The solution is rounded down; the few pieces
+left over go where the longest that fits comes first.
 
 Only the histogram reaches the driver. Pieces are numbered within their length
 by distributed counting, and a piece's number tells its sequence.
@@ -33,8 +34,12 @@ from ordermill.llm.tables import numbered, stored
 SEQUENCE = 4096
 #: Piece lengths are planned in steps of so many tokens.
 STEP = 16
-#: Words whose ids a task remembers.
-MEMORY = 600_000
+#: Pieces up to this length are planned in bundles.
+SHORT = 512
+#: Planning ends this close to the fewest sequences that the program allows.
+CLOSE = 0.001
+#: Bytes of words and ids that a task remembers.
+MEMORY = 48 << 20
 
 _PLAIN = re.compile("([a-zA-ZÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
@@ -59,8 +64,13 @@ class WordTokenizer:
         self.full, self.plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
         self.plain.normalizer = normalizers.Sequence([])
         self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.forget()
+
+    def forget(self) -> None:
+        """Give the memory for words back. Each task calls it when it ends."""
         self.words: dict[bytes, bytes] = {}
         self.stems: dict[str, bytes] = {}
+        self.held = 0
 
     def _learn(self, new: list[bytes]) -> None:
         parts = {w: _PLAIN.fullmatch(w.decode(errors="replace")) for w in new}
@@ -68,8 +78,10 @@ class WordTokenizer:
         stems = list({s for pair in split.values() for s in pair if s and s not in self.stems})
         for s, e in zip(stems, self.plain.encode_batch_fast(stems, add_special_tokens=False)):
             self.stems[s] = _ids(e.ids)
+            self.held += 200
         for w, (stem, mark) in split.items():
             self.words[w] = self.stems[stem] + (self.stems[mark] if mark else b"")
+        self.held += sum(150 + 5 * len(w) for w in new)
         odd = [w for w in new if w not in split]
         for w, e in zip(odd, self.full.encode_batch_fast([w.decode(errors="replace") for w in odd], add_special_tokens=False)):
             self.words[w] = _ids(e.ids)
@@ -78,10 +90,8 @@ class WordTokenizer:
         """Little-endian 32-bit ids of each text; new words of some texts are learnt together."""
         for at in range(0, len(texts), together):
             split = [t.split() for t in texts[at:at + together]]
-            if len(self.words) > MEMORY:
-                self.words.clear()
-            if len(self.stems) > MEMORY:
-                self.stems.clear()
+            if self.held > MEMORY:
+                self.forget()
             known = [list(map(self.words.get, text)) for text in split]
             unknown = [i for i, ids in enumerate(known) if None in ids]
             if unknown:
@@ -93,7 +103,7 @@ class WordTokenizer:
 
 @lru_cache(maxsize=1)
 def _tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for all tasks of a worker process, which so share its memory."""
+    """The vocabulary, read once by a worker process."""
     return WordTokenizer(path)
 
 
@@ -125,6 +135,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, sequence: int = S
             columns = [pa.array(c) for c in zip(*out)] if out else []
             if out:
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(which)), *columns], [f.name for f in fields])
+        words.forget()
 
     return rows.mapInArrow(cut, StructType(fields))
 
@@ -175,10 +186,10 @@ def plan_patterns(need: np.ndarray, room: int, most_rounds: int = 5000) -> Plan:
         prices = np.zeros(len(need))
         prices[classes] = inverse.sum(0)
         value, pattern = best_pattern(prices, room)
-        if value <= 1 + 1e-6:
+        if value <= 1 + CLOSE:  # no plan can use fewer sequences by more than this share
             break
         column = pattern[classes].astype(np.float64)
-        enter = inverse @ column
+        enter = np.einsum("ij,j->i", inverse, column)  # too small a product to be shared among threads
         able = enter > 1e-9
         if not able.any():
             break
@@ -221,6 +232,49 @@ def _slots(plan: Plan) -> list[tuple[int, int, int, int, int]]:
     return out
 
 
+def bundle_size(length: int, sequence: int, step: int) -> int:
+    """How many pieces of ``length`` are planned as one: the fewest that waste next to nothing when they fill sequences."""
+    if length > SHORT:
+        return 1
+    room = sequence // step
+    sizes = np.arange(1, sequence // length + 1)
+    steps = -(-sizes * length // step)
+    used = np.where(steps > room, 0, room // np.minimum(steps, room) * sizes * length)
+    return int(sizes[np.argmax(used >= used.max() - 0.002 * sequence)])
+
+
+class Units(NamedTuple):
+    """Where the pieces of each length go: ``size`` a bundle, ``full`` bundles and a smaller one with the rest.
+
+    Bundles count by their length class, from 1: ``kind`` and ``first`` are class
+    and first number of the full ones, ``rest_kind`` and ``rest`` those of the other.
+    """
+
+    size: np.ndarray
+    full: np.ndarray
+    kind: np.ndarray
+    first: np.ndarray
+    rest_kind: np.ndarray
+    rest: np.ndarray
+
+
+def plan_units(counts: dict[int, int], sequence: int, step: int) -> tuple[Units, np.ndarray]:
+    """The bundles for ``counts`` pieces of each length, and how many there are of each length class."""
+    units = Units(*np.zeros((6, sequence + 1), np.int64))
+    units.size[:] = 1
+    need = np.zeros(-(-sequence // step), np.int64)
+    for length, count in sorted(counts.items()):
+        size = bundle_size(length, sequence, step)
+        full, rest = divmod(count, size)
+        units.size[length], units.full[length] = size, full
+        for pieces, many, kind, first in ((size, full, units.kind, units.first), (rest, min(rest, 1), units.rest_kind, units.rest)):
+            if many:
+                kind[length] = -(-pieces * length // step)
+                first[length] = need[kind[length] - 1]
+                need[kind[length] - 1] += many
+    return units, need
+
+
 def pack(pieces: DataFrame, sequence: int = SEQUENCE, step: int = STEP) -> DataFrame:
     """``pieces`` (with ``doc_id``, ``start`` and ``length``) with a ``sequence_id`` and their ``offset`` in it.
 
@@ -228,37 +282,37 @@ def pack(pieces: DataFrame, sequence: int = SEQUENCE, step: int = STEP) -> DataF
     tokens, offsets leave none out. Ties between equally long pieces are broken
     by document and start, then arbitrarily. An empty table stays empty.
     """
-    spark = pieces.sparkSession
-    classed = pieces.withColumn("_class", F.ceil(F.col("length") / step).cast("int"))
-    need = np.zeros(-(-sequence // step), np.int64)
-    for row in classed.groupBy("_class").count().collect():
-        need[row["_class"] - 1] = row["count"]
-    slots = _slots(plan_patterns(need, len(need)))
-    if not slots:
+    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    units, need = plan_units(counts, sequence, step)
+    by_kind: dict[int, list] = {}
+    for i, *slot in _slots(plan_patterns(need, len(need))):
+        by_kind.setdefault(i, []).append(slot)
+    if not by_kind:
         return pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).where("false")
-    by_class: dict[int, list] = {}
-    for i, *slot in slots:
-        by_class.setdefault(i, []).append(slot)
-    tables = spark.sparkContext.broadcast({i: np.array(s, np.int64).T for i, s in by_class.items()})
-    ranked = numbered(classed, "_class", ["doc_id", "start"], "_rank")
+    slots = {i: np.array(s, np.int64).T for i, s in by_kind.items()}
+    ranked = numbered(pieces, "length", ["doc_id", "start"], "_rank")
 
     @F.pandas_udf("long")
-    def sequence_of(classes, ranks):
+    def sequence_of(lengths, ranks):
+        lengths, ranks = lengths.to_numpy(), ranks.to_numpy()
+        bundle = ranks // units.size[lengths]
+        whole = bundle < units.full[lengths]
+        kinds = np.where(whole, units.kind[lengths], units.rest_kind[lengths])
+        numbers = np.where(whole, units.first[lengths] + bundle, units.rest[lengths])
         out = np.empty(len(ranks), np.int64)
-        classes, ranks = classes.to_numpy(), ranks.to_numpy()
-        for i in np.unique(classes):
-            here = classes == i
-            lo, _, each, first = tables.value[int(i)]
-            at = np.searchsorted(lo, ranks[here], "right") - 1
-            out[here] = first[at] + (ranks[here] - lo[at]) // each[at]
+        for i in np.unique(kinds):
+            here = kinds == i
+            lo, _, each, first = slots[int(i)]
+            at = np.searchsorted(lo, numbers[here], "right") - 1
+            out[here] = first[at] + (numbers[here] - lo[at]) // each[at]
         return pa.array(out).to_pandas()
 
-    inside = Window.partitionBy("sequence_id").orderBy(F.desc("_class"), "_rank")
+    inside = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "_rank")
     before = F.sum("length").over(inside.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        ranked.withColumn("sequence_id", sequence_of("_class", "_rank"))
+        ranked.withColumn("sequence_id", sequence_of("length", "_rank"))
         .withColumn("offset", F.coalesce(before, F.lit(0)))
-        .drop("_class", "_rank")
+        .drop("_rank")
     )
 
 

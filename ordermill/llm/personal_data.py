@@ -1,8 +1,8 @@
 """Personal data in texts: exact patterns, and a character network for what they miss.
 
 The network is a bidirectional LSTM over characters with a conditional random
-field on top, written in numpy. It learns from labelled spans: those that the
-patterns find in a bounded sample of texts, partly rewritten in looser forms
+field on top, written in numpy. It learns from labelled spans: a bounded sample of
+those that the patterns find anywhere in the texts, partly rewritten in looser forms
 (other separators, no plus sign), so that it also finds what the patterns do not
 describe. Long texts are read in overlapping windows; each character is decided
 by the window in which it lies deepest, whatever window that is, and spans are
@@ -16,14 +16,18 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from ordermill.llm.tables import stored
+
 KINDS = ("email", "ip", "card", "phone")
 
 _MARKS = re.compile(r"[0-9@]")
@@ -215,26 +219,49 @@ def _loosened(text: str, span: Span, r: np.random.Generator) -> str:
     return data
 
 
-def train(texts: list[str], steps: int = 250, batch: int = 64, seed: int = 5) -> Network:
-    """A network that learnt the spans of ``texts``, half of them in looser forms. Without spans it tags nothing."""
+class Excerpt(NamedTuple):
+    """A place to learn from: part of a text with the spans in it, cut to it. With a ``kind``, the first is a whole span of it."""
+
+    kind: str
+    text: str
+    spans: list[Span]
+
+
+def excerpts(text: str) -> Iterator[Excerpt]:
+    """The surroundings of each base span of ``text``, then those of all its digits and at signs."""
+    found = base_spans(text)
+    by_kind = [[s for s in found if s[0] == k] for k in KINDS]
+
+    def cut(first: int, end: int, kind: str = "", own: tuple[Span, ...] = ()) -> Excerpt:
+        lo, hi = max(0, first - WINDOW), min(len(text), end + WINDOW)
+        near = [s for spans in by_kind for s in spans[bisect_right(spans, lo, key=lambda s: s[2]):bisect_left(spans, hi, key=lambda s: s[1])]]
+        return Excerpt(kind, text[lo:hi], [(k, max(a, lo) - lo, min(b, hi) - lo) for k, a, b in [*own, *near]])
+
+    for span in found:
+        yield cut(span[1], span[2], span[0], (span,))
+    for a, b in _places(text):
+        for at in range(a, b, 2 * WINDOW):
+            middle = min(at + WINDOW, b)
+            yield cut(middle, middle)
+
+
+def train(samples: list[Excerpt], steps: int = 250, batch: int = 64, seed: int = 5) -> Network:
+    """A network that learnt the spans of ``samples``, half of them in looser forms. Without spans it tags nothing."""
     r, net = np.random.default_rng(seed), new_network(seed=seed)
     net.bias[0] = 3.0
-    found = [(t, s) for t in texts for s in base_spans(t)]
-    if not found:
+    by_kind = [found for k in KINDS if (found := [s for s in samples if s.kind == k])]
+    if not by_kind:
         return net._replace(output=np.zeros_like(net.output), bias=np.eye(1, TAGS)[0] * 9)
-    by_kind = [[x for x in found if x[1][0] == k] for k in KINDS]
-    by_kind = [x for x in by_kind if x]
-    plain = [t for t in texts if len(t) > WINDOW]
+    plain = [s for s in samples if len(s.text) > WINDOW and not s.kind] or [s for s in samples if len(s.text) > WINDOW]
 
     def example() -> tuple[np.ndarray, np.ndarray]:
         if plain and r.random() < 0.15:  # text, or digits that are nobody's data
-            t = plain[r.integers(len(plain))]
-            marks = [m.start() for m in _MARKS.finditer(t)]
-            at = max(0, min((marks[r.integers(len(marks))] if marks else r.integers(len(t))) - r.integers(WINDOW), len(t) - WINDOW))
-            spans = [(k, max(a, at) - at, min(b, at + WINDOW) - at) for k, a, b in base_spans(t) if a < at + WINDOW and b > at]
-            return classes_of(t[at:at + WINDOW]), _tags(WINDOW, spans)
+            _, text, spans = plain[r.integers(len(plain))]
+            at = r.integers(len(text) - WINDOW)
+            inside = [(k, max(a, at) - at, min(b, at + WINDOW) - at) for k, a, b in spans if a < at + WINDOW and b > at]
+            return classes_of(text[at:at + WINDOW]), _tags(WINDOW, inside)
         group = by_kind[r.integers(len(by_kind))]
-        text, (kind, a, b) = group[r.integers(len(group))]
+        _, text, ((kind, a, b), *_) = group[r.integers(len(group))]
         data = _loosened(text, (kind, a, b), r) if r.random() < 0.5 else text[a:b]
         lead = r.integers(WINDOW - 10)
         head, tail = _MARKS.sub("x", text[max(0, a - lead):a]), _MARKS.sub("x", text[b:b + WINDOW])
@@ -313,8 +340,14 @@ def network_spans(net: Network, texts: list[str], together: int = 512) -> list[l
 
 
 def all_spans(base: list[Span], more: list[Span]) -> list[Span]:
-    """``base`` and those of ``more`` that touch none of them, by kind, then start."""
-    free = [s for s in more if all(s[2] <= a or s[1] >= b for _, a, b in base)]
+    """``base`` and those of ``more`` that touch none of them, by kind, then start. The latter don't overlap each other."""
+    free, taken, at, end = [], sorted((a, b) for _, a, b in base), 0, 0
+    for span in sorted(more, key=lambda s: s[1]):
+        while at < len(taken) and taken[at][0] < span[2]:
+            end = max(end, taken[at][1])
+            at += 1
+        if end <= span[1]:
+            free.append(span)
     return sorted([*base, *free], key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
@@ -334,13 +367,38 @@ _SPAN = StructType([StructField("kind", StringType()), StructField("start", Long
 FOUND = [StructField("base", ArrayType(_SPAN)), StructField("spans", ArrayType(_SPAN)), StructField("redacted", StringType())]
 
 
-def training_texts(docs: DataFrame, rows: int = 2000, chars: int = 20_000) -> list[str]:
-    """A bounded sample of texts with digits or at signs, by a hash of their own; the first ``chars`` of each."""
-    part = F.substring("text", 1, chars)
-    picked = docs.select(part.alias("text")).where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("h"), "text")
-    keys = picked.select("h").distinct().orderBy("h").limit(rows)
-    chosen = picked.join(F.broadcast(keys), "h").dropDuplicates(["h"]).collect()
-    return [r["text"] for r in sorted(chosen, key=lambda r: r["h"])]
+def training_excerpts(docs: DataFrame, each: int = 400) -> list[Excerpt]:
+    """Up to ``each`` excerpts of every kind, and as many without personal data, from anywhere in the whole texts.
+
+    Tasks cut the excerpts and keep those with the smallest hashes, so that
+    neither they nor the driver gather more than these.
+    """
+    texts = docs.select("text").where(F.col("text").rlike("[0-9@]"))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[str, dict[int, Excerpt]] = {k: {} for k in ("", *KINDS)}
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                for found in excerpts(text):
+                    best[found.kind][xxhash.xxh64_intdigest(found.text) >> 1] = found
+                for kind, held in best.items():
+                    if len(held) > 4 * each:
+                        best[kind] = {h: held[h] for h in sorted(held)[:each]}
+        rows = [(kind, h, found.text, found.spans) for kind, held in best.items() for h, found in sorted(held.items())[:each]]
+        kinds, hashes, parts, spans = zip(*rows) if rows else ((),) * 4
+        yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(hashes, pa.int64()), pa.array(parts, pa.string()),
+                                          _span_lists(spans)], ["kind", "hash", "text", "spans"])
+
+    picked = stored(docs.sparkSession, texts.mapInArrow(pick, StructType([
+        StructField("kind", StringType()), StructField("hash", LongType()), StructField("text", StringType()),
+        StructField("spans", ArrayType(_SPAN))])), "personal-data-excerpts")
+    rows = [r for kind in ("", *KINDS) for r in picked.where(F.col("kind") == kind).dropDuplicates(["hash"]).orderBy("hash").limit(each).collect()]
+    return [Excerpt(r["kind"], r["text"], [tuple(s) for s in r["spans"]]) for r in rows]
+
+
+def _span_lists(rows) -> pa.Array:
+    span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+    return pa.array([[dict(zip(("kind", "start", "end"), s)) for s in r] for r in rows], span)
 
 
 def find_personal_data(docs: DataFrame, net: Network | None = None) -> DataFrame:
@@ -354,21 +412,19 @@ def find_personal_data(docs: DataFrame, net: Network | None = None) -> DataFrame
     A null text has no spans and stays null. Repeated rows each get theirs. The
     network is trained on ``docs`` unless one is given.
     """
-    model = docs.sparkSession.sparkContext.broadcast(net or train(training_texts(docs)))
+    model = net or train(training_excerpts(docs))  # some 30 KB, sent with the tasks
     kept = docs.drop(*(f.name for f in FOUND))
-    span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-    structs = lambda rows: pa.array([[dict(zip(("kind", "start", "end"), s)) for s in r] for r in rows], span)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
             marked = [i for i, t in enumerate(texts) if t and _MARKS.search(t)]
             base, spans, clean = [[] for _ in texts], [[] for _ in texts], list(texts)
-            for i, more in zip(marked, network_spans(model.value, [texts[i] for i in marked])):
+            for i, more in zip(marked, network_spans(model, [texts[i] for i in marked])):
                 base[i] = base_spans(texts[i])
                 spans[i] = all_spans(base[i], more)
                 clean[i] = redacted(texts[i], spans[i])
-            yield pa.RecordBatch.from_arrays([*batch.columns, structs(base), structs(spans), pa.array(clean, pa.string())],
+            yield pa.RecordBatch.from_arrays([*batch.columns, _span_lists(base), _span_lists(spans), pa.array(clean, pa.string())],
                                              [*batch.schema.names, *(f.name for f in FOUND)])
 
     return kept.mapInArrow(find, StructType([*kept.schema.fields, *FOUND]))

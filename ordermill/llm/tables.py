@@ -9,8 +9,8 @@ from ordermill.plans import workspace
 #: Cells that a group of rows is dealt over when its rows are numbered.
 CELLS = 256
 
-#: Rows of one narrow column that may be broadcast: some 100 MB in memory.
-MODEST_ROWS = 2_000_000
+#: Bytes that a broadcast table may take in memory, and those that each row takes besides its values.
+MODEST, ROW = 96 << 20, 32
 
 #: Keys with most rows, which joins serve by broadcast.
 HOT_KEYS = 1000
@@ -29,12 +29,18 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def modest(keys: DataFrame) -> DataFrame:
-    """``keys``, a narrow table, marked for broadcast if it has at most ``MODEST_ROWS`` rows.
+def is_modest(table: DataFrame) -> bool:
+    """Whether ``table`` takes at most ``MODEST`` bytes in memory: counted rows, with the measured length of texts."""
+    texts = [F.octet_length(f.name) for f in table.schema if f.dataType.typeName() in ("string", "binary")]
+    row = F.lit(ROW + 8 * len(table.columns)).cast("long")
+    for length in texts:
+        row = row + F.coalesce(length, F.lit(0))
+    return (table.agg(F.sum(row)).collect()[0][0] or 0) <= MODEST
 
-    Beyond that Spark joins it by a shuffle, with the same result.
-    """
-    return F.broadcast(keys) if keys.count() <= MODEST_ROWS else keys
+
+def modest(table: DataFrame) -> DataFrame:
+    """``table`` marked for broadcast if it is modest. Otherwise Spark joins it by a shuffle, with the same result."""
+    return F.broadcast(table) if is_modest(table) else table
 
 
 def ascii_words(text: str | Column) -> Column:

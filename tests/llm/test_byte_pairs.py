@@ -51,4 +51,4 @@ def test_texts_come_back(spark, path):
 def test_ids_cut_inside_a_character_decode_to_a_mark(path):
     tokens = byte_pairs.vocabulary(path)
     ids = memoryview(next(tokens.encode(["😀"], {}))).cast("i").tolist()
-    assert tokens.decode(ids[:1]) == Tokenizer.from_file(path).decode(ids[:1], skip_special_tokens=False)
+    assert byte_pairs.text_of(ids[:1], tokens.bytes) == Tokenizer.from_file(path).decode(ids[:1], skip_special_tokens=False)

@@ -57,6 +57,16 @@ def test_changed_notices_are_found(odd_docs):
     assert found[8] == ("", 0.0)
 
 
+def test_order_counts_and_identifiers_are_read(spark):
+    """Made-up texts: a notice whose word pairs stand in reverse order, and lines that name a license."""
+    notice = next(t.text for t in license_scan.NOTICES if t.label == "bsd" and len(t.text) > 60).split()
+    scrambled = " ".join(f"{a} {b}" for a, b in reversed(list(zip(notice, notice[1:]))))
+    rows = [(1, scrambled), (2, "# SPDX-License-Identifier: BSD-3-Clause"), (3, "SPDX-License-Identifier: GPL-2.0-only"),
+            (4, " ".join(notice[:9] + ["really"] + notice[9:])), (5, "spdx license bsd identifier")]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.labels for r in found.collect()} == {1: "", 2: "bsd", 3: "gpl", 4: "bsd", 5: ""}
+
+
 def test_similar_and_repeated_words_are_no_notice(spark):
     by = "licensed under a Creative Commons Attribution{} 4.0 International License"
     texts = {

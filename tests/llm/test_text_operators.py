@@ -187,6 +187,23 @@ def test_documents_can_be_rebuilt_from_the_training_sequences(spark, vocabulary)
         assert np.frombuffer(data, "<u4").tolist() == [*whole.encode(t, add_special_tokens=False).ids, 2]
 
 
+def test_short_texts_leave_little_padding(spark):
+    rows = [(i, 0, i % 40 + 1) for i in range(30_000)]
+    pieces = spark.createDataFrame(rows, "doc_id long, start long, length long")
+    got = packing.pack(pieces).toPandas()
+    used = got.groupby("sequence_id").length.sum()
+    assert sorted(got.doc_id) == list(range(30_000)) and used.max() <= packing.SEQUENCE
+    assert used.sum() > 0.97 * packing.SEQUENCE * len(used)
+    placed = got.sort_values(["sequence_id", "offset"])
+    assert (placed.offset == placed.groupby("sequence_id").length.cumsum() - placed.length).all()
+
+
+@pytest.mark.parametrize("tokens", [1, 17, 33, 100])
+def test_equally_short_texts_fill_their_sequences(tokens):
+    units, need = packing.plan_units({tokens: 100_000}, 4096, 16)
+    assert packing.plan_patterns(need, 256).times.sum() <= 1.03 * 100_000 * tokens / 4096 + 1
+
+
 def test_patterns_cover_the_need_with_little_waste():
     r = np.random.default_rng(6)
     need = r.integers(0, 400, 64)
@@ -298,3 +315,35 @@ def test_personal_data_is_hidden_and_the_network_adds_to_it(spark):
     assert found[100]["spans"] == [] and found[100]["redacted"] is None and found[101]["redacted"] == ""
     assert found[103]["redacted"].endswith("word [phone]")
     assert found[102]["base"] == [] and [s["kind"] for s in found[102]["spans"]] == ["phone"]
+
+
+def test_the_network_learns_from_the_end_of_long_texts(spark):
+    """Made-up numbers far behind the start of long texts."""
+    rows = [(i, "plain words " * 3000 + f"call +44 20 7946 0{i:03} now", "x") for i in range(5)] + [(9, None, "x"), (10, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kind string")
+    found = personal_data.training_excerpts(docs)
+    assert {e.text[a:b] for e in found if e.kind for _, a, b in e.spans[:1]} == {f"+44 20 7946 0{i:03}" for i in range(5)}
+    assert max(len(e.text) for e in found) < 1000 and {len(e.spans) for e in found if not e.kind} == {1}
+    assert personal_data.training_excerpts(docs.where("doc_id = 10")) == []
+
+
+def test_digests_list_the_spans(spark):
+    """Made-up personal data of every kind, twice in one text."""
+    text = "mail a.b@example.org or 10.0.0.255, card 4111 1111 1111 1111, phone +44 20 7946 0018; again x@y.zz"
+    rows = [(1, text, "x"), (2, None, "x"), (3, "nothing", "x"), (3, "nothing", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, base string")
+    blank = personal_data.train([])
+    got = sorted(personal_data.span_digest(personal_data.find_personal_data(docs, blank)).collect(), key=lambda r: r.doc_id)
+    spans = plain_spans(text)
+    listed = ",".join(f"{k}:{a}:{b}" for k, a, b in spans)
+    empty = hashlib.sha256(b"").hexdigest()
+    assert tuple(got[0]) == (1, 2, 1, 1, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
+    assert [tuple(r) for r in got[1:]] == [(i, 0, 0, 0, 0, empty, "") for i in (2, 3, 3)]
+
+
+def test_many_spans_are_joined_like_a_plain_comparison():
+    r = random.Random(3)
+    spans = lambda n: [("ip", a, a + r.randint(1, 9)) for a in sorted(r.sample(range(0, 5000, 10), n))]
+    base, more = spans(200) + [("card", a + 3, b + 9) for _, a, b in spans(50)], spans(300)
+    want = [s for s in more if all(s[2] <= a or s[1] >= b for _, a, b in base)]
+    assert sorted(personal_data.all_spans(base, more)) == sorted(base + want)
