@@ -319,8 +319,14 @@ def pack(pieces: DataFrame, sequence: int = SEQUENCE, step: int = STEP) -> DataF
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, sequence: int = SEQUENCE, ids: bool = False) -> DataFrame:
     """Every token of ``docs`` in a sequence: see ``token_pieces`` and ``pack``.
 
-    Texts are tokenized once; the pieces are kept in the shared work folder.
-    Repeated rows are packed each; columns other than ``doc_id`` and ``text``
-    are neither read nor kept.
+    Texts are tokenized once; the pieces are kept in the shared work folder, and
+    ids join their places at the end, so that they are shuffled once. Repeated
+    rows are packed each; columns other than ``doc_id`` and ``text`` are neither
+    read nor kept.
     """
-    return pack(stored(docs.sparkSession, token_pieces(docs, tokenizer, end_id, sequence, ids), "packing"), sequence)
+    cut = token_pieces(docs, tokenizer, end_id, sequence, ids).withColumn("_piece", F.monotonically_increasing_id())
+    pieces = stored(docs.sparkSession, cut, "packing")
+    packed = pack(pieces.drop("ids"), sequence)
+    if ids:
+        packed = packed.join(pieces.select("_piece", "ids"), "_piece")
+    return packed.drop("_piece")
