@@ -31,7 +31,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ordermill.llm.tables import hot_join, is_modest, modest, stored
+from ordermill.llm.tables import hot_join, is_modest, modest, small_batches, stored
 
 GRAM = 5
 #: Fragments of the global order of n-grams.
@@ -85,7 +85,7 @@ def _sets(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.monotonically_increasing_id().alias("_row"), "doc_id", F.col("text").cast("binary").alias("text"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [grams_of(t) for t in batch.column(2).to_pylist()]
             sizes = [len(g) for g in sets]
             yield pa.RecordBatch.from_arrays([
@@ -106,7 +106,7 @@ def _fragments(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     edges = np.linspace(-2.0 ** 63, 2.0 ** 63, FRAGMENTS + 1)[1:-1].astype(np.int64)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [(_set_hash(g), g) for t in batch.column(0).to_pylist() if len(g := grams_of(t))]
             out = [(key, i, part) for key, g in sets
                    for i, part in enumerate(np.split(g, np.searchsorted(g, edges))) if len(part)]

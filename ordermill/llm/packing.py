@@ -21,7 +21,6 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -67,7 +66,7 @@ class WordTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        """Give the memory for words back. Each task calls it when it ends."""
+        """Start with no words known."""
         self.words: dict[bytes, bytes] = {}
         self.stems: dict[str, bytes] = {}
         self.held = 0
@@ -101,12 +100,6 @@ class WordTokenizer:
             yield from map(b"".join, known)
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str) -> WordTokenizer:
-    """The vocabulary, read once by a worker process."""
-    return WordTokenizer(path)
-
-
 _PIECE = [StructField(n, LongType()) for n in ("start", "length", "ids_crc32", "doc_tokens")]
 
 
@@ -123,7 +116,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, sequence: int = S
     fields = [rows.schema["doc_id"], *_PIECE, *([StructField("ids", BinaryType())] if ids else [])]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = _tokenizer(tokenizer), _ids([end_id])
+        words, end = WordTokenizer(tokenizer), _ids([end_id])  # goes with the task, and its memory too
         for batch in batches:
             which, out = [], []
             for i, data in enumerate(words.encode([t or b"" for t in batch.column(1).to_pylist()])):
@@ -135,7 +128,6 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, sequence: int = S
             columns = [pa.array(c) for c in zip(*out)] if out else []
             if out:
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(which)), *columns], [f.name for f in fields])
-        words.forget()
 
     return rows.mapInArrow(cut, StructType(fields))
 

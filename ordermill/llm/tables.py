@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ordermill.plans import workspace
@@ -43,6 +46,13 @@ def modest(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_modest(table) else table
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """``batches`` in slices of ``rows``, so that a task holds what it makes of a few texts only."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def ascii_words(text: str | Column) -> Column:
     """Words of a text: A-Z lower-cased, then runs of digits, a-z and non-ASCII characters."""
     lowered = F.translate(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), UPPER, LOWER)
