@@ -27,7 +27,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, folds: int, h
 
     Tasks make the digests from whole texts, so only what is learnt from is collected.
     Which rows are taken depends on their ids alone. Rows without a label or id,
-    and documents without a text, are left out; an id labelled twice counts once.
+    and documents without a text, are left out; an id labelled twice counts once,
+    and so does an id with several texts: by the one with the smallest hash.
     """
     known = labels.where(F.col(label).isin(0, 1) & (fold(folds) != held_out))
     chosen = (
@@ -38,14 +39,14 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, folds: int, h
     texts = (
         docs.select("doc_id", F.col("text").cast("binary").alias("text")).where("text is not null")
         .join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
-        .select("doc_id", "_label", "text")
+        .select("doc_id", "_label", F.xxhash64("text").alias("_hash"), "text")
     )
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests = pa.array(map(digest, batch.column(2).to_pylist()), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), digests], ["doc_id", "_label", "digest"])
+            digests = pa.array(map(digest, batch.column(3).to_pylist()), pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], digests], ["doc_id", "_label", "_hash", "digest"])
 
-    rows = texts.mapInArrow(read, StructType([*texts.schema.fields[:2], StructField("digest", BinaryType())]))
-    found = rows.dropDuplicates(["doc_id"]).collect()
+    rows = texts.mapInArrow(read, StructType([*texts.schema.fields[:3], StructField("digest", BinaryType())]))
+    found = rows.groupBy("doc_id", "_label").agg(F.min_by("digest", "_hash").alias("digest")).collect()
     return [(bytes(r["digest"]), r["_label"]) for r in sorted(found, key=lambda r: r["doc_id"])]
