@@ -30,7 +30,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts and a verdict for each document; trusted are those labelled good."""
     trusted = _table(spark, folder, "labels").where("quality = 1")
-    return target_ratio.quality_rules(_table(spark, folder, "documents"), trusted)
+    ruled = target_ratio.quality_rules(_table(spark, folder, "documents"), trusted)
+    return ruled.select(*(c for c in ruled.columns if c != "ratio"), "ratio")
 
 
 def shard_places(spark: SparkSession, folder: str) -> DataFrame:

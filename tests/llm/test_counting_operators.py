@@ -143,4 +143,4 @@ def test_another_shard_moves_few_rows(spark):
     docs = spark.createDataFrame([(i, f"text {i}") for i in range(4000)], "doc_id long, text string")
     eight, nine = ({r["doc_id"]: r["shard"] for r in sharding.shard_rows(docs, shards=n).collect()} for n in (8, 9))
     moved = sum(eight[i] != nine[i] for i in eight) / 4000
-    assert moved < 0.45  # dealing anew would move 8 of 9 rows
+    assert moved < 0.2  # the new shard takes a ninth of the rows; dealing anew would move 8 of 9
