@@ -13,7 +13,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system's scheme. A path without one is on the session's default file system.
+
+    Tasks that write files themselves need the scheme: to them a plain path is
+    on their machine's own disk.
+    """
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(found).toString()
+
+
 def work_root(spark: SparkSession) -> str:
+    """The shared folder for intermediate output, with its scheme."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
@@ -23,7 +34,7 @@ def work_root(spark: SparkSession) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = f"{warehouse.rstrip('/')}/_ordermill_work"
         spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
-    return root.rstrip("/")
+    return qualified(spark, root).rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

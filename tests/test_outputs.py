@@ -9,6 +9,7 @@ from ordermill import jobs
 from ordermill.functions import exact_money_sum, unit_sum
 from ordermill.operators.dedup import latest_per_key
 from ordermill.plans.sinks import replace_table
+from ordermill.plans.workspace import qualified, run_folder
 
 
 def test_replacing_a_table_twice_and_failing_midway(spark):
@@ -55,3 +56,16 @@ def test_merged_rows_take_the_newer_side(spark, data_dir):
         landed = files[won[key].file_id] if key in won else None
         want = old[key] if landed is None or key in old and old[key].ingestion_ts > landed else new[key]
         assert (row.status, row.qty, row.order_date) == (want.status, want.qty, want.order_date)
+
+
+def test_work_folders_name_their_file_system(spark):
+    assert "://" not in spark.conf.get("spark.checkpoint.dir") and run_folder(spark, "some").startswith("file:/")
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    usual = settings.get("fs.defaultFS")
+    settings.set("fs.viewfs.mounttable.shared.link./work", "file:///tmp")
+    settings.set("fs.defaultFS", "viewfs://shared/")
+    try:
+        assert qualified(spark, "/work/some") == "viewfs://shared/work/some"
+        assert qualified(spark, "file:///tmp/some") == "file:/tmp/some"
+    finally:
+        settings.set("fs.defaultFS", usual)
