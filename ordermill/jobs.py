@@ -456,9 +456,7 @@ def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Open orders scored by the risk of ending cancelled, learnt from finished orders."""
     from ordermill.operators.models import cancellation_risk
 
-    fl = load(spark, folder)
-    scores, _ = cancellation_risk(fl.valid, V.order_version_history(fl.valid))
-    return scores
+    return cancellation_risk(load(spark, folder).typed)
 
 
 # -- single steps of the parse, exposed on their own -------------------------------------------

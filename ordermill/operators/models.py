@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from functools import reduce
+from operator import or_
 
-from ordermill.functions import round_half_even_2
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, functions as F
+
+from ordermill.functions import has_promotion, is_b2b, is_express, round_half_even_2, title_case
+from ordermill.operators.enrich import is_valid
+from ordermill.plans.workspace import written
+from ordermill.sources.feed import ARRIVAL_ORDER
 
 # Statuses after which an order no longer changes.
 TERMINAL_PREFIXES = ("Delivered", "Cancelled", "Returned")
@@ -41,65 +51,51 @@ def monthly_revenue_forecast(summary: DataFrame, horizon: int = 3) -> DataFrame:
     )
 
 
-def order_features(valid: DataFrame, history: DataFrame) -> DataFrame:
-    """One row per order: features of its first valid version and its current status."""
-    first = history.where("version = 1").select("line_id")
-    cur = history.where("is_current").select("order_id", F.col("status").alias("current_status"),
-                                             F.col("version").alias("versions"))
-    feats = valid.join(first, "line_id").select(
-        "order_id", "category", "qty", "amount", "is_b2b", "is_express", "has_promotion",
-        F.col("status").alias("first_status"),
-    )
-    return feats.join(cur, "order_id")
+def order_features(typed: DataFrame) -> DataFrame:
+    """One row per order with a valid version: features of the first one, and the status its newest line gives.
+
+    A cancellation often comes without quantity and price. The load drops such
+    a line, so how an order ended is read from all typed lines, not the valid
+    ones. Prices that are no finite number are null.
+    """
+    begun = F.struct(*ARRIVAL_ORDER, "category", "qty", "amount", "is_b2b", "ship_service_level", "promotion_ids")
+    orders = typed.groupBy("order_id").agg(
+        F.min(F.when(is_valid(), begun)).alias("first"), F.max(F.struct(*ARRIVAL_ORDER, "status")).alias("last"))
+    amount = F.col("first.amount")
+    return orders.where(F.col("first").isNotNull()).select(
+        "order_id", title_case(F.col("last.status")).alias("status"), title_case(F.col("first.category")).alias("category"),
+        F.log1p(F.col("first.qty").cast("double")).alias("log_qty"),
+        F.when(~F.isnan(amount) & (amount != float("inf")), F.log1p(amount)).alias("log_amount"),
+        is_b2b(F.col("first.is_b2b")).alias("b2b"), is_express(F.col("first.ship_service_level")).alias("express"),
+        has_promotion(F.col("first.promotion_ids")).alias("promo"))
 
 
-def cancellation_risk(valid: DataFrame, history: DataFrame, seed: int = 7) -> tuple[DataFrame, dict]:
-    """Train a logistic regression on finished orders (label: ends cancelled) and
-    score the open ones. Returns (scores, metrics with held-out AUC).
+def is_finished() -> Column:
+    """Whether an order's ``status`` is a last one."""
+    return reduce(or_, (F.col("status").startswith(p) for p in TERMINAL_PREFIXES))
 
-    Features come from each order's first valid version: category (one-hot),
-    flags, log quantity and log unit price. Training runs as distributed
-    MLlib jobs.
+
+def fit_cancellation(finished: DataFrame) -> PipelineModel:
+    """A logistic regression on ``finished`` orders (rows of ``order_features``) for ending cancelled.
+
+    Features are hashed into a vector of fixed length, so the model does not
+    grow with the number of category spellings.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-
-    orders = order_features(valid, history)
-    finite = ~F.isnan("amount") & (F.col("amount") != F.lit(float("inf")))
-    orders = orders.where(finite).withColumns(
-        {
-            "log_qty": F.log1p(F.col("qty").cast("double")),
-            "log_amount": F.log1p("amount"),
-            "b2b": F.col("is_b2b").cast("double"),
-            "express": F.col("is_express").cast("double"),
-            "promo": F.col("has_promotion").cast("double"),
-        }
-    )
-    finished = F.lit(False)
-    for p in TERMINAL_PREFIXES:
-        finished = finished | F.col("current_status").startswith(p)
-    train_all = orders.where(finished).withColumn(
-        "label", F.col("current_status").startswith("Cancelled").cast("double")
-    )
-    open_orders = orders.where(~finished)
-    pipe = Pipeline(
-        stages=[
-            StringIndexer(inputCol="category", outputCol="cat_ix", handleInvalid="keep"),
-            OneHotEncoder(inputCols=["cat_ix"], outputCols=["cat_vec"], handleInvalid="keep"),
-            VectorAssembler(inputCols=["cat_vec", "log_qty", "log_amount", "b2b", "express", "promo"],
-                            outputCol="features"),
-            LogisticRegression(maxIter=50, regParam=0.01),
-        ]
-    )
-    train, held = train_all.randomSplit([0.8, 0.2], seed=seed)
-    model = pipe.fit(train)
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(model.transform(held))
-    from pyspark.ml.functions import vector_to_array
-
-    scored = model.transform(open_orders).select(
-        "order_id", F.col("current_status").alias("status"), "category",
-        vector_to_array("probability")[1].alias("cancel_risk"),
-    )
-    return scored, {"held_out_auc": auc}
+    hashed = FeatureHasher(inputCols=["category", "log_qty", "log_amount", "b2b", "express", "promo"],
+                           outputCol="features", numFeatures=4096)
+    labelled = finished.withColumn("label", F.col("status").startswith("Cancelled").cast("double"))
+    return Pipeline(stages=[hashed, LogisticRegression(maxIter=50, regParam=0.01)]).fit(labelled)
+
+
+def cancellation_risk(typed: DataFrame) -> DataFrame:
+    """``order_id``, ``status``, ``category`` and ``cancel_risk`` (0 to 1) of every open order.
+
+    The risk is learnt from the finished orders among the same typed lines; it
+    is null where there are none.
+    """
+    orders = written(order_features(typed), "order_features")
+    finished, still_open = orders.where(is_finished()), orders.where(~is_finished())
+    if finished.isEmpty():
+        return still_open.select("order_id", "status", "category", F.lit(None).cast("double").alias("cancel_risk"))
+    return fit_cancellation(finished).transform(still_open).select(
+        "order_id", "status", "category", vector_to_array("probability")[1].alias("cancel_risk"))

@@ -1,4 +1,4 @@
-"""Forecast against a numpy least-squares fit; risk scores are probabilities."""
+"""Forecast against a numpy least-squares fit; cancellation risk against orders that end in a known way."""
 
 import math
 import os
@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from ordermill import jobs
-from ordermill.operators import versions as V
 from ordermill.operators.models import cancellation_risk
+from ordermill.plans.load import FeedLoad
+from feedutil import feed_from_files
 
 
 @pytest.fixture(scope="module")
@@ -42,11 +43,31 @@ def test_forecast_matches_least_squares(spark, sf):
             assert abs(r.forecast_revenue - want) <= 0.01 + 1e-6 * abs(want), (cat, step)
 
 
-def test_risk_scores_are_probabilities(spark, sf):
-    fl = jobs.load(spark, sf)
-    scores, metrics = cancellation_risk(fl.valid, V.order_version_history(fl.valid))
-    rows = scores.collect()
-    assert rows and all(0.0 <= r.cancel_risk <= 1.0 for r in rows)
-    assert len({r.order_id for r in rows}) == len(rows)
-    assert not any(r.status.startswith(("Delivered", "Cancelled", "Returned")) for r in rows)
-    assert 0.0 <= metrics["held_out_auc"] <= 1.0
+def test_risk_covers_open_orders_once(spark, sf):
+    rows = jobs.cancellation_risk_model(spark, sf).collect()
+    newest, valid = {}, set()
+    for r in jobs.load(spark, sf).typed.select("order_id", "landed_at", "file_id", "line_no", "status", "qty", "amount").collect():
+        newest[r.order_id] = max(newest.get(r.order_id, ()), (r.landed_at, r.file_id, r.line_no, r.status))
+        if r.qty > 0 and not r.amount <= 0:
+            valid.add(r.order_id)
+    last = ("delivered", "cancelled", "returned")
+    still_open = sorted(o for o in valid if not newest[o][-1].lower().startswith(last))
+    assert sorted(r.order_id for r in rows) == still_open
+    assert all(0.0 <= r.cancel_risk <= 1.0 for r in rows)
+
+
+def test_cancellations_without_quantity_are_learnt_from(spark):
+    # Made-up orders: gifts end in a cancellation sent with zeros, books are delivered.
+    first = [f"G{i},2024-01-01,pending,gifts,1,10" for i in range(20)] + [f"B{i},2024-01-01,pending,books,1,10" for i in range(20)]
+    then = [f"G{i},2024-01-01,CANCELLED,gifts,0,0" for i in range(15)] + [f"B{i},2024-01-01,delivered,books,1,10" for i in range(15)]
+    odd = ["N1,2024-01-01,pending,gifts,1,nan", "N2,2024-01-01,pending,,1,inf", "Z,2024-01-01,pending,gifts,0,0"]
+    lines, files = feed_from_files(spark, ["\n".join(["header", *part]) for part in (first, then, odd)])
+    risk = {r.order_id: r.cancel_risk for r in cancellation_risk(FeedLoad(lines, files).typed).collect()}
+    assert set(risk) == {f"{k}{i}" for k in "GB" for i in range(15, 20)} | {"N1", "N2"}
+    assert min(risk[f"G{i}"] for i in range(15, 20)) > 0.8 and max(risk[f"B{i}"] for i in range(15, 20)) < 0.2
+
+
+def test_without_finished_orders_the_risk_is_unknown(spark):
+    lines, files = feed_from_files(spark, ["header\nA,2024-01-01,pending,books,1,10"])
+    assert [tuple(r) for r in cancellation_risk(FeedLoad(lines, files).typed).collect()] == [("A", "Pending", "Books", None)]
+    assert cancellation_risk(FeedLoad(lines.limit(0), files).typed).collect() == []
