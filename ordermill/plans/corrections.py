@@ -12,13 +12,26 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ordermill.operators.enrich import valid_orders
 from ordermill.operators.parse import rejects, repair_quantities
 from ordermill.operators.summary import summarize
-from ordermill.plans.incremental import ARRIVAL_KEY, merge_by_arrival
 from ordermill.plans.load import FeedLoad, latest_detail
 from ordermill.schemas import DETAIL_COLUMNS, SUMMARY_COLUMNS
+from ordermill.sources.feed import ARRIVAL_ORDER
+
+
+def merge_by_arrival(base: DataFrame, new: DataFrame) -> DataFrame:
+    """Per order_id, the row with the later arrival of ``base`` and ``new``."""
+    cols = new.columns
+    joined = base.select("order_id", F.struct(*cols).alias("o")).join(
+        new.select("order_id", F.struct(*cols).alias("n")), "order_id", "full"
+    )
+    newer = F.col("o").isNull() | (
+        F.col("n").isNotNull()
+        & (F.struct(*[F.col(f"n.{k}") for k in ARRIVAL_ORDER]) > F.struct(*[F.col(f"o.{k}") for k in ARRIVAL_ORDER]))
+    )
+    return joined.select(F.when(newer, F.col("n")).otherwise(F.col("o")).alias("r")).select("r.*")
 
 
 def _detail(valid: DataFrame, ingestion_ts: F.Column) -> DataFrame:
-    return latest_detail(valid).withColumn("ingestion_ts", ingestion_ts).select(*DETAIL_COLUMNS, *ARRIVAL_KEY)
+    return latest_detail(valid).withColumn("ingestion_ts", ingestion_ts).select(*DETAIL_COLUMNS, *ARRIVAL_ORDER)
 
 
 def _write(detail: DataFrame, quarantine: DataFrame, out: str) -> None:

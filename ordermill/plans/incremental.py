@@ -4,15 +4,18 @@ State lives under one output folder:
 
 - ``loaded/load=<n>``: the file ids of the n-th load (written last, it is that
   load's commit);
-- ``detail/load=<n>`` and ``summary/load=<n>``: the detail table and its summary
-  after it;
+- ``detail/load=<n>``: the latest version of each order it brought. The detail
+  table is the latest version of every order over all loads;
+- ``summary/load=<n>``: the summary's state after it;
 - ``quarantine/load=<n>``: its malformed lines.
 
 A run loads the files not yet recorded as loaded, one landing day at a time in
-ascending order, each as the next load. Its latest valid versions are merged
-into the previous detail with the later arrival (landed_at, file_id, line_no)
-winning. A load that stopped half way is redone, and a file that turns up for an
-earlier day is simply part of a later load.
+ascending order, each as the next load. A version counts where it arrived later
+(landed_at, file_id, line_no) than the stored ones; the summary gains its values
+and loses those of the version it replaces. So a load writes what the day brought,
+however large the detail is, and reads a few columns of it. A load that stopped
+half way is redone, and a file that turns up for an earlier day is simply part of
+a later load.
 """
 
 from __future__ import annotations
@@ -20,30 +23,37 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ordermill.operators.dedup import latest_per_key
 from ordermill.operators.enrich import valid_orders
 from ordermill.operators.parse import rejects
 from ordermill.operators.quality import utc_date
-from ordermill.operators.summary import summarize
+from ordermill.operators.running_summary import contribution, finish_summary, next_state
+from ordermill.operators.summary import SUMMARY_KEYS
 from ordermill.plans.load import FeedLoad, latest_detail
 from ordermill.plans.workspace import read_if_there
 from ordermill.schemas import DETAIL_COLUMNS, SUMMARY_COLUMNS
+from ordermill.sources.feed import ARRIVAL_ORDER
 
-ARRIVAL_KEY = ("landed_at", "file_id", "line_no")
 
+def replaced_rows(log: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the versions ``new`` (one per order) change in the detail table that ``log`` holds.
 
-def merge_by_arrival(base: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Per order_id, the row with the greater arrival key of ``base`` and ``new``."""
-    if base is None:
-        return new
-    cols = new.columns
-    joined = base.select("order_id", F.struct(*cols).alias("o")).join(
-        new.select("order_id", F.struct(*cols).alias("n")), "order_id", "full"
-    )
-    newer = F.col("o").isNull() | (
-        F.col("n").isNotNull()
-        & (F.struct(*[F.col(f"n.{k}") for k in ARRIVAL_KEY]) > F.struct(*[F.col(f"o.{k}") for k in ARRIVAL_KEY]))
-    )
-    return joined.select(F.when(newer, F.col("n")).otherwise(F.col("o")).alias("r")).select("r.*")
+    Returns the rows that enter the detail and those that leave it, each with
+    the summary's columns. Of the log, only these columns of the orders in
+    ``new`` are read.
+    """
+    narrow = ["order_id", *ARRIVAL_ORDER, *SUMMARY_KEYS, "qty", "revenue"]
+    new = new.select(*narrow)
+    stored = latest_per_key(log.select(*narrow).join(new.select("order_id"), "order_id", "left_semi"))
+    held = stored.select("order_id", F.struct(*stored.columns).alias("old"))
+    both = new.select("order_id", F.struct(*narrow).alias("new")).join(held, "order_id", "left")
+    key = lambda side: F.struct(*[F.col(f"{side}.{k}") for k in ARRIVAL_ORDER])
+    changed = both.where(F.col("old").isNull() | (key("new") > key("old")))
+    return changed.select("new.*"), changed.where(F.col("old").isNotNull()).select("old.*")
+
+
+def _detail_log(spark: SparkSession, out: str, last: int) -> DataFrame:
+    return spark.read.parquet(f"{out}/detail").where(F.col("load") <= last).drop("load")
 
 
 def load_by_day(
@@ -62,24 +72,26 @@ def load_by_day(
         if max_days is not None and done >= max_days:
             break
         day_files = pending.where(F.col("day") == F.lit(day)).select("file_id", "landed_at")
-        # A day's file ids are few; as a literal list they reach the scan as a
-        # pushed filter, so each day reads only row groups that can hold them.
-        ids = [r.file_id for r in day_files.select("file_id").collect()]
-        fl = FeedLoad(lines.where(F.col("file_id").isin(ids)), day_files)
+        # The join with the day's files picks the lines; the range lets the scan skip what lies outside.
+        lo, hi = day_files.agg(F.min("file_id"), F.max("file_id")).first()
+        fl = FeedLoad(lines.where(F.col("file_id").between(lo, hi)), day_files)
         tag = last + 1
         # The day's lines are parsed once; quarantine and versions both read them.
         parsed = fl.parsed.persist(StorageLevel.MEMORY_AND_DISK)
         rejects(parsed).write.mode("overwrite").parquet(f"{out}/quarantine/load={tag}")
-        new = latest_detail(valid_orders(parsed.where("is_typed"))).withColumn(
+        latest_detail(valid_orders(parsed.where("is_typed"))).withColumn(
             "ingestion_ts", F.current_timestamp()
-        ).select(*DETAIL_COLUMNS, *ARRIVAL_KEY)
-        base = spark.read.parquet(f"{out}/detail/load={last}") if last else None
-        merged = merge_by_arrival(base, new).persist(StorageLevel.MEMORY_AND_DISK)
-        merged.write.mode("overwrite").parquet(f"{out}/detail/load={tag}")
-        summarize(merged).select(*SUMMARY_COLUMNS).write.mode("overwrite").parquet(f"{out}/summary/load={tag}")
-        day_files.select("file_id").write.mode("overwrite").parquet(f"{out}/loaded/load={tag}")
-        merged.unpersist()
+        ).select(*DETAIL_COLUMNS, *ARRIVAL_ORDER).write.mode("overwrite").parquet(f"{out}/detail/load={tag}")
         parsed.unpersist()
+        new = spark.read.parquet(f"{out}/detail/load={tag}")
+        if last:
+            entering, leaving = replaced_rows(_detail_log(spark, out, last), new)
+            before = spark.read.parquet(f"{out}/summary/load={last}")
+            state = next_state(before, contribution(entering, 1), contribution(leaving, -1))
+        else:
+            state = next_state(contribution(new, 1))
+        state.write.mode("overwrite").parquet(f"{out}/summary/load={tag}")
+        day_files.select("file_id").write.mode("overwrite").parquet(f"{out}/loaded/load={tag}")
         last = tag
         done += 1
     return done
@@ -89,7 +101,7 @@ def read_state(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     """Detail and summary after the last load, and the quarantine of all loads."""
     last = spark.read.parquet(f"{out}/loaded").agg(F.max("load")).collect()[0][0]
     return {
-        "orders_staging": spark.read.parquet(f"{out}/detail/load={last}").select(*DETAIL_COLUMNS),
-        "orders_summary": spark.read.parquet(f"{out}/summary/load={last}").select(*SUMMARY_COLUMNS),
+        "orders_staging": latest_per_key(_detail_log(spark, out, last)).select(*DETAIL_COLUMNS),
+        "orders_summary": finish_summary(spark.read.parquet(f"{out}/summary/load={last}")).select(*SUMMARY_COLUMNS),
         "quarantine": spark.read.parquet(f"{out}/quarantine").where(F.col("load") <= last).drop("load"),
     }

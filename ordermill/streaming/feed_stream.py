@@ -33,10 +33,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ordermill.functions import MoneyParts, money_parts, money_total, unit_sum
 from ordermill.operators.dedup import latest_per_key
 from ordermill.operators.enrich import valid_orders
 from ordermill.operators.parse import parse_lines, rejects
+from ordermill.operators.running_summary import contribution, finish_summary, next_state
 from ordermill.plans.workspace import read_if_there
 from ordermill.schemas import DETAIL_COLUMNS, DETAIL_SCHEMA, REJECT_COLUMNS, SUMMARY_COLUMNS
 from ordermill.sources.feed import strip_cr
@@ -64,14 +64,6 @@ CHANGE_SCHEMA = StructType(
     [StructField(f"new_{f.name}", f.dataType, True) for f in VERSION_FIELDS]
     + [StructField(f"old_{f.name}", f.dataType, True) for f in VERSION_FIELDS]
 )
-# Summary state per (category, year, month): exact parts of the revenue total.
-SUMMARY_STATE = (
-    "category string, order_year int, order_month int, orders bigint, units bigint, "
-    "whole decimal(38,0), fraction decimal(38,0), large double, n_nan bigint, n_pos bigint, n_neg bigint"
-)
-
-
-PART_TYPES = ("decimal(38,0)", "decimal(38,0)", "double", "bigint", "bigint", "bigint")
 
 
 def _data_lines(stream: DataFrame) -> DataFrame:
@@ -114,27 +106,10 @@ def _decoded(changes: DataFrame) -> DataFrame:
     )
 
 
-def _contribution(changes: DataFrame, side: str, sign: int) -> DataFrame:
-    def c(name):
-        return F.col(f"{side}_{name}")
-
-    parts = money_parts(c("revenue"))
-    return changes.where(c("order_id").isNotNull()).select(
-        c("category").alias("category"), c("order_year").alias("order_year"),
-        c("order_month").alias("order_month"),
-        F.lit(sign).cast("bigint").alias("orders"),
-        (c("qty") * sign).alias("units"),
-        *[(part * sign).cast(kind).alias(name) for (name, part), kind in zip(parts._asdict().items(), PART_TYPES)],
-    )
-
-
-def finish_summary(state: DataFrame) -> DataFrame:
-    """Summary rows from the summary state (groups without orders dropped)."""
-    revenue = money_total(MoneyParts(*(F.col(name) for name in MoneyParts._fields)))
-    return state.where(F.col("orders") > 0).select(
-        "category", "order_year", "order_month", F.col("orders").alias("total_orders"),
-        F.col("units").alias("total_units"), revenue.alias("total_revenue"),
-    )
+def _side(changes: DataFrame, side: str) -> DataFrame:
+    """The ``new`` or the ``old`` versions of ``changes``, where there are any."""
+    return changes.where(F.col(f"{side}_order_id").isNotNull()).select(
+        *[F.col(f"{side}_{c}").alias(c) for c in VERSION_NAMES])
 
 
 def _last_commit(spark: SparkSession, out: str, before: int | None = None) -> int | None:
@@ -151,18 +126,14 @@ def _apply_changes(changes: DataFrame, batch_id: int, out: str) -> None:
     spark = changes.sparkSession
     # Three writes read the batch; the stateful step runs once.
     changes = _decoded(changes).persist(StorageLevel.MEMORY_AND_DISK)
-    changes.select(*[F.col(f"new_{c}").alias(c) for c in VERSION_NAMES]).write.mode("overwrite").parquet(
+    _side(changes, "new").write.mode("overwrite").parquet(
         f"{out}/detail_log/batch_id={batch_id}"
     )
-    delta = _contribution(changes, "new", 1).unionByName(_contribution(changes, "old", -1))
+    parts = [contribution(_side(changes, "new"), 1), contribution(_side(changes, "old"), -1)]
     base_v = _last_commit(spark, out, before=batch_id)
     if base_v is not None:
-        delta = delta.unionByName(spark.read.parquet(f"{out}/summary_state/v={base_v}"))
-    keys = ["category", "order_year", "order_month"]
-    state = delta.groupBy(*keys).agg(
-        F.sum("orders").alias("orders"), unit_sum(F.col("units")).alias("units"),
-        *[F.sum(name).cast(kind).alias(name) for name, kind in zip(MoneyParts._fields, PART_TYPES)],
-    ).where(F.col("orders") > 0)
+        parts.append(spark.read.parquet(f"{out}/summary_state/v={base_v}"))
+    state = next_state(*parts)
     state.write.mode("overwrite").parquet(f"{out}/summary_state/v={batch_id}")
     marker = StructType([StructField("committed", LongType())])
     spark.createDataFrame([(batch_id,)], marker).write.mode("overwrite").parquet(
