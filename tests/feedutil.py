@@ -23,3 +23,15 @@ def feed_from_files(spark: SparkSession, files: list[str], days_apart: bool = Fa
     lines = spark.createDataFrame(line_rows, "line_id bigint, file_id bigint, line_no int, line string")
     files_df = spark.createDataFrame(file_rows, "file_id bigint, path string, landed_at timestamp, exporter string")
     return lines, files_df
+
+
+def counted(df):
+    """``df``, and an accumulator that counts its rows each time they are computed."""
+    seen = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), seen
