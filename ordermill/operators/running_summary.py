@@ -6,6 +6,7 @@ revenue total, so that withdrawing a row leaves nothing of it behind.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
@@ -16,21 +17,30 @@ from ordermill.operators.summary import SUMMARY_KEYS
 PART_TYPES = ("decimal(38,0)", "decimal(38,0)", "double", "bigint", "bigint", "bigint")
 
 
-def contribution(rows: DataFrame, sign: int) -> DataFrame:
-    """What detail ``rows`` add to the state (``sign`` 1) or take from it (-1)."""
+def contribution(rows: DataFrame, sign: int, *kept: str) -> DataFrame:
+    """What detail ``rows`` add to the state (``sign`` 1) or take from it (-1), with the columns ``kept``."""
     parts = money_parts(F.col("revenue"))
     return rows.select(
-        *SUMMARY_KEYS, F.lit(sign).cast("bigint").alias("orders"), (F.col("qty") * sign).cast("decimal(38,0)").alias("units"),
+        *kept, *SUMMARY_KEYS, F.lit(sign).cast("bigint").alias("orders"), (F.col("qty") * sign).cast("decimal(38,0)").alias("units"),
         *[(part * sign).cast(kind).alias(name) for (name, part), kind in zip(parts._asdict().items(), PART_TYPES)],
     )
 
 
 def next_state(*parts: DataFrame) -> DataFrame:
     """The state that earlier states and contributions sum up to, without groups that have no orders left."""
-    return reduce(DataFrame.unionByName, parts).groupBy(*SUMMARY_KEYS).agg(
+    return _summed(SUMMARY_KEYS, parts).where(F.col("orders") > 0)
+
+
+def changes_by(column: str, *parts: DataFrame) -> DataFrame:
+    """The contributions summed up for each value of ``column``."""
+    return _summed([column, *SUMMARY_KEYS], parts)
+
+
+def _summed(keys: Sequence[str], parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts).groupBy(*keys).agg(
         F.sum("orders").alias("orders"), F.sum("units").cast("decimal(38,0)").alias("units"),
         *[F.sum(name).cast(kind).alias(name) for name, kind in zip(MoneyParts._fields, PART_TYPES)],
-    ).where(F.col("orders") > 0)
+    )
 
 
 def finish_summary(state: DataFrame) -> DataFrame:

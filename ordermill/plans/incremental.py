@@ -1,107 +1,46 @@
-"""Load the feed one landing day at a time, restartable after any day.
+"""Load the feed by landing days, restartable after any day.
 
-State lives under one output folder:
+Each landing day is a load of its own in the change log (``change_log``): its
+versions replace stored ones that arrived earlier, the summary changes with it,
+and its malformed lines are quarantined. ``loaded`` records each load's files.
 
-- ``loaded/load=<n>``: the file ids of the n-th load (written last, it is that
-  load's commit);
-- ``detail/load=<n>``: the latest version of each order it brought. The detail
-  table is the latest version of every order over all loads;
-- ``summary/load=<n>``: the summary's state after it;
-- ``quarantine/load=<n>``: its malformed lines.
-
-A run loads the files not yet recorded as loaded, one landing day at a time in
-ascending order, each as the next load. A version counts where it arrived later
-(landed_at, file_id, line_no) than the stored ones; the summary gains its values
-and loses those of the version it replaces. So a load writes what the day brought,
-however large the detail is, and reads a few columns of it. A load that stopped
-half way is redone, and a file that turns up for an earlier day is simply part of
-a later load.
+A run takes all days with files not yet recorded, in ascending order. Days that
+wait together are parsed and written together, which costs one pass over their
+lines instead of one per day. A run that stopped half way is redone, and a file
+that turns up for an earlier day is simply part of a later load.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ordermill.operators.dedup import latest_per_key
-from ordermill.operators.enrich import valid_orders
-from ordermill.operators.parse import rejects
 from ordermill.operators.quality import utc_date
-from ordermill.operators.running_summary import contribution, finish_summary, next_state
-from ordermill.operators.summary import SUMMARY_KEYS
-from ordermill.plans.load import FeedLoad, latest_detail
-from ordermill.plans.workspace import read_if_there
-from ordermill.schemas import DETAIL_COLUMNS, SUMMARY_COLUMNS
-from ordermill.sources.feed import ARRIVAL_ORDER
-
-
-def replaced_rows(log: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What the versions ``new`` (one per order) change in the detail table that ``log`` holds.
-
-    Returns the rows that enter the detail and those that leave it, each with
-    the summary's columns. Of the log, only these columns of the orders in
-    ``new`` are read.
-    """
-    narrow = ["order_id", *ARRIVAL_ORDER, *SUMMARY_KEYS, "qty", "revenue"]
-    new = new.select(*narrow)
-    stored = latest_per_key(log.select(*narrow).join(new.select("order_id"), "order_id", "left_semi"))
-    held = stored.select("order_id", F.struct(*stored.columns).alias("old"))
-    both = new.select("order_id", F.struct(*narrow).alias("new")).join(held, "order_id", "left")
-    key = lambda side: F.struct(*[F.col(f"{side}.{k}") for k in ARRIVAL_ORDER])
-    changed = both.where(F.col("old").isNull() | (key("new") > key("old")))
-    return changed.select("new.*"), changed.where(F.col("old").isNotNull()).select("old.*")
+from ordermill.plans.change_log import append_part, last_part, read_state
+from ordermill.plans.load import FeedLoad
 
-
-def _detail_log(spark: SparkSession, out: str, last: int) -> DataFrame:
-    return spark.read.parquet(f"{out}/detail").where(F.col("load") <= last).drop("load")
+__all__ = ["load_by_day", "read_state"]
 
 
 def load_by_day(
     spark: SparkSession, lines: DataFrame, files: DataFrame, out: str, max_days: int | None = None
 ) -> int:
     """Load pending landing days in order; stop after ``max_days`` days. Returns days loaded."""
-    loaded = read_if_there(spark, f"{out}/loaded")
     pending = files.select("file_id", "landed_at", utc_date(F.col("landed_at")).alias("day"))
-    last = 0
-    if loaded is not None:
+    last, first = last_part(spark, out), 1
+    if last is not None:
+        loaded = spark.read.parquet(f"{out}/loaded").where(F.col("part") <= last)
         pending = pending.join(loaded.select("file_id"), "file_id", "left_anti")
-        last = loaded.agg(F.max("load")).collect()[0][0]
-    days = [r.day for r in pending.select("day").distinct().orderBy("day").collect()]
-    done = 0
-    for day in days:
-        if max_days is not None and done >= max_days:
-            break
-        day_files = pending.where(F.col("day") == F.lit(day)).select("file_id", "landed_at")
-        # The join with the day's files picks the lines; the range lets the scan skip what lies outside.
-        lo, hi = day_files.agg(F.min("file_id"), F.max("file_id")).first()
-        fl = FeedLoad(lines.where(F.col("file_id").between(lo, hi)), day_files)
-        tag = last + 1
-        # The day's lines are parsed once; quarantine and versions both read them.
-        parsed = fl.parsed.persist(StorageLevel.MEMORY_AND_DISK)
-        rejects(parsed).write.mode("overwrite").parquet(f"{out}/quarantine/load={tag}")
-        latest_detail(valid_orders(parsed.where("is_typed"))).withColumn(
-            "ingestion_ts", F.current_timestamp()
-        ).select(*DETAIL_COLUMNS, *ARRIVAL_ORDER).write.mode("overwrite").parquet(f"{out}/detail/load={tag}")
-        parsed.unpersist()
-        new = spark.read.parquet(f"{out}/detail/load={tag}")
-        if last:
-            entering, leaving = replaced_rows(_detail_log(spark, out, last), new)
-            before = spark.read.parquet(f"{out}/summary/load={last}")
-            state = next_state(before, contribution(entering, 1), contribution(leaving, -1))
-        else:
-            state = next_state(contribution(new, 1))
-        state.write.mode("overwrite").parquet(f"{out}/summary/load={tag}")
-        day_files.select("file_id").write.mode("overwrite").parquet(f"{out}/loaded/load={tag}")
-        last = tag
-        done += 1
-    return done
-
-
-def read_state(spark: SparkSession, out: str) -> dict[str, DataFrame]:
-    """Detail and summary after the last load, and the quarantine of all loads."""
-    last = spark.read.parquet(f"{out}/loaded").agg(F.max("load")).collect()[0][0]
-    return {
-        "orders_staging": latest_per_key(_detail_log(spark, out, last)).select(*DETAIL_COLUMNS),
-        "orders_summary": finish_summary(spark.read.parquet(f"{out}/summary/load={last}")).select(*SUMMARY_COLUMNS),
-        "quarantine": spark.read.parquet(f"{out}/quarantine").where(F.col("load") <= last).drop("load"),
-    }
+        first = loaded.agg(F.max("load")).first()[0] + 1
+    days = [r.day for r in pending.select("day").distinct().orderBy("day").collect()][:max_days]
+    if not days:
+        return 0
+    numbers = spark.createDataFrame([(day, first + i) for i, day in enumerate(days)], "day date, load int")
+    now = pending.join(F.broadcast(numbers), "day")
+    # The join with the pending files picks the lines; the range lets the scan skip what lies outside.
+    lo, hi = now.agg(F.min("file_id"), F.max("file_id")).first()
+    parsed = FeedLoad(lines.where(F.col("file_id").between(lo, hi)), now).parsed_once().parsed
+    part = 0 if last is None else last + 1
+    now.select("file_id", "load").write.mode("overwrite").parquet(f"{out}/loaded/part={part}")
+    parsed = parsed.withColumn("day", utc_date(F.col("landed_at"))).join(F.broadcast(numbers), "day").drop("day")
+    append_part(parsed, F.col("load"), out, part)
+    return len(days)

@@ -1,5 +1,6 @@
 """The day-by-day load, stopped and restarted, ends equal to one full load."""
 
+from ordermill.plans.change_log import summary_after
 from ordermill.plans.incremental import load_by_day, read_state
 from ordermill.plans.load import FeedLoad
 from feedutil import feed_from_files
@@ -42,3 +43,14 @@ def test_late_files_and_second_loads_of_a_day(spark, scratch_dir):
     assert len(loaded) == len(set(loaded)) == files.count()
     got, want = read_state(spark, out)["orders_staging"].drop("ingestion_ts"), FeedLoad(lines, files).staging.drop("ingestion_ts")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_days_loaded_together_keep_the_summary_of_each(spark, scratch_dir):
+    lines, files = feed_from_files(spark, FILES, days_apart=True)
+    out = f"{scratch_dir}/together"
+    assert load_by_day(spark, lines, files, out) == 5
+    for day in range(1, 6):
+        got, want = summary_after(spark, out, day), FeedLoad(lines, files.where(f"file_id <= {day}")).summary
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert {r.load: r.file_id for r in spark.read.parquet(f"{out}/loaded").collect()} == {day: day for day in range(1, 6)}
+    assert spark.read.parquet(f"{out}/commits").count() == 1
