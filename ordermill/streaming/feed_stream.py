@@ -1,195 +1,57 @@
 """Keep the detail table, summary and quarantine current as files land.
 
 The stream reads landed feed rows (line_id, file_id, line_no, line,
-landed_at) from a landing folder and runs two queries over it:
-
-* **Quarantine.** Malformed data lines go to a parquet file sink, which
-  records every batch it wrote in its own log, so each line lands exactly
-  once across restarts.
-* **Detail and summary.** Valid versions are keyed by order id in a stateful
-  operator (``applyInPandasWithState``). Its state holds each order's current
-  version; a version replaces it only when it arrived later (landed_at,
-  file_id, line_no), and each replacement is emitted as an (old, new) pair.
-  Every micro-batch then appends the new versions to the detail change log
-  and applies the pairs to the summary state: the new version's contribution
-  is added and the old one withdrawn. Work per batch is proportional to the
-  batch, not to the table.
-
-The detail table is the newest version per order id in the change log
-(``read_outputs``); the summary of a batch is written as a new version
-followed by a commit marker, and a replayed batch rewrites the same folders.
-Progress lives in the two checkpoint folders; restarting with the same
-folders resumes where the last run stopped.
+landed_at) from a landing folder. Every micro-batch is a load of the change log
+(``plans.change_log``): malformed lines are quarantined, an order's stored
+version is replaced where a later one arrived (landed_at, file_id, line_no), and
+the summary gains the new version's values and loses the old one's.
+
+A batch that is replayed after a stop is written anew under its own number, so
+each line takes effect once. Progress lives in the checkpoint folder; restarting
+with the same folders resumes where the last run stopped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ordermill.operators.dedup import latest_per_key
-from ordermill.operators.enrich import valid_orders
-from ordermill.operators.parse import parse_lines, rejects
-from ordermill.operators.running_summary import contribution, finish_summary, next_state
-from ordermill.plans.workspace import read_if_there
-from ordermill.schemas import DETAIL_COLUMNS, DETAIL_SCHEMA, REJECT_COLUMNS, SUMMARY_COLUMNS
+from ordermill.operators.parse import parse_lines
+from ordermill.plans.change_log import append_part, read_state as read_outputs
+from ordermill.plans.load import stored_parse
 from ordermill.sources.feed import strip_cr
 
+__all__ = ["read_outputs", "run_feed_stream"]
+
 LANDED_SCHEMA = "line_id bigint, file_id bigint, line_no int, line string, landed_at timestamp"
-ARRIVAL_KEY = ("landed_at", "file_id", "line_no")
-# Columns that cross the pandas state function as text: pandas reads a double's
-# NaN as a missing value and turns integer columns holding nulls into floats.
-# Text keeps both exact (the shortest decimal text parses back to the same
-# double) and keeps nulls as nulls.
-AS_TEXT = ("amount", "revenue", "order_year", "order_month")
-TEXT_TYPES = {"amount": "double", "revenue": "double", "order_year": "int", "order_month": "int"}
-# A version as kept in state and in the change log: the detail columns
-# (ingestion_ts is the batch's read time) plus its arrival key.
-VERSION_FIELDS = [
-    StructField(f.name, StringType(), f.nullable) if f.name in AS_TEXT else f for f in DETAIL_SCHEMA.fields
-] + [
-    StructField("landed_at", DETAIL_SCHEMA["ingestion_ts"].dataType, False),
-    StructField("file_id", LongType(), False),
-    StructField("line_no", DETAIL_SCHEMA["order_year"].dataType, False),
-]
-VERSION_NAMES = [f.name for f in VERSION_FIELDS]
-STATE_SCHEMA = StructType([StructField(f.name, f.dataType, True) for f in VERSION_FIELDS])
-CHANGE_SCHEMA = StructType(
-    [StructField(f"new_{f.name}", f.dataType, True) for f in VERSION_FIELDS]
-    + [StructField(f"old_{f.name}", f.dataType, True) for f in VERSION_FIELDS]
-)
 
 
-def _data_lines(stream: DataFrame) -> DataFrame:
-    return stream.where(F.col("line_no") != 1).select(
+def _data_lines(landed: DataFrame) -> DataFrame:
+    return landed.where(F.col("line_no") != 1).select(
         "line_id", "file_id", "line_no", "landed_at", strip_cr(F.col("line")).alias("text")
     )
 
 
-OUTPUT_COLUMNS = [f"new_{c}" for c in VERSION_NAMES] + [f"old_{c}" for c in VERSION_NAMES]
-_KEY_AT = [VERSION_NAMES.index(k) for k in ARRIVAL_KEY]
-
-
-def _upsert(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the later-arriving version of one order; emit (new, old) when it changes."""
-    best, best_key = None, None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        last = np.lexsort((pdf["line_no"].to_numpy(), pdf["file_id"].to_numpy(), pdf["landed_at"].to_numpy()))[-1]
-        row = pdf.iloc[last]
-        row_key = (row["landed_at"], row["file_id"], row["line_no"])
-        if best is None or row_key > best_key:
-            best, best_key = [row[c] for c in VERSION_NAMES], row_key
-    if best is None:
-        return
-    old = list(state.get) if state.exists else None
-    if old is not None:
-        old_key = tuple(pd.Timestamp(old[i]) if k == "landed_at" else old[i] for i, k in zip(_KEY_AT, ARRIVAL_KEY))
-        new_key = (pd.Timestamp(best_key[0]),) + tuple(best_key[1:])
-        if old_key >= new_key:
-            return
-    state.update(tuple(best))
-    yield pd.DataFrame([best + (old if old is not None else [None] * len(VERSION_NAMES))], columns=OUTPUT_COLUMNS)
-
-
-def _decoded(changes: DataFrame) -> DataFrame:
-    """Changes with the text-encoded doubles turned back into doubles."""
-    return changes.withColumns(
-        {f"{side}_{c}": F.col(f"{side}_{c}").cast(TEXT_TYPES[c]) for side in ("new", "old") for c in AS_TEXT}
-    )
-
-
-def _side(changes: DataFrame, side: str) -> DataFrame:
-    """The ``new`` or the ``old`` versions of ``changes``, where there are any."""
-    return changes.where(F.col(f"{side}_order_id").isNotNull()).select(
-        *[F.col(f"{side}_{c}").alias(c) for c in VERSION_NAMES])
-
-
-def _last_commit(spark: SparkSession, out: str, before: int | None = None) -> int | None:
-    commits = read_if_there(spark, f"{out}/commits")
-    if commits is None:
-        return None
-    if before is not None:
-        commits = commits.where(F.col("batch_id") < before)
-    v = commits.agg(F.max("batch_id")).collect()[0][0]
-    return None if v is None else int(v)
+def _load_batch(landed: DataFrame, batch_id: int, out: str) -> None:
+    append_part(stored_parse(parse_lines(_data_lines(landed))), F.lit(batch_id), out, batch_id)
 
 
-def _apply_changes(changes: DataFrame, batch_id: int, out: str) -> None:
-    spark = changes.sparkSession
-    # Three writes read the batch; the stateful step runs once.
-    changes = _decoded(changes).persist(StorageLevel.MEMORY_AND_DISK)
-    _side(changes, "new").write.mode("overwrite").parquet(
-        f"{out}/detail_log/batch_id={batch_id}"
-    )
-    parts = [contribution(_side(changes, "new"), 1), contribution(_side(changes, "old"), -1)]
-    base_v = _last_commit(spark, out, before=batch_id)
-    if base_v is not None:
-        parts.append(spark.read.parquet(f"{out}/summary_state/v={base_v}"))
-    state = next_state(*parts)
-    state.write.mode("overwrite").parquet(f"{out}/summary_state/v={batch_id}")
-    marker = StructType([StructField("committed", LongType())])
-    spark.createDataFrame([(batch_id,)], marker).write.mode("overwrite").parquet(
-        f"{out}/commits/batch_id={batch_id}"
-    )
-    changes.unpersist()
-
-
-def read_outputs(spark: SparkSession, out: str) -> dict[str, DataFrame]:
-    """The current detail (newest version per order in the change log), the
-    summary of the newest committed batch and the whole quarantine."""
-    v = _last_commit(spark, out)
-    if v is None:
-        raise ValueError(f"no committed batch under {out}")
-    log = spark.read.parquet(f"{out}/detail_log").where(F.col("batch_id") <= v).drop("batch_id")
-    detail = latest_per_key(log).select(*DETAIL_COLUMNS)
-    summary = finish_summary(spark.read.parquet(f"{out}/summary_state/v={v}")).select(*SUMMARY_COLUMNS)
-    quarantine = spark.read.parquet(f"{out}/quarantine").select(*REJECT_COLUMNS)
-    return {"orders_staging": detail, "orders_summary": summary, "quarantine": quarantine}
-
-
-def run_feed_stream(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = 8
-) -> None:
+def run_feed_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, batch_bytes: int = 128 << 20) -> None:
     """Process every landed file not processed yet, then stop (available-now trigger).
 
-    Calling it again later with the same folders picks up newly landed files.
+    Landed files differ much in size and most are small, so a batch is bounded by
+    its bytes, not by its files. Calling it again later with the same folders picks
+    up newly landed files.
     """
     source = (
         spark.readStream.schema(LANDED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("recursiveFileLookup", True)
         .parquet(landing)
     )
-    parsed = parse_lines(_data_lines(source))
-
-    quarantine = (
-        rejects(parsed).writeStream.format("parquet")
-        .option("path", f"{out}/quarantine")
-        .option("checkpointLocation", f"{checkpoint}/quarantine")
-        .trigger(availableNow=True)
-        .start()
-    )
-
-    versions = valid_orders(parsed.where("is_typed")).withColumn("ingestion_ts", F.current_timestamp())
-    versions = versions.withColumns({c: F.col(c).cast("string") for c in AS_TEXT})
-    changes = versions.select(*VERSION_NAMES).groupBy("order_id").applyInPandasWithState(
-        _upsert, outputStructType=CHANGE_SCHEMA, stateStructType=STATE_SCHEMA,
-        outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    detail = (
-        changes.writeStream.foreachBatch(lambda df, bid: _apply_changes(df, bid, out))
-        .option("checkpointLocation", f"{checkpoint}/detail")
-        .outputMode("update")
+    (
+        source.writeStream.foreachBatch(lambda landed, batch_id: _load_batch(landed, batch_id, out))
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
+        .awaitTermination()
     )
-    quarantine.awaitTermination()
-    detail.awaitTermination()
