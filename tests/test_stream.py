@@ -30,3 +30,8 @@ def test_each_malformed_line_is_quarantined_once(streamed):
     load, got, batches = streamed
     assert _rows(got["quarantine"]) == _rows(load.rejects) and got["quarantine"].count() == 20
     assert batches == 2, "small files share a batch"
+
+
+def test_detail_equals_a_full_load(streamed):
+    load, got, _ = streamed
+    assert _rows(got["orders_staging"]) == _rows(load.staging)
