@@ -35,3 +35,8 @@ def test_each_malformed_line_is_quarantined_once(streamed):
 def test_detail_equals_a_full_load(streamed):
     load, got, _ = streamed
     assert _rows(got["orders_staging"]) == _rows(load.staging)
+
+
+def test_summary_equals_a_full_load(streamed):
+    load, got, _ = streamed
+    assert _rows(got["orders_summary"]) == _rows(load.summary)
