@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from ordermill.plans.workspace import written
+
 # Below this estimate a month's distinct count is recomputed exactly.
 EXACT_BELOW = 1000
 
@@ -13,9 +15,10 @@ def approx_distinct_orders_monthly(valid: DataFrame, rsd: float = 0.01) -> DataF
 
     The sketch merges map-side, so a hot month never gathers its ids. Months
     whose estimate is small are recounted exactly: their rows are few by
-    definition of the threshold's distinct count.
+    definition of the threshold's distinct count. Both counts read the ids from
+    the work folder, so that the feed is parsed once.
     """
-    dated = valid.where(F.col("order_year").isNotNull()).select("order_year", "order_month", "order_id")
+    dated = written(valid.where(F.col("order_year").isNotNull()).select("order_year", "order_month", "order_id"), "order_months")
     est = dated.groupBy("order_year", "order_month").agg(
         F.approx_count_distinct("order_id", rsd).alias("approx")
     )
