@@ -9,6 +9,7 @@ from ordermill.functions import line_revenue, order_date_parts, title_case
 from ordermill.operators.dedup import mark_winners
 from ordermill.operators.enrich import is_valid
 from ordermill.operators.sequence import running_index, running_max_before
+from ordermill.plans.workspace import written
 from ordermill.sources.feed import ARRIVAL_ORDER
 
 # Columns that make up an order version's content.
@@ -119,11 +120,13 @@ def late_order_lines(valid: DataFrame, lag_months: int = 2) -> DataFrame:
 
     The watermark in force for a file is the newest order month of all
     earlier-arriving files minus ``lag_months``; rows of one file never move
-    it for each other.
+    it for each other. Watermarks and late lines are both found in what is
+    written here, so that the feed is parsed once.
     """
-    dated = valid.where(F.col("order_year").isNotNull()).withColumn(
-        "_m", F.col("order_year") * 12 + F.col("order_month") - 1
-    )
+    dated = written(valid.where(F.col("order_year").isNotNull()).select(
+        "line_id", "order_id", "file_id", "landed_at", "order_year", "order_month",
+        (F.col("order_year") * 12 + F.col("order_month") - 1).alias("_m"),
+    ), "order_months")
     per_file = dated.groupBy("file_id", "landed_at").agg(F.max("_m").alias("_fmax"))
     marks = running_max_before(per_file, ("landed_at", "file_id"), "_fmax", "_before").select(
         "file_id", (F.col("_before") - lag_months).alias("_wm")
