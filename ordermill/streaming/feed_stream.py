@@ -19,6 +19,7 @@ from ordermill.operators.parse import parse_lines
 from ordermill.plans.change_log import append_part, read_state as read_outputs
 from ordermill.plans.load import stored_parse
 from ordermill.sources.feed import strip_cr
+from ordermill.sources.files import few_listing_tasks
 
 __all__ = ["read_outputs", "run_feed_stream"]
 
@@ -42,16 +43,17 @@ def run_feed_stream(spark: SparkSession, landing: str, out: str, checkpoint: str
     its bytes, not by its files. Calling it again later with the same folders picks
     up newly landed files.
     """
-    source = (
-        spark.readStream.schema(LANDED_SCHEMA)
-        .option("maxBytesPerTrigger", batch_bytes)
-        .option("recursiveFileLookup", True)
-        .parquet(landing)
-    )
-    (
-        source.writeStream.foreachBatch(lambda landed, batch_id: _load_batch(landed, batch_id, out))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    with few_listing_tasks(spark):
+        source = (
+            spark.readStream.schema(LANDED_SCHEMA)
+            .option("maxBytesPerTrigger", batch_bytes)
+            .option("recursiveFileLookup", True)
+            .parquet(landing)
+        )
+        (
+            source.writeStream.foreachBatch(lambda landed, batch_id: _load_batch(landed, batch_id, out))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+            .awaitTermination()
+        )
