@@ -20,10 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ordermill.operators.dedup import latest_per_key
-from ordermill.operators.enrich import valid_orders
 from ordermill.operators.parse import rejects
 from ordermill.operators.running_summary import changes_by, contribution, finish_summary, next_state
 from ordermill.operators.summary import SUMMARY_KEYS
+from ordermill.plans.load import latest_detail
 from ordermill.plans.workspace import read_if_there
 from ordermill.schemas import DETAIL_COLUMNS, REJECT_COLUMNS, SUMMARY_COLUMNS
 from ordermill.sources.feed import ARRIVAL_ORDER
@@ -68,9 +68,7 @@ def append_part(parsed: DataFrame, load: Column, out: str, part: int) -> None:
     spark = parsed.sparkSession
     parsed = parsed.withColumn("load", load)
     rejects(parsed).write.mode("overwrite").parquet(f"{out}/quarantine/part={part}")
-    content = [c for c in DETAIL_COLUMNS if c != "ingestion_ts"]
-    versions = valid_orders(parsed.where("is_typed")).select("load", *content, *ARRIVAL_ORDER)
-    latest_per_key(versions, ("load", "order_id")).withColumn("ingestion_ts", F.current_timestamp()).select(
+    latest_detail(parsed.where("is_typed"), "load").withColumn("ingestion_ts", F.current_timestamp()).select(
         "load", *DETAIL_COLUMNS, *ARRIVAL_ORDER).write.mode("overwrite").parquet(f"{out}/detail/part={part}")
     log = spark.read.parquet(f"{out}/detail")
     earlier = log.where(F.col("part") < part) if part else None

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ordermill.operators.enrich import valid_orders
 from ordermill.operators.parse import rejects, repair_quantities
 from ordermill.operators.summary import summarize
 from ordermill.plans.load import FeedLoad, latest_detail
@@ -30,8 +29,8 @@ def merge_by_arrival(base: DataFrame, new: DataFrame) -> DataFrame:
     return joined.select(F.when(newer, F.col("n")).otherwise(F.col("o")).alias("r")).select("r.*")
 
 
-def _detail(valid: DataFrame, ingestion_ts: F.Column) -> DataFrame:
-    return latest_detail(valid).withColumn("ingestion_ts", ingestion_ts).select(*DETAIL_COLUMNS, *ARRIVAL_ORDER)
+def _detail(typed: DataFrame, ingestion_ts: F.Column) -> DataFrame:
+    return latest_detail(typed).withColumn("ingestion_ts", ingestion_ts).select(*DETAIL_COLUMNS, *ARRIVAL_ORDER)
 
 
 def _write(detail: DataFrame, quarantine: DataFrame, out: str) -> None:
@@ -45,7 +44,7 @@ def _write(detail: DataFrame, quarantine: DataFrame, out: str) -> None:
 def finish_load(load: FeedLoad, out: str) -> None:
     """Load everything and write it as a finished load."""
     load = load.parsed_once()
-    _write(_detail(load.valid, load.ingestion_ts), load.rejects, out)
+    _write(_detail(load.typed, load.ingestion_ts), load.rejects, out)
 
 
 def read_load(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -69,7 +68,7 @@ def replay_quarantine(lines: DataFrame, files: DataFrame, finished: str, out: st
     quarantine = spark.read.parquet(f"{finished}/quarantine")
     load = FeedLoad(lines.join(quarantine.select("line_id"), "line_id", "left_semi"), files)
     repaired = repair_quantities(load.parsed)
-    new = _detail(valid_orders(repaired.where("is_typed")), load.ingestion_ts)
+    new = _detail(repaired.where("is_typed"), load.ingestion_ts)
     _write(merge_by_arrival(spark.read.parquet(f"{finished}/detail"), new), rejects(repaired), out)
 
 
@@ -83,6 +82,6 @@ def retract_files(lines: DataFrame, files: DataFrame, listed: DataFrame, finishe
     detail = spark.read.parquet(f"{finished}/detail")
     affected = detail.join(listed, "file_id", "left_semi").select("order_id")
     load = FeedLoad(lines.join(listed, "file_id", "left_anti"), files)
-    again = _detail(valid_orders(load.typed.join(affected, "order_id", "left_semi")), load.ingestion_ts)
+    again = _detail(load.typed.join(affected, "order_id", "left_semi"), load.ingestion_ts)
     kept = spark.read.parquet(f"{finished}/quarantine").join(listed, "file_id", "left_anti")
     _write(detail.join(listed, "file_id", "left_anti").select(*again.columns).unionByName(again), kept, out)

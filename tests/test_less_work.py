@@ -30,3 +30,9 @@ def test_many_folders_are_listed_by_few_tasks(spark, scratch_dir):
     with few_listing_tasks(spark):
         spark.read.option("recursiveFileLookup", True).schema("id bigint").parquet(path)
     assert 1 < _most_tasks(spark, "listing") <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_only_latest_versions_get_derived_columns(spark):
+    plan = FeedLoad(*feed_from_files(spark, FILES)).staging._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Aggregate", 1)
+    assert "AS revenue" in above and "AS revenue" not in below
