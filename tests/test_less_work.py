@@ -36,3 +36,11 @@ def test_only_latest_versions_get_derived_columns(spark):
     plan = FeedLoad(*feed_from_files(spark, FILES)).staging._jdf.queryExecution().optimizedPlan().toString()
     above, below = plan.split("Aggregate", 1)
     assert "AS revenue" in above and "AS revenue" not in below
+
+
+def test_json_lines_are_compressed(spark, scratch_dir):
+    df = spark.range(5)
+    write_jsonl(df, f"{scratch_dir}/zipped")
+    parts = glob.glob(f"{scratch_dir}/zipped/part-*")
+    assert parts and all(p.endswith(".json.gz") for p in parts)
+    assert read_jsonl(spark, f"{scratch_dir}/zipped", df.schema).count() == 5
