@@ -44,3 +44,19 @@ def test_json_lines_are_compressed(spark, scratch_dir):
     parts = glob.glob(f"{scratch_dir}/zipped/part-*")
     assert parts and all(p.endswith(".json.gz") for p in parts)
     assert read_jsonl(spark, f"{scratch_dir}/zipped", df.schema).count() == 5
+
+
+def test_lines_of_a_long_file_are_numbered_without_sorting_text(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/long")
+    manifest = spark.createDataFrame([(n, f"file://{scratch_dir}/long/{name}.csv", 0) for n, name in ((1, "a"), (2, "b"))], "file_id long, uri string, landed_at int")
+    for name in "ab":
+        with open(f"{scratch_dir}/long/{name}.csv", "w") as f:
+            f.write("\n".join(f"{name}{i}" for i in range(1, 501)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        lines, _ = read_landed_files(spark, manifest, root=f"{scratch_dir}/long")
+        assert {(r.file_id, r.line_no, r.line) for r in lines.collect()} == {(n, i, f"{name}{i}") for n, name in ((1, "a"), (2, "b")) for i in range(1, 501)}
+        assert "RepartitionByExpression" not in lines._jdf.queryExecution().analyzed().toString()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
