@@ -60,3 +60,9 @@ def test_lines_of_a_long_file_are_numbered_without_sorting_text(spark, scratch_d
         assert "RepartitionByExpression" not in lines._jdf.queryExecution().analyzed().toString()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_ranks_start_anew_within_a_group_of_files(spark):
+    lines, files = feed_from_files(spark, FILES)
+    got = with_arrival(lines.where("line_no > 1").select("file_id", "line_no"), lines, files.selectExpr("*", "file_id > 2 as late"), "late")
+    assert sorted((r.late, r.arrival) for r in got.collect()) == [(False, n) for n in range(1, 5)] + [(True, n) for n in range(1, 9)]
