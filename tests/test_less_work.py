@@ -66,3 +66,12 @@ def test_ranks_start_anew_within_a_group_of_files(spark):
     lines, files = feed_from_files(spark, FILES)
     got = with_arrival(lines.where("line_no > 1").select("file_id", "line_no"), lines, files.selectExpr("*", "file_id > 2 as late"), "late")
     assert sorted((r.late, r.arrival) for r in got.collect()) == [(False, n) for n in range(1, 5)] + [(True, n) for n in range(1, 9)]
+
+
+def test_csv_files_in_many_folders_are_listed_by_few_tasks(spark, scratch_dir):
+    path = f"{scratch_dir}/many_csv"
+    spark.range(80).selectExpr("string(id)", "id as folder").coalesce(1).write.partitionBy("folder").text(path)
+    manifest = spark.createDataFrame([], "file_id long, uri string, landed_at timestamp")
+    spark.sparkContext.setJobGroup("listing csv", "listing csv")
+    read_landed_files(spark, manifest, root=path)
+    assert 1 < _most_tasks(spark, "listing csv") <= 4 * spark.sparkContext.defaultParallelism
