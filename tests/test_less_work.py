@@ -75,3 +75,8 @@ def test_csv_files_in_many_folders_are_listed_by_few_tasks(spark, scratch_dir):
     spark.sparkContext.setJobGroup("listing csv", "listing csv")
     read_landed_files(spark, manifest, root=path)
     assert 1 < _most_tasks(spark, "listing csv") <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_stored_lines_are_compressed_well(spark):
+    part = next(iter(written(spark.range(5), "small").inputFiles())).removeprefix("file:")
+    assert pq.ParquetFile(part).metadata.row_group(0).column(0).compression == "ZSTD"
