@@ -6,13 +6,16 @@ each order in its latest valid version.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ordermill.functions.money import MoneyParts, money_parts, money_total
 from ordermill.functions.numbers import round_half_even_2
 from ordermill.operators.dedup import latest_per_key
+from ordermill.operators.enrich import enrich, is_valid
+from ordermill.operators.parse import FIELD_NAMES
 from ordermill.operators.quality import utc_date
-from ordermill.operators.sequence import running_index
+from ordermill.operators.sequence import broadcast_if_small, running_index
 from ordermill.operators.summary import is_finite
 from ordermill.schemas import DETAIL_COLUMNS
 from ordermill.sources.feed import ARRIVAL_ORDER
@@ -20,15 +23,44 @@ from ordermill.sources.feed import ARRIVAL_ORDER
 STATE = [c for c in DETAIL_COLUMNS if c not in ("order_id", "ingestion_ts")]
 
 
-def staging_history(valid: DataFrame) -> DataFrame:
+#: Versions of an order that a window may hold.
+MANY = 100_000
+
+
+def staging_history(typed: DataFrame, many: int = MANY) -> DataFrame:
     """Every state of each order with the time it held, ``valid_to`` null while it is current.
 
     Of versions landed at one moment the last counts. Versions are compared with
-    the one before and the one after by running scans, so an order with a large
-    share of all lines is spread over many tasks.
+    the one before and the one after: by windows over one shuffle, and for orders
+    with more than ``many`` versions by running scans, which spread an order over many
+    tasks. ``typed`` is read twice, so it should be stored.
     """
-    row = F.struct(*STATE)
-    landed = latest_per_key(valid.select("order_id", *ARRIVAL_ORDER, row.alias("state")), ("order_id", "landed_at"), ("file_id", "line_no"))
+    valid = typed.where(is_valid()).select(*FIELD_NAMES, *ARRIVAL_ORDER)
+    often = valid.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > many).select("order_id")
+    often = often.persist(StorageLevel.MEMORY_AND_DISK)
+    if often.isEmpty():
+        return _history_by_window(valid)
+    often = broadcast_if_small(often)
+    return _history_by_window(valid.join(often, "order_id", "left_anti")).unionByName(
+        _history_by_scan(valid.join(often, "order_id", "left_semi")))
+
+
+def _states(landed: DataFrame) -> DataFrame:
+    return enrich(landed).select("order_id", *ARRIVAL_ORDER, F.struct(*STATE).alias("state"))
+
+
+def _history_by_window(valid: DataFrame) -> DataFrame:
+    order = Window.partitionBy("order_id").orderBy(*ARRIVAL_ORDER)
+    later = F.lead("landed_at").over(order)
+    replaced = F.lead(F.lit(True)).over(order).isNotNull() & later.eqNullSafe(F.col("landed_at"))
+    landed = valid.withColumn("_replaced", replaced).where(~F.col("_replaced"))
+    before = F.lag("state").over(order)
+    starts = _states(landed).withColumn("_before", before).where(F.col("_before").isNull() | ~F.col("state").eqNullSafe(F.col("_before")))
+    return starts.withColumn("valid_to", later).select("order_id", F.col("landed_at").alias("valid_from"), "valid_to", "state.*")
+
+
+def _history_by_scan(valid: DataFrame) -> DataFrame:
+    landed = _states(latest_per_key(valid, ("order_id", "landed_at"), ("file_id", "line_no")))
     in_order = running_index(landed.select("order_id", "landed_at", "state"), ["landed_at"], "order_id", lag_cols=["state"])
     starts = in_order.where((F.col("seq") == 1) | ~F.col("state").eqNullSafe(F.col("prev_state"))).select(
         "order_id", F.col("landed_at").alias("valid_from"), "state", (-F.unix_micros("landed_at")).alias("_back"))

@@ -80,3 +80,9 @@ def test_csv_files_in_many_folders_are_listed_by_few_tasks(spark, scratch_dir):
 def test_stored_lines_are_compressed_well(spark):
     part = next(iter(written(spark.range(5), "small").inputFiles())).removeprefix("file:")
     assert pq.ParquetFile(part).metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_history_of_orders_with_many_versions_is_the_same(spark):
+    typed = FeedLoad(*feed_from_files(spark, FILES)).typed
+    by_window, mixed = (sorted(map(str, timeline.staging_history(typed, many).collect())) for many in (100, 3))
+    assert by_window == mixed and len(by_window) == 10
