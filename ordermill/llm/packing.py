@@ -17,14 +17,15 @@ by distributed counting, and a piece's number tells its sequence.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
@@ -37,10 +38,13 @@ STEP = 16
 SHORT = 512
 #: Planning ends this close to the fewest sequences that the program allows.
 CLOSE = 0.001
+#: Bytes of text whose words are looked up together.
+TOGETHER = 8 << 20
 #: Bytes of words and ids that a task remembers.
 MEMORY = 48 << 20
 
-_PLAIN = re.compile("([a-zA-ZÀ-ÖØ-öø-ÿ]+)([.,]?)")
+#: Latin letters, then ASCII punctuation; either may be missing.
+_PLAIN = r"^(?P<stem>[a-zA-ZÀ-ÖØ-öø-ÿ]*)(?P<marks>[!-/:-@\[-`{-~]*)$"
 
 
 def _ids(ids: list[int]) -> bytes:
@@ -48,56 +52,90 @@ def _ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+class Runs(NamedTuple):
+    """Runs of token ids, one after another: run ``i`` is ``ids[ends[i - 1]:ends[i]]``."""
+
+    ids: np.ndarray
+    ends: np.ndarray
+
+    def take(self, which: np.ndarray) -> Runs:
+        """The runs numbered ``which``, in that order."""
+        sizes = np.diff(self.ends, prepend=0)[which]
+        ends = np.cumsum(sizes)
+        return Runs(self.ids[np.repeat(self.ends[which] - ends, sizes) + np.arange(sizes.sum())], ends)
+
+
+def _lists(words: pa.Array, size: int = 5000) -> Iterator[list[str]]:
+    """``words`` in lists of ``size``."""
+    for at in range(0, len(words), size):
+        yield [w.decode(errors="replace") for w in words[at:at + size].cast(pa.binary()).to_pylist()]
+
+
 class WordTokenizer:
-    """Token ids of whole texts for a vocabulary that never joins words across white space.
+    """Token ids of whole texts for a byte-level vocabulary that never joins words across white space.
 
-    The ids of each word are remembered, so that only new words are tokenized.
-    Words of plain letters skip the tokenizer's general normalization, which
-    would only lower-case them. Results equal ``encode`` of the whole text.
+    Each different word of many texts is looked up once. Words of plain letters
+    are tokenized apart from the punctuation after them, in lower case, and skip
+    the tokenizer's general normalization, which would change nothing else. What
+    was tokenized is remembered. Results equal ``encode`` of the whole text.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.full, self.plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        self.plain.normalizer = normalizers.Sequence([])
-        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.full = Tokenizer.from_file(path)
+        self.plain = Tokenizer(self.full.model)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.Split(" ", "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.space, = self.plain.encode(" ", add_special_tokens=False).ids
         self.forget()
 
     def forget(self) -> None:
         """Start with no words known."""
-        self.words: dict[bytes, bytes] = {}
-        self.stems: dict[str, bytes] = {}
-        self.held = 0
-
-    def _learn(self, new: list[bytes]) -> None:
-        parts = {w: _PLAIN.fullmatch(w.decode(errors="replace")) for w in new}
-        split = {w: (m[1].lower(), m[2]) for w, m in parts.items() if m}
-        stems = list({s for pair in split.values() for s in pair if s and s not in self.stems})
-        for s, e in zip(stems, self.plain.encode_batch_fast(stems, add_special_tokens=False)):
-            self.stems[s] = _ids(e.ids)
-            self.held += 200
-        for w, (stem, mark) in split.items():
-            self.words[w] = self.stems[stem] + (self.stems[mark] if mark else b"")
-        self.held += sum(150 + 5 * len(w) for w in new)
-        odd = [w for w in new if w not in split]
-        for w, e in zip(odd, self.full.encode_batch_fast([w.decode(errors="replace") for w in odd], add_special_tokens=False)):
-            self.words[w] = _ids(e.ids)
-
-    def encode(self, texts: list[bytes], together: int = 200) -> Iterator[bytes]:
-        """Little-endian 32-bit ids of each text; new words of some texts are learnt together."""
-        for at in range(0, len(texts), together):
-            split = [t.split() for t in texts[at:at + together]]
-            if self.held > MEMORY:
-                self.forget()
-            known = [list(map(self.words.get, text)) for text in split]
-            unknown = [i for i, ids in enumerate(known) if None in ids]
-            if unknown:
-                self._learn(list({w for i in unknown for w, ids in zip(split[i], known[i]) if ids is None}))
-                for i in unknown:
-                    known[i] = map(self.words.__getitem__, split[i])
-            yield from map(b"".join, known)
+        self.known = pa.array([], pa.string())
+        self.runs = Runs(np.zeros(0, "<u4"), np.zeros(0, np.int64))
+
+    def _learn(self, new: pa.Array) -> None:
+        plain = pc.match_substring_regex(new, _PLAIN)
+        words = pa.concat_arrays([new.filter(plain), new.filter(pc.invert(plain))])
+        ids, sizes = [self.runs.ids], [np.diff(self.runs.ends, prepend=0)]
+        for some in _lists(new.filter(plain)):  # many words a text, told apart by the spaces' ids
+            texts = [" ".join(some[at:at + 50]) for at in range(0, len(some), 50)]
+            found = self.plain.encode_batch_fast(texts, add_special_tokens=False)
+            flat = np.fromiter(chain.from_iterable([*e.ids, self.space] for e in found), "<u4")
+            ids.append(flat[flat != self.space])
+            sizes.append(np.diff(np.flatnonzero(flat == self.space), prepend=-1) - 1)
+        for some in _lists(new.filter(pc.invert(plain))):
+            found = [e.ids for e in self.full.encode_batch_fast(some, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(found), "<u4"))
+            sizes.append(np.fromiter(map(len, found), np.int64))
+        self.known = pa.concat_arrays([self.known, words])
+        self.runs = Runs(np.concatenate(ids), np.cumsum(np.concatenate(sizes)))
+
+    def _runs_of(self, words: pa.Array) -> Runs:
+        """The ids of each of ``words``."""
+        split = pc.extract_regex(words, _PLAIN)
+        stems = pc.coalesce(pc.utf8_lower(pc.struct_field(split, "stem")), words)
+        parts = pa.concat_arrays([stems, pc.struct_field(split, "marks").fill_null("")])
+        if self.known.nbytes + self.runs.ids.nbytes + self.runs.ends.nbytes > MEMORY:
+            self.forget()
+        self._learn(parts.filter(pc.invert(pc.is_in(parts, value_set=self.known))).unique())
+        which = pc.index_in(parts, value_set=self.known).to_numpy()
+        both = self.runs.take(which.reshape(2, -1).T.ravel())
+        return Runs(both.ids, both.ends[1::2])
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Little-endian 32-bit ids of each of ``texts``; a null has none."""
+        sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
+        cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // TOGETHER)) + 1
+        for at, end in pairwise([0, *cuts.tolist(), len(texts)]):
+            split = pc.ascii_split_whitespace(texts[at:end].cast(pa.string()).fill_null(""))
+            words = split.flatten().dictionary_encode()
+            runs = self._runs_of(words.dictionary).take(words.indices.to_numpy())
+            ends = np.r_[0, runs.ends][np.cumsum(np.r_[0, pc.list_value_length(split).to_numpy()])]
+            for first, last in pairwise(ends.tolist()):
+                yield runs.ids[first:last].tobytes()
 
 
 _PIECE = [StructField(n, LongType()) for n in ("start", "length", "ids_crc32", "doc_tokens")]
@@ -112,14 +150,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, sequence: int = S
     the piece's little-endian 32-bit ids, ``doc_tokens``; with ``ids`` also
     those bytes.
     """
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     fields = [rows.schema["doc_id"], *_PIECE, *([StructField("ids", BinaryType())] if ids else [])]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, end = WordTokenizer(tokenizer), _ids([end_id])  # goes with the task, and its memory too
         for batch in batches:
             which, out = [], []
-            for i, data in enumerate(words.encode([t or b"" for t in batch.column(1).to_pylist()])):
+            for i, data in enumerate(words.encode(batch.column(1))):
                 data += end
                 for at in range(0, len(data), 4 * sequence):
                     piece = data[at:at + 4 * sequence]

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -175,6 +176,45 @@ def test_packing_keeps_every_token(spark, vocabulary):
     assert packing.pack_documents(docs.where("false"), vocabulary).count() == 0
 
 
+class Counted:
+    """A tokenizer that keeps what it was given."""
+
+    def __init__(self, inner):
+        self.inner, self.given = inner, []
+
+    def encode_batch_fast(self, texts, **options):
+        self.given += texts
+        return self.inner.encode_batch_fast(texts, **options)
+
+
+def test_a_word_is_tokenized_once_whatever_its_case_and_punctuation(vocabulary):
+    """Made-up words, more than a few texts have, that come again with other marks."""
+    r, tokens = random.Random(7), packing.WordTokenizer(vocabulary)
+    stems = sorted({"".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(150_000)})
+    rows = [" ".join(stems[at:at + 1000]) for at in range(0, len(stems), 1000)]
+    again = [" ".join(f"{w.title()}{mark}" for w in t.split()) for t, mark in zip(rows, ["!!", ",", "&&&"] * len(rows))]
+    tokens.plain, tokens.full = Counted(tokens.plain), Counted(tokens.full)
+    got = list(tokens.encode(pa.array([*rows, None, *again])))
+    assert sum(len(t.split()) for t in tokens.plain.given + tokens.full.given) <= len(stems) + 5
+    for i, text in ((0, rows[0]), (len(rows), ""), (len(rows) + 1, again[0]), (-1, again[-1])):
+        assert np.frombuffer(got[i], "<u4").tolist() == tokens.full.inner.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("together, memory", [(1, 0), (50, 300), (1 << 20, 1 << 20)])
+def test_token_ids_do_not_depend_on_batches_or_memory(vocabulary, monkeypatch, together, memory):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "TOGETHER", together)
+    monkeypatch.setattr(packing, "MEMORY", memory)
+    whole, r = Tokenizer.from_file(vocabulary), random.Random(8)
+    signs = [*"abZÉß'’s.,!|<>_19 \t\n\x1c\u00a0\u0301\u03a3\u4e2d", "'re", "<|endoftext|>", "  "]
+    texts = ["".join(r.choices(signs, k=r.randrange(30))) for _ in range(300)] + [None, "", " "]
+    got = packing.WordTokenizer(vocabulary).encode(pa.array(texts))
+    for text, ids in zip(texts, got, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
+    assert list(packing.WordTokenizer(vocabulary).encode(pa.array([], pa.string()))) == []
+
+
 def test_documents_can_be_rebuilt_from_the_training_sequences(spark, vocabulary):
     from tokenizers import Tokenizer
 
